@@ -1,0 +1,5 @@
+"""Reference SQL (DuckDB dialect) stating what each report returns, keyed by report name."""
+
+
+def oracle_queries() -> dict[str, str]:
+    return {}
