@@ -53,39 +53,33 @@ def register_sales_job(files: DataFrame, output_dir: str, quarantine_path: str |
     replace earlier reports only once every one is complete. Returns the metrics as read
     back from metricas.csv.
 
-    The two aggregates feed three reports and five winners, so they are persisted for the
-    duration of the job and released at the end.
+    Register and product totals feed three reports and five winners; they come from one
+    checkpointed pass over the documents (``sales.sales_summary``).
     """
     spark = files.sparkSession
     docs = sales.documents(files)
     if quarantine_path:
         write_table(sales.malformed_files(docs), quarantine_path)
-    lines = sales.valued_lines(docs)
-    products = sales.product_totals(lines).persist()
-    totals = sales.register_totals(lines).persist()
-    try:
-        base = output_dir.rstrip("/")
-        product_file, product_header = schemas.PRODUCT_REPORT
-        register_file, register_header = schemas.REGISTER_REPORT
-        metrics_file, metrics_header = schemas.METRICS_REPORT
-        staged = [
-            (stage_single_csv(products.select("product", "units"), f"{base}/{product_file}",
-                              product_header, [F.desc_nulls_last("units"), F.asc_nulls_first("product")]),
-             f"{base}/{product_file}"),
-            (stage_single_csv(totals, f"{base}/{register_file}", register_header,
-                              [F.desc_nulls_last("sales"), F.asc_nulls_first("register_id")]),
-             f"{base}/{register_file}"),
-        ]
-        labels = F.array(*[F.lit(m) for m in schemas.METRIC_LABELS])
-        metrics = sales.sales_metrics(totals, products).withColumn(
-            "_ord", F.array_position(labels, F.col("metric")))
-        staged.append((stage_single_csv(metrics, f"{base}/{metrics_file}", metrics_header, ["_ord"]),
-                       f"{base}/{metrics_file}"))
-        for staging, target in staged:
-            publish_single_csv(spark, staging, target)
-    finally:
-        products.unpersist()
-        totals.unpersist()
+    totals, products = sales.sales_summary(sales.valued_lines(docs))
+    base = output_dir.rstrip("/")
+    product_file, product_header = schemas.PRODUCT_REPORT
+    register_file, register_header = schemas.REGISTER_REPORT
+    metrics_file, metrics_header = schemas.METRICS_REPORT
+    staged = [
+        (stage_single_csv(products.select("product", "units"), f"{base}/{product_file}",
+                          product_header, [F.desc_nulls_last("units"), F.asc_nulls_first("product")]),
+         f"{base}/{product_file}"),
+        (stage_single_csv(totals, f"{base}/{register_file}", register_header,
+                          [F.desc_nulls_last("sales"), F.asc_nulls_first("register_id")]),
+         f"{base}/{register_file}"),
+    ]
+    labels = F.array(*[F.lit(m) for m in schemas.METRIC_LABELS])
+    metrics = sales.sales_metrics(totals, products).withColumn(
+        "_ord", F.array_position(labels, F.col("metric")))
+    staged.append((stage_single_csv(metrics, f"{base}/{metrics_file}", metrics_header, ["_ord"]),
+                   f"{base}/{metrics_file}"))
+    for staging, target in staged:
+        publish_single_csv(spark, staging, target)
     return read_csv_report(spark, f"{base}/{metrics_file}", METRICS_SCHEMA)
 
 

@@ -31,6 +31,7 @@ from tally.operators import (
     positional_percentiles, top_n_with_ties,
 )
 from tally.sources.registers import current_files, parse_documents
+from tally.workspace import checkpoint_dir
 
 ITEM_COLUMNS = ["file_id", "register_id", "purchase_pos", "item_pos", "quantity", "product", "unit_price"]
 
@@ -41,6 +42,7 @@ def documents(files: DataFrame) -> DataFrame:
 
 
 def well_formed(docs: DataFrame) -> DataFrame:
+    """Documents that parsed; their purchase lists may still be NULL or empty."""
     return docs.where(~F.col("malformed"))
 
 
@@ -149,6 +151,24 @@ def register_totals(lines: DataFrame) -> DataFrame:
     return lines.groupBy("register_id").agg(_revenue("sales"))
 
 
+def sales_summary(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Register totals and product totals from one pass over the lines.
+
+    A single grouping-sets aggregate (register_id) / (product) reads and values the
+    documents once and shuffles only partial sums. The small result is checkpointed to the
+    shared checkpoint folder (eagerly), so the reports and winners derived from it never
+    parse the documents again and survive the loss of an executor.
+    Returns (register totals, product totals).
+    """
+    checkpoint_dir(lines.sparkSession)
+    both = (lines.groupingSets([["register_id"], ["product"]], "register_id", "product")
+                 .agg(_units(), _revenue(), F.grouping_id().alias("_set"))
+                 .checkpoint(eager=True))
+    totals = both.where(F.col("_set") == 1).select("register_id", F.col("revenue").alias("sales"))
+    products = both.where(F.col("_set") == 2).select("product", "units", "revenue")
+    return totals, products
+
+
 def register_product_totals(lines: DataFrame) -> DataFrame:
     """Per (register_id, product): units and revenue."""
     return lines.groupBy("register_id", "product").agg(_units(), _revenue())

@@ -243,8 +243,8 @@ def register_percentiles(spark, folder):
 
 def sales_metrics(spark, folder):
     """The seven headline metrics."""
-    lines = _lines(spark, folder)
-    return sales.sales_metrics(sales.register_totals(lines), sales.product_totals(lines))
+    totals, products = sales.sales_summary(_lines(spark, folder))
+    return sales.sales_metrics(totals, products)
 
 
 def product_leaderboard(spark, folder):

@@ -55,7 +55,19 @@ def current_files(files: DataFrame, broadcast_row_limit: int = BROADCAST_ROW_LIM
     stale = stale_deliveries(files)
     if stale.count() <= broadcast_row_limit:
         stale = F.broadcast(stale)
-    return files.where(is_data_file()).join(stale, "file_id", "left_anti")
+    current = files.where(is_data_file()).join(stale, "file_id", "left_anti")
+    return _spread_small_input(files, current)
+
+
+def _spread_small_input(source: DataFrame, df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when ``source`` has fewer input splits
+    than cores (a small landing log stored as one row group), so that parsing, which costs
+    far more than moving the rows, runs in parallel. A large input already has enough
+    splits and is left as it is, without a shuffle."""
+    cores = source.sparkSession.sparkContext.defaultParallelism
+    if source.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def parse_documents(current: DataFrame) -> DataFrame:
@@ -65,14 +77,22 @@ def parse_documents(current: DataFrame) -> DataFrame:
     ``purchases`` (compras) and ``malformed``: true when the body is not one JSON object or
     a field has the wrong shape (compras, a purchase or an item not a list/object). Missing
     or NULL fields, junk inside strings and extra fields do not make a file malformed.
+    ``purchases`` and ``register_id`` are NULL for malformed files, so unnesting them yields
+    nothing without a separate filter.
+
+    The parsed document goes through a one-element ``inline`` generator. Without it the
+    optimizer would substitute the ``from_json`` call into every later predicate it pushes
+    toward the scan (the implicit non-empty check of each explode, the malformed test), and
+    each body would be parsed several times per row.
     """
     doc = F.from_json(
         "body", schemas.REGISTER_DOCUMENT_CHECKED,
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_FIELD})
-    parsed = current.withColumn("_doc", doc)
+    kept = [c for c in current.columns if c != "body"]
+    parsed = current.select(*kept, F.inline(F.array(F.struct(doc.alias("_doc")))))
     malformed = F.col("_doc").isNull() | F.col(f"_doc.{schemas.CORRUPT_FIELD}").isNotNull()
-    return (parsed.select(
-                *[c for c in current.columns if c != "body"],
-                F.when(~malformed, F.col("_doc.numero_caja")).alias("register_id"),
-                F.when(~malformed, F.col("_doc.compras")).alias("purchases"),
-                malformed.alias("malformed")))
+    return parsed.select(
+        *kept,
+        F.when(~malformed, F.col("_doc.numero_caja")).alias("register_id"),
+        F.when(~malformed, F.col("_doc.compras")).alias("purchases"),
+        malformed.alias("malformed"))
