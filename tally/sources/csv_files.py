@@ -53,10 +53,13 @@ def write_csv(df: DataFrame, path: str) -> None:
 def read_csv_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a report written by ``write_csv`` or ``write_single_csv`` back with ``schema``.
 
-    ``multiLine`` lets quoted fields hold line breaks.
+    ``multiLine`` lets quoted fields hold line breaks. An unquoted empty field is NULL and a
+    quoted one (``""``) the empty string: the NUL character stands in as the NULL marker so
+    that the reader does not also turn ``""`` into NULL.
     """
     return (spark.read.schema(schema)
-                 .options(header=True, escape='"', multiLine=True, mode="FAILFAST")
+                 .options(header=True, escape='"', multiLine=True, mode="FAILFAST",
+                          nullValue="\u0000")
                  .csv(path))
 
 

@@ -1,0 +1,72 @@
+"""Every report with reference SQL returns exactly what the SQL returns, on the sf0.01 and
+the deliberately messy (nulls, repeated rows and keys) tables."""
+
+import duckdb
+import pytest
+
+from tally import reports
+from tally.oracles import oracle_queries
+from tally.plans import jobs
+from tally.sources import read_courses_csv, read_grades_csv, read_students_csv
+
+from tests.helpers import rows, sql_rows
+
+TABLES = ["students", "courses", "grades", "register_files"]
+CSV_READERS = {"scan_students_csv": ("students", read_students_csv),
+               "scan_courses_csv": ("courses", read_courses_csv),
+               "scan_grades_csv": ("grades", read_grades_csv)}
+JOBS = {"academic_ranking_job", "transcript_table_job"}
+REPORTS = sorted(n for n in oracle_queries() if n not in CSV_READERS and n not in JOBS)
+
+
+def duck(folder):
+    con = duckdb.connect()
+    con.sql("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
+    return con
+
+
+def check(df, con, name):
+    relation = con.sql(oracle_queries()[name])
+    assert [c.lower() for c in df.columns] == [c.lower() for c in relation.columns]
+    assert rows(df) == sql_rows(relation)
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_report_matches_sql(spark, sf001, name):
+    check(getattr(reports, name)(spark, sf001), duck(sf001), name)
+
+
+@pytest.mark.parametrize("name", ["student_totals", "top_students_per_program", "best_student_per_program",
+                                  "student_rank_all", "program_average_percentiles", "unmatched_grades",
+                                  "cross_program_credits", "line_totals", "sales_metrics",
+                                  "register_percentiles", "malformed_register_files", "scan_register_json",
+                                  "product_name_variants", "program_name_variants", "export_single_csv"])
+def test_report_matches_sql_on_messy_tables(spark, odd, name):
+    check(getattr(reports, name)(spark, odd), duck(odd), name)
+
+
+def stage_csv(spark, folder, name, target):
+    (spark.read.parquet(f"{folder}/{name}.parquet")
+          .write.options(header=False, escape='"', ignoreLeadingWhiteSpace=False,
+                         ignoreTrailingWhiteSpace=False).csv(target))
+    return target
+
+
+@pytest.mark.parametrize("name", sorted(CSV_READERS))
+def test_csv_readers_round_trip(spark, odd, tmp_path, name):
+    table, reader = CSV_READERS[name]
+    df = reader(spark, stage_csv(spark, odd, table, str(tmp_path / table)))
+    check(df, duck(odd), name)
+
+
+def test_jobs_from_csv_match_sql(spark, odd, tmp_path):
+    paths = [stage_csv(spark, odd, t, str(tmp_path / t)) for t in ("students", "courses", "grades")]
+    con = duck(odd)
+    ranking = jobs.academic_ranking_job(spark, *paths, str(tmp_path / "ranking"))
+    check(ranking, con, "academic_ranking_job")
+    transcript = jobs.transcript_table_job(spark, *paths, str(tmp_path / "transcript"))
+    check(transcript, con, "transcript_table_job")
+    again = jobs.academic_ranking_job(spark, *paths, str(tmp_path / "ranking"))
+    check(again, con, "academic_ranking_job")
