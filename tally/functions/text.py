@@ -32,6 +32,9 @@ def normalized_name(text) -> Column:
     Spark has no Unicode normalisation function, so this runs as a vectorised pandas UDF;
     callers apply it to distinct names only, never to every row.
     """
+    from pyspark.sql import SparkSession
+    from tally.workspace import ship_package
+    ship_package(SparkSession.getActiveSession())
     return _nfc_folded(_col(text))
 
 

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tally.workspace import ship_package
+
 
 def approx_quantiles(df: DataFrame, group_cols, value: str, pcts, accuracy: int = 10000,
                      pct_col: str = "pct", value_col: str = "value") -> DataFrame:
@@ -75,6 +77,7 @@ def heavy_hitters(df: DataFrame, key: str, weight: str, counters: int = 1000,
     max_error = total / counters. Rows with NULL or non-positive weight are ignored.
     Output: key, estimate, max_error, share (estimate / total).
     """
+    ship_package(df.sparkSession)
     positive = (df.select(F.col(key).alias("key"), F.col(weight).cast("double").alias("w"))
                   .where(F.col("w") > 0))
     schema = T.StructType([T.StructField("kind", T.StringType()),

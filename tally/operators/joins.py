@@ -1,15 +1,25 @@
 """Join helpers."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where NULL matches NULL, keeping one copy of each key column.
 
-    Spark plans ``<=>`` keys as ordinary equi-join keys, so this stays a hash or
-    sort-merge join chosen by size, never a nested loop.
+    For right and full joins the key columns come from whichever side holds the row. Spark
+    plans ``<=>`` keys as ordinary equi-join keys, so this stays a hash or sort-merge join
+    chosen by size, never a nested loop.
     """
     renamed = {k: f"__right_{k}" for k in keys}
     r = right.withColumnsRenamed(renamed)
     cond = [left[k].eqNullSafe(r[renamed[k]]) for k in keys]
-    return left.join(r, cond, how).drop(*renamed.values())
+    if how in ("inner", "left", "left_outer", "left_semi", "left_anti", "semi", "anti"):
+        out = left.join(r, cond, how)
+        return out.drop(*renamed.values()) if how not in ("left_semi", "left_anti", "semi", "anti") else out
+    marked = left.withColumn("__left_row", F.lit(True))
+    joined = marked.join(r, cond, how)
+    present = F.col("__left_row").isNotNull()
+    fixed = [F.when(present, left[k]).otherwise(F.col(renamed[k])).alias(k) for k in keys]
+    others = [c for c in joined.columns if c not in keys and c not in renamed.values() and c != "__left_row"]
+    return joined.select(*fixed, *others)

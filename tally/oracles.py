@@ -1,7 +1,8 @@
 """Reference SQL (DuckDB dialect) stating what each report returns, keyed by report name.
 
 The statements read tables named students, courses, grades and register_files. Approximate
-reports, streams and merges have no single exact answer and no entry here.
+reports have no single exact answer and no entry here. Streams and merges, once every
+row is processed, equal the batch answer, so they share its statement.
 """
 
 from tally.plans import academic_sql as a
@@ -62,4 +63,10 @@ def oracle_queries() -> dict[str, str]:
         "product_name_variants": s.PRODUCT_NAME_VARIANTS,
         "register_sales_job": s.HEADLINE_METRICS,
         "register_files_ingest": s.ITEMS,
+        "register_sales_stream": s.REGISTER_TOTALS,
+        "product_totals_stream": s.PRODUCT_TOTALS,
+        "sales_metrics_stream": s.HEADLINE_METRICS,
+        "top_students_stream": a.TOP_TWO_PER_PROGRAM,
+        "student_totals_merge": a.WEIGHTED_AVERAGES,
+        "register_files_latest": s.LATEST_DELIVERIES,
     }

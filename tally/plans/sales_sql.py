@@ -162,3 +162,8 @@ SELECT norm, product, lines FROM (
          trim(regexp_replace(lower(nfc_normalize(product)), '\s+', ' ', 'g')) AS norm
   FROM lines WHERE product IS NOT NULL GROUP BY product)
 QUALIFY count(*) OVER (PARTITION BY norm) >= 2"""
+PRODUCT_TOTALS = DOCUMENT_STAGES + "SELECT product, units, revenue FROM products"
+LATEST_DELIVERIES = """
+SELECT file_name, file_id, closed_at, arrived_at, body, deliveries FROM (
+  SELECT *, count(*) OVER (PARTITION BY file_name) AS deliveries FROM register_files)
+QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY arrived_at DESC, file_id DESC) = 1"""

@@ -340,3 +340,48 @@ def register_files_ingest(spark, folder):
     out = fresh_folder(spark, "register-items")
     return jobs.register_files_ingest(table(spark, folder, "register_files"),
                                       f"{out}/items", f"{out}/quarantine")
+
+
+# ---------------------------------------------------------------- incremental
+
+def _published(spark, path, schema):
+    from tally.streaming import VersionedTable
+    table = VersionedTable(spark, path).read()
+    return table if table is not None else spark.createDataFrame([], schema)
+
+
+def _register_stream(spark, folder, output):
+    from tally.streaming import run_register_sales_stream
+    work = fresh_folder(spark, f"stream-{output.replace('_', '-')}")
+    run_register_sales_stream(spark, f"{folder.rstrip('/')}/register_files.parquet",
+                              f"{work}/checkpoint", {output: f"{work}/{output}"})
+    return f"{work}/{output}"
+
+
+def register_sales_stream(spark, folder):
+    """Sales per register maintained by the register-file stream."""
+    return _published(spark, _register_stream(spark, folder, "register_totals"),
+                      "register_id string, sales bigint")
+
+
+def product_totals_stream(spark, folder):
+    """Units and revenue per product maintained by the register-file stream."""
+    return _published(spark, _register_stream(spark, folder, "product_totals"),
+                      "product string, units bigint, revenue bigint")
+
+
+def sales_metrics_stream(spark, folder):
+    """The seven headline metrics published by the register-file stream."""
+    return _published(spark, _register_stream(spark, folder, "sales_metrics"),
+                      "metric string, value string")
+
+
+def top_students_stream(spark, folder):
+    """Top two students per program maintained while grades stream in."""
+    from tally.streaming import run_top_students_stream
+    work = fresh_folder(spark, "stream-top-students")
+    run_top_students_stream(spark, f"{folder.rstrip('/')}/grades.parquet",
+                            table(spark, folder, "courses"), table(spark, folder, "students"),
+                            f"{work}/checkpoint", f"{work}/ranking")
+    return _published(spark, f"{work}/ranking",
+                      "program string, student_id bigint, name string, average double, rank int")

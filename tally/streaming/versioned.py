@@ -1,0 +1,64 @@
+"""A table stored as numbered, immutable versions under one folder.
+
+Layout: ``<path>/v=<n>/`` holds version n as Parquet; an empty file ``<path>/_commit-<n>``
+marks it complete; ``<path>/_batch-<id>-<n>`` records that batch ``id`` went into version n.
+Readers take the highest committed version. Writing version n again (a replayed batch)
+overwrites the same folder with the same rows, so replays are harmless. Earlier versions are
+kept; pruning them is left to the table's owner.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+_COMMIT = "_commit-"
+_BATCH = "_batch-"
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        jvm = spark.sparkContext._jvm
+        self._Path = jvm.org.apache.hadoop.fs.Path
+        self._root = self._Path(self.path)
+        self._fs = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _names(self):
+        if not self._fs.exists(self._root):
+            return []
+        return [s.getPath().getName() for s in self._fs.listStatus(self._root)]
+
+    def committed(self) -> list[int]:
+        return sorted(int(n[len(_COMMIT):]) for n in self._names() if n.startswith(_COMMIT))
+
+    def latest(self) -> int | None:
+        versions = self.committed()
+        return versions[-1] if versions else None
+
+    def applied_batches(self) -> set[str]:
+        """Batch ids recorded in committed versions."""
+        done = set(self.committed())
+        out = set()
+        for n in self._names():
+            if n.startswith(_BATCH):
+                batch, _, version = n[len(_BATCH):].rpartition("-")
+                if int(version) in done:
+                    out.add(batch)
+        return out
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        version = self.latest() if version is None else version
+        if version is None:
+            return None
+        return self.spark.read.parquet(f"{self.path}/v={version}")
+
+    def _touch(self, name: str) -> None:
+        self._fs.create(self._Path(self._root, name), True).close()
+
+    def commit(self, df: DataFrame, version: int, batch_id: str | None = None) -> None:
+        """Write ``df`` as ``version`` and mark it committed (optionally recording a batch)."""
+        df.write.mode("overwrite").parquet(f"{self.path}/v={version}")
+        if batch_id is not None:
+            if "-" in batch_id or "/" in batch_id:
+                raise ValueError("batch ids may not contain '-' or '/'")
+            self._touch(f"{_BATCH}{batch_id}-{version}")
+        self._touch(f"{_COMMIT}{version}")
