@@ -23,3 +23,17 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys, how: str = "inner")
     fixed = [F.when(present, left[k]).otherwise(F.col(renamed[k])).alias(k) for k in keys]
     others = [c for c in joined.columns if c not in keys and c not in renamed.values() and c != "__left_row"]
     return joined.select(*fixed, *others)
+
+
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def join_checked(left: DataFrame, right: DataFrame, on, how: str = "inner",
+                 max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join, broadcasting ``right`` only after counting it: at most ``max_rows`` rows are
+    broadcast, a larger side is joined with a shuffle (where adaptive execution still splits
+    skewed partitions). The count is one eager job over ``right``, meant for small derived
+    sets such as exception lists."""
+    if right.count() <= max_rows:
+        right = F.broadcast(right)
+    return left.join(right, on, how)

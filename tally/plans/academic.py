@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from tally import schemas
 from tally.functions import collapse_spaces, weighted_mean
 from tally.operators import (
-    approx_quantiles, first_in_order, leading_rows, positional_percentiles, rank_all,
-    top_n_with_ties,
+    approx_quantiles, first_in_order, join_checked, leading_rows, positional_percentiles,
+    rank_all, top_n_with_ties,
 )
 
 TRANSCRIPT_COLUMNS = ["student_id", "name", "course_id", "credits", "grade", "program"]
@@ -140,32 +140,44 @@ def program_summary(averages: DataFrame) -> DataFrame:
 
 def unmatched_grades(grades: DataFrame, courses: DataFrame, students: DataFrame) -> DataFrame:
     """Grade rows that produce no transcript row, with the first reason that applies:
-    null_course, unknown_course, null_student, unknown_student."""
+    null_course, unknown_course, null_student, unknown_student.
+
+    Grade rows are never shuffled to find them: the distinct student ids of the grades are
+    combined on the map side and compared with the student table, and only the (normally
+    few) unknown ids travel back, broadcast when their count allows.
+    """
     known_courses = (courses.where(F.col("course_id").isNotNull())
                             .select("course_id").distinct()
                             .withColumn("_known_course", F.lit(True)))
-    known_students = (students.where(F.col("student_id").isNotNull())
-                              .select("student_id").distinct()
-                              .withColumn("_known_student", F.lit(True)))
-    flagged = (grades.select("student_id", "course_id", "grade")
-                     .join(known_courses, "course_id", "left")
-                     .join(known_students, "student_id", "left"))
+    student_ids = students.where(F.col("student_id").isNotNull()).select("student_id")
+    unknown_students = (grades.where(F.col("student_id").isNotNull()).select("student_id").distinct()
+                              .join(student_ids, "student_id", "left_anti")
+                              .withColumn("_unknown_student", F.lit(True)))
+    flagged = join_checked(grades.select("student_id", "course_id", "grade")
+                                 .join(known_courses, "course_id", "left"),
+                           unknown_students, "student_id", "left")
     reason = (F.when(F.col("course_id").isNull(), "null_course")
                .when(F.col("_known_course").isNull(), "unknown_course")
                .when(F.col("student_id").isNull(), "null_student")
-               .when(F.col("_known_student").isNull(), "unknown_student"))
+               .when(F.col("_unknown_student"), "unknown_student"))
     return (flagged.withColumn("reason", reason).where(F.col("reason").isNotNull())
                    .select("student_id", "course_id", "grade", "reason"))
 
 
 def duplicate_student_ids(students: DataFrame) -> DataFrame:
-    """Student ids on two or more rows, with distinct programs and names among them."""
-    return (students.where(F.col("student_id").isNotNull())
-                    .groupBy("student_id")
-                    .agg(F.count(F.lit(1)).alias("n_rows"),
-                         F.countDistinct("program").alias("n_programs"),
-                         F.countDistinct("name").alias("n_names"))
-                    .where(F.col("n_rows") >= 2))
+    """Student ids on two or more rows, with distinct programs and names among them.
+
+    Row counts per id come from a partial aggregate; the distinct counts are then taken over
+    the rows of repeated ids only.
+    """
+    ids = students.where(F.col("student_id").isNotNull())
+    repeated = (ids.groupBy("student_id").agg(F.count(F.lit(1)).alias("n_rows"))
+                   .where(F.col("n_rows") >= 2))
+    return (join_checked(ids, repeated, "student_id", "inner")
+              .groupBy("student_id")
+              .agg(F.first("n_rows").alias("n_rows"),
+                   F.countDistinct("program").alias("n_programs"),
+                   F.countDistinct("name").alias("n_names")))
 
 
 def retaken_courses(grades: DataFrame) -> DataFrame:

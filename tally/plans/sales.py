@@ -46,8 +46,9 @@ def well_formed(docs: DataFrame) -> DataFrame:
     return docs.where(~F.col("malformed"))
 
 
-def document_sizes(docs: DataFrame) -> DataFrame:
-    """One row per well-formed file: file_id, file_name, register_id, n_purchases, n_items.
+def document_sizes(docs: DataFrame, keep=()) -> DataFrame:
+    """One row per well-formed file: file_id, file_name, register_id, n_purchases, n_items
+    (plus the ``keep`` columns).
 
     n_purchases counts every element of the purchase list (NULL and empty ones included);
     n_items counts the items of non-NULL purchases. Both are NULL when the list is missing.
@@ -55,7 +56,7 @@ def document_sizes(docs: DataFrame) -> DataFrame:
     purchases = F.col("purchases")
     n_items = F.aggregate(purchases, F.lit(0), lambda acc, p: acc + F.coalesce(F.size(p), F.lit(0)))
     return well_formed(docs).select(
-        "file_id", "file_name", "register_id",
+        "file_id", "file_name", "register_id", *keep,
         F.when(purchases.isNotNull(), F.size(purchases)).cast("int").alias("n_purchases"),
         F.when(purchases.isNotNull(), n_items).cast("int").alias("n_items"))
 

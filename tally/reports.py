@@ -186,9 +186,7 @@ def basket_size_histogram(spark, folder):
 def union_register_batches(spark, folder):
     """Files closed before May (batch a) and from April on (batch b), loaded separately and
     combined with duplicates kept."""
-    sizes = sales.document_sizes(_docs(spark, folder))
-    closed = table(spark, folder, "register_files").select("file_id", "closed_at")
-    timed = sizes.join(closed, "file_id", "inner")
+    timed = sales.document_sizes(_docs(spark, folder), keep=["closed_at"])
     utc = dt.timezone.utc
     batch_a = sales.closed_between(timed, None, dt.datetime(2026, 5, 1, tzinfo=utc))
     batch_b = sales.closed_between(timed, dt.datetime(2026, 4, 1, tzinfo=utc), None)

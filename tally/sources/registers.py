@@ -16,8 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally import schemas
-
-BROADCAST_ROW_LIMIT = 2_000_000
+from tally.operators.joins import BROADCAST_ROW_LIMIT, join_checked
 
 
 def read_register_files(spark: SparkSession, path: str) -> DataFrame:
@@ -53,9 +52,8 @@ def current_files(files: DataFrame, broadcast_row_limit: int = BROADCAST_ROW_LIM
     shuffle anti join.
     """
     stale = stale_deliveries(files)
-    if stale.count() <= broadcast_row_limit:
-        stale = F.broadcast(stale)
-    current = files.where(is_data_file()).join(stale, "file_id", "left_anti")
+    current = join_checked(files.where(is_data_file()), stale, "file_id", "left_anti",
+                           broadcast_row_limit)
     return _spread_small_input(files, current)
 
 

@@ -16,7 +16,9 @@ CSV_READERS = {"scan_students_csv": ("students", read_students_csv),
                "scan_courses_csv": ("courses", read_courses_csv),
                "scan_grades_csv": ("grades", read_grades_csv)}
 JOBS = {"academic_ranking_job", "transcript_table_job"}
-REPORTS = sorted(n for n in oracle_queries() if n not in CSV_READERS and n not in JOBS)
+# Merges take their input in batches; tests/test_incremental.py covers them.
+MERGES = {"student_totals_merge", "register_files_latest"}
+REPORTS = sorted(n for n in oracle_queries() if n not in set(CSV_READERS) | JOBS | MERGES)
 
 
 def duck(folder):
