@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 AMOUNT_TYPE = "decimal(18,4)"
 _NUMERAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space removed around a numeral: space, tab, line feed, carriage return, form feed,
+# vertical tab (the characters of the regular-expression class \s).
+_SPACES = " \t\n\r\f\u000b"
 
 
 def _col(c):
@@ -21,7 +23,7 @@ def _col(c):
 
 def amount(text) -> Column:
     """Exact value of a numeral written as text, or NULL when it is not a plain numeral."""
-    stripped = F.regexp_replace(_col(text), _EDGE_SPACE, "")
+    stripped = F.trim(_col(text), F.lit(_SPACES))
     return F.when(stripped.rlike(_NUMERAL), stripped.try_cast(AMOUNT_TYPE))
 
 
