@@ -69,4 +69,8 @@ def oracle_queries() -> dict[str, str]:
         "top_students_stream": a.TOP_TWO_PER_PROGRAM,
         "student_totals_merge": a.WEIGHTED_AVERAGES,
         "register_files_latest": s.LATEST_DELIVERIES,
+        "register_basket_stats": s.REGISTER_BASKET_STATS,
+        "product_price_points": s.PRODUCT_PRICE_POINTS,
+        "redelivered_files": s.REDELIVERED_FILES,
+        "average_bands": a.AVERAGE_BANDS_OF_TEN,
     }

@@ -243,3 +243,10 @@ def program_name_variants(students: DataFrame, courses: DataFrame) -> DataFrame:
     shared = counts.withColumn("_spellings", F.count(F.lit(1)).over(Window.partitionBy("norm")))
     return (shared.where(F.col("_spellings") >= 2)
                   .select("norm", "program", "student_rows", "course_rows"))
+
+
+def average_bands(averages: DataFrame, width: int = 10) -> DataFrame:
+    """Student-program groups per program and band of weighted average: band = lower bound
+    of a ``width``-point interval (90 holds [90, 100)); NULL averages form a NULL band."""
+    band = (F.floor(F.col("average") / F.lit(width)) * F.lit(width)).cast("int")
+    return averages.groupBy("program", band.alias("band")).agg(F.count(F.lit(1)).alias("groups"))

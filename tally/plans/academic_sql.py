@@ -108,3 +108,7 @@ counted AS (
   FROM spellings GROUP BY program)
 SELECT norm, program, student_rows, course_rows FROM counted
 QUALIFY count(*) OVER (PARTITION BY norm) >= 2"""
+
+AVERAGE_BANDS_OF_TEN = TRANSCRIPT_STAGES + """
+SELECT program, (floor(average / 10) * 10)::INT AS band, count(*) AS groups
+FROM averages GROUP BY program, (floor(average / 10) * 10)::INT"""

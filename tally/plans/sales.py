@@ -294,3 +294,43 @@ def top_products_approx(lines: DataFrame, counters: int = 1000, min_share: float
     weighted = lines.select("product", amount("quantity").alias("_units"))
     return heavy_hitters(weighted, "product", "_units", counters, min_share).select(
         "product", F.col("estimate").alias("units_estimate"), "max_error", "share")
+
+
+def register_basket_stats(purchase_rows: DataFrame) -> DataFrame:
+    """Per register: purchases with items, their items, mean items per purchase, and the mean
+    and largest purchase value (over purchases whose value is known)."""
+    return purchase_rows.groupBy("register_id").agg(
+        F.count(F.lit(1)).alias("purchases"),
+        F.sum("n_items").alias("items"),
+        F.avg("n_items").alias("mean_items"),
+        F.avg("value").alias("mean_value"),
+        F.max("value").alias("max_value"))
+
+
+def product_price_points(lines: DataFrame) -> DataFrame:
+    """Per product: lines with a valid unit price, how many distinct prices it sold at, and
+    the lowest and highest price. Price belongs to the line, so one product may have many."""
+    priced = lines.select("product", amount("unit_price").alias("_price")).where(F.col("_price").isNotNull())
+    return priced.groupBy("product").agg(
+        F.count(F.lit(1)).alias("priced_lines"),
+        F.countDistinct("_price").alias("prices"),
+        F.min("_price").alias("min_price"),
+        F.max("_price").alias("max_price"))
+
+
+def redelivered_files(files: DataFrame) -> DataFrame:
+    """File names received more than once: deliveries, first and last arrival, the file_id
+    that counts (latest delivery) and whether the deliveries' bodies differ.
+
+    Bodies are compared by a 64-bit hash, so only key columns and hashes are shuffled.
+    """
+    keyed = files.select("file_name", "file_id", "arrived_at", F.xxhash64("body").alias("_body"))
+    return (keyed.groupBy("file_name")
+                 .agg(F.count(F.lit(1)).alias("deliveries"),
+                      F.min("arrived_at").alias("first_arrived"),
+                      F.max("arrived_at").alias("last_arrived"),
+                      F.max(F.struct("arrived_at", "file_id")).alias("_latest"),
+                      (F.countDistinct("_body") > 1).alias("bodies_differ"))
+                 .where(F.col("deliveries") >= 2)
+                 .select("file_name", "deliveries", "first_arrived", "last_arrived",
+                         F.col("_latest.file_id").alias("kept_file_id"), "bodies_differ"))

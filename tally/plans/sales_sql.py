@@ -167,3 +167,16 @@ LATEST_DELIVERIES = """
 SELECT file_name, file_id, closed_at, arrived_at, body, deliveries FROM (
   SELECT *, count(*) OVER (PARTITION BY file_name) AS deliveries FROM register_files)
 QUALIFY row_number() OVER (PARTITION BY file_name ORDER BY arrived_at DESC, file_id DESC) = 1"""
+REGISTER_BASKET_STATS = DOCUMENT_STAGES + """
+SELECT register_id, count(*) AS purchases, sum(n_items)::BIGINT AS items, avg(n_items)::DOUBLE AS mean_items,
+       avg(value)::DOUBLE AS mean_value, max(value) AS max_value
+FROM (SELECT file_id, purchase_pos, register_id, count(*) AS n_items, sum(line_total)::BIGINT AS value
+      FROM lines GROUP BY file_id, purchase_pos, register_id)
+GROUP BY register_id"""
+PRODUCT_PRICE_POINTS = DOCUMENT_STAGES + """
+SELECT product, count(*) AS priced_lines, count(DISTINCT p) AS prices, min(p) AS min_price, max(p) AS max_price
+FROM lines WHERE p IS NOT NULL GROUP BY product"""
+REDELIVERED_FILES = """
+SELECT file_name, count(*) AS deliveries, min(arrived_at) AS first_arrived, max(arrived_at) AS last_arrived,
+       arg_max(file_id, (arrived_at, file_id)) AS kept_file_id, count(DISTINCT body) > 1 AS bodies_differ
+FROM register_files GROUP BY file_name HAVING count(*) >= 2"""

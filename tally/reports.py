@@ -383,3 +383,23 @@ def top_students_stream(spark, folder):
                             f"{work}/checkpoint", f"{work}/ranking")
     return _published(spark, f"{work}/ranking",
                       "program string, student_id bigint, name string, average double, rank int")
+
+
+def register_basket_stats(spark, folder):
+    """Basket counts, sizes and values per register."""
+    return sales.register_basket_stats(sales.purchase_totals(_docs(spark, folder)))
+
+
+def product_price_points(spark, folder):
+    """Distinct unit prices and price range per product."""
+    return sales.product_price_points(_lines(spark, folder))
+
+
+def redelivered_files(spark, folder):
+    """File names delivered more than once, with the delivery that counts."""
+    return sales.redelivered_files(table(spark, folder, "register_files"))
+
+
+def average_bands(spark, folder):
+    """Student-program groups per program and 10-point band of weighted average."""
+    return academic.average_bands(_averages(spark, folder), 10)

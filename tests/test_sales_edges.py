@@ -150,3 +150,25 @@ def test_daily_sales_use_the_utc_closing_day(spark):
     current = sales.current_files(register_files(spark, docs))
     late_rows = sales.late_files(current).select("file_name", F.round("delay_hours", 3)).collect()
     assert [tuple(r) for r in late_rows] == [("r1_a.json", 72.0)]
+
+
+def test_redeliveries_report_the_kept_file_and_body_changes(spark):
+    later = T0 + dt.timedelta(hours=2)
+    same = {"numero_caja": "1", "compras": [[item("tea", "1", "10")]]}
+    docs = [("r1_a.json", same, T0, T0), ("r1_a.json", same, T0, later),
+            ("r2_a.json", same, T0, T0), ("r2_a.json", {"numero_caja": "2", "compras": []}, T0, later),
+            ("r3_a.json", same, T0, T0)]
+    got = {r.file_name: (r.deliveries, r.kept_file_id, r.bodies_differ)
+           for r in sales.redelivered_files(register_files(spark, docs)).collect()}
+    assert got == {"r1_a.json": (2, 2, False), "r2_a.json": (2, 4, True)}
+
+
+def test_basket_stats_and_price_points(spark):
+    docs = [("r1.json", {"numero_caja": "1", "compras": [[item("tea", "1", "10"), item("tea", "2", "12")],
+                                                         [item("pie", "1", "x")], []]})]
+    parsed = sales.documents(register_files(spark, docs))
+    stats = [tuple(r) for r in sales.register_basket_stats(sales.purchase_totals(parsed)).collect()]
+    assert stats == [("1", 2, 3, 1.5, 34.0, 34)]
+    points = {r.product: (r.priced_lines, r.prices, float(r.min_price), float(r.max_price))
+              for r in sales.product_price_points(sales.valued_lines(parsed)).collect()}
+    assert points == {"tea": (2, 2, 10.0, 12.0)}
