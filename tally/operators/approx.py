@@ -44,24 +44,37 @@ def approx_distinct_with_total(df: DataFrame, key: str, value: str, lg_config_k:
     return groups.unionByName(overall)
 
 
+def _reduce(sums: pd.Series, counters: int) -> tuple[pd.Series, float]:
+    """Misra-Gries reduction: keep the ``counters`` largest weights minus the next one."""
+    if len(sums) <= counters:
+        return sums, 0.0
+    ordered = sums.sort_values(ascending=False)
+    cut = float(ordered.iloc[counters])
+    return ordered[ordered > cut] - cut, cut
+
+
 def _summarise(counters: int):
-    """Misra-Gries reduction of one task's weighted items to at most ``counters`` keys.
+    """Summarise one task's weighted keys into at most ``counters`` keys.
 
-    Besides the surviving keys, each task emits one ``total`` row with its whole weight.
+    Arrow batches are folded in one at a time, so memory stays bounded by the counters
+    plus one batch whatever the partition size. Besides the surviving keys, each task emits
+    one ``total`` row with its whole weight.
     """
     def reduce_partition(batches):
-        frames = [b for b in batches if len(b)]
-        if not frames:
+        kept = pd.Series(dtype="float64")
+        whole = 0.0
+        seen = False
+        for batch in batches:
+            if not len(batch):
+                continue
+            seen = True
+            whole += float(batch["w"].sum())
+            merged = pd.concat([kept, batch.groupby("key", dropna=False, sort=False)["w"].sum()])
+            kept, _ = _reduce(merged.groupby(level=0, dropna=False, sort=False).sum(), counters)
+        if not seen:
             return
-        pdf = pd.concat(frames, ignore_index=True)
-        sums = pdf.groupby("key", dropna=False, sort=False)["w"].sum()
-        whole = float(sums.sum())
-        if len(sums) > counters:
-            ordered = sums.sort_values(ascending=False)
-            cut = ordered.iloc[counters]
-            sums = ordered[ordered > cut] - cut
-        yield pd.DataFrame({"kind": "key", "key": sums.index.astype(object),
-                            "w": sums.values.astype("float64")})
+        yield pd.DataFrame({"kind": "key", "key": kept.index.astype(object),
+                            "w": kept.values.astype("float64")})
         yield pd.DataFrame({"kind": ["total"], "key": [None], "w": [whole]})
     return reduce_partition
 

@@ -62,10 +62,12 @@ def _spread_small_input(source: DataFrame, df: DataFrame) -> DataFrame:
     than cores (a small landing log stored as one row group), so that parsing, which costs
     far more than moving the rows, runs in parallel. A large input already has enough
     splits and is left as it is, without a shuffle."""
-    cores = source.sparkSession.sparkContext.defaultParallelism
-    if source.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = source.sparkSession.sparkContext.defaultParallelism
+        splits = source.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def parse_documents(current: DataFrame) -> DataFrame:

@@ -130,3 +130,21 @@ def test_heavy_hitters_bound_the_true_weight(spark):
         assert r.estimate <= truth[r.product] + 1e-6
         assert truth[r.product] <= r.estimate + r.max_error + 1e-6
     assert math.isclose(got[0].max_error, total / 100)
+
+
+def test_register_sales_and_product_revenue_add_up(spark, sf001):
+    from tally import reports
+    from tally.plans import sales
+    totals, products = sales.sales_summary(sales.valued_lines(sales.documents(
+        reports.table(spark, sf001, "register_files"))))
+    assert totals.agg(F.sum("sales")).first()[0] == products.agg(F.sum("revenue")).first()[0]
+
+
+def test_positions_spread_a_heavy_tie_over_slices(spark):
+    # One value holds most rows; positions must still follow the tie-breaking key.
+    data = [(i, "g", 5.0 if i % 10 else float(i)) for i in range(2000)]
+    df = spark.createDataFrame(data, "id long, grp string, v double").repartition(4)
+    got = {r.pct: r.id for r in positional_percentiles(
+        df, ["grp"], [F.asc_nulls_first("v"), F.asc("id")], [25, 50, 75]).collect()}
+    ordered = sorted(data, key=lambda r: (r[2], r[0]))
+    assert got == {p: ordered[(p * len(ordered)) // 100][0] for p in (25, 50, 75)}
