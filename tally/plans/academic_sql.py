@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the academic reports, over tables named students,
+"""SQL statements (DuckDB dialect) for the academic reports, over tables named students,
 courses and grades. Each constant states what the report of the same name returns; the
 tests compare the Spark reports with it."""
 

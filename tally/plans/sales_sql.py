@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the sales reports, over the landing log table
+"""SQL statements (DuckDB dialect) for the sales reports, over the landing log table
 register_files. Each constant states what the report of the same name returns; the tests
 compare the Spark reports with it."""
 

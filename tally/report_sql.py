@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each report returns, keyed by report name.
+"""SQL statements (DuckDB dialect) stating what each report returns, keyed by report name.
 
 The statements read tables named students, courses, grades and register_files. Approximate
 reports have no single exact answer and no entry here. Streams and merges, once every
@@ -9,7 +9,7 @@ from tally.plans import academic_sql as a
 from tally.plans import sales_sql as s
 
 
-def oracle_queries() -> dict[str, str]:
+def report_statements() -> dict[str, str]:
     return {
         "scan_students_csv": a.STUDENTS_AS_READ,
         "scan_courses_csv": a.COURSES_AS_READ,

@@ -8,14 +8,15 @@ tables; the sales reports read the register landing log.
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tally import schemas
 from tally.plans import academic, jobs, sales
-from tally.sources import read_csv_report, write_csv, write_single_csv
+from tally.sources import current_files, read_csv_report, write_csv, write_single_csv
+from tally.streaming import VersionedTable, run_register_sales_stream, run_top_students_stream
 from tally.workspace import fresh_folder
-from pyspark.sql import functions as F
-from tally import schemas
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -267,7 +268,6 @@ def daily_register_sales(spark, folder):
 
 def late_register_files(spark, folder):
     """Current files that arrived more than a day after closing."""
-    from tally.sources import current_files
     return sales.late_files(current_files(table(spark, folder, "register_files")))
 
 
@@ -320,7 +320,6 @@ def read_numbered_report(spark, path, schema):
     The file is one input split read in order, so a monotonically increasing id follows
     the line order.
     """
-    from pyspark.sql import Window
     rows = read_csv_report(spark, path, schema).withColumn("_line", F.monotonically_increasing_id())
     numbered = rows.withColumn("pos", F.row_number().over(Window.orderBy("_line")).cast("int"))
     return numbered.select("pos", *schema.fieldNames())
@@ -343,13 +342,11 @@ def register_files_ingest(spark, folder):
 # ---------------------------------------------------------------- incremental
 
 def _published(spark, path, schema):
-    from tally.streaming import VersionedTable
     table = VersionedTable(spark, path).read()
     return table if table is not None else spark.createDataFrame([], schema)
 
 
 def _register_stream(spark, folder, output):
-    from tally.streaming import run_register_sales_stream
     work = fresh_folder(spark, f"stream-{output.replace('_', '-')}")
     run_register_sales_stream(spark, f"{folder.rstrip('/')}/register_files.parquet",
                               f"{work}/checkpoint", {output: f"{work}/{output}"})
@@ -376,7 +373,6 @@ def sales_metrics_stream(spark, folder):
 
 def top_students_stream(spark, folder):
     """Top two students per program maintained while grades stream in."""
-    from tally.streaming import run_top_students_stream
     work = fresh_folder(spark, "stream-top-students")
     run_top_students_stream(spark, f"{folder.rstrip('/')}/grades.parquet",
                             table(spark, folder, "courses"), table(spark, folder, "students"),

@@ -1,11 +1,11 @@
-"""Every report with reference SQL returns exactly what the SQL returns, on the sf0.01 and
+"""Every report with an SQL statement returns exactly what the statement returns, on the sf0.01 and
 the deliberately messy (nulls, repeated rows and keys) tables."""
 
 import duckdb
 import pytest
 
 from tally import reports
-from tally.oracles import oracle_queries
+from tally.report_sql import report_statements
 from tally.plans import jobs
 from tally.sources import read_courses_csv, read_grades_csv, read_students_csv
 
@@ -18,7 +18,7 @@ CSV_READERS = {"scan_students_csv": ("students", read_students_csv),
 JOBS = {"academic_ranking_job", "transcript_table_job"}
 # Merges take their input in batches; tests/test_incremental.py covers them.
 MERGES = {"student_totals_merge", "register_files_latest"}
-REPORTS = sorted(n for n in oracle_queries() if n not in set(CSV_READERS) | JOBS | MERGES)
+REPORTS = sorted(n for n in report_statements() if n not in set(CSV_READERS) | JOBS | MERGES)
 
 
 def duck(folder):
@@ -30,7 +30,7 @@ def duck(folder):
 
 
 def check(df, con, name):
-    relation = con.sql(oracle_queries()[name])
+    relation = con.sql(report_statements()[name])
     assert [c.lower() for c in df.columns] == [c.lower() for c in relation.columns]
     assert rows(df) == sql_rows(relation)
 
