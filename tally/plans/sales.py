@@ -216,8 +216,10 @@ def sales_metrics(totals: DataFrame, products: DataFrame) -> DataFrame:
                  F.col("register_id").alias("value")))
              .unionByName(top_product(products, "units").select(F.lit("prod_mas_vendido").alias("metric"), F.col("product").alias("value")))
              .unionByName(top_product(products, "revenue").select(F.lit("prod_mayor_ingreso").alias("metric"), F.col("product").alias("value"))))
-    labels = totals.sparkSession.createDataFrame(
-        list(enumerate(schemas.METRIC_LABELS)), "_ord int, metric string")
+    names = F.array(*[F.lit(m) for m in schemas.METRIC_LABELS])
+    labels = totals.sparkSession.range(len(schemas.METRIC_LABELS)).select(
+        F.col("id").cast("int").alias("_ord"),
+        F.element_at(names, F.col("id").cast("int") + 1).alias("metric"))
     return labels.join(found, "metric", "left").orderBy("_ord").select("metric", "value")
 
 
