@@ -85,9 +85,10 @@ def heavy_hitters(df: DataFrame, key: str, weight: str, counters: int = 1000,
 
     Each task reduces its rows to a Misra-Gries summary of at most ``counters`` keys
     (vectorised pandas inside ``mapInPandas``), so only counters x tasks rows are shuffled.
-    The summaries are merged and reduced once more over that bounded table. For every
-    reported key the true weight lies in ``[estimate, estimate + max_error]`` with
-    max_error = total / counters. Rows with NULL or non-positive weight are ignored.
+    The summaries are summed per key, and the final reduction keeps the ``counters`` heaviest
+    keys through a distributed top-k, so no step gathers more than counters + 2 rows in one
+    task. For every reported key the true weight lies in ``[estimate, estimate + max_error]``
+    with max_error = total / counters. Rows with NULL or non-positive weight are ignored.
     Output: key, estimate, max_error, share (estimate / total).
     """
     ship_package(df.sparkSession)
@@ -98,12 +99,14 @@ def heavy_hitters(df: DataFrame, key: str, weight: str, counters: int = 1000,
                            T.StructField("w", T.DoubleType())])
     merged = (positive.mapInPandas(_summarise(counters), schema)
                       .groupBy("kind", "key").agg(F.sum("w").alias("w")))
+    heaviest = merged.where(F.col("kind") == "key").orderBy(F.desc("w")).limit(counters + 1)
+    total = merged.where(F.col("kind") == "total").groupBy("kind").agg(F.sum("w").alias("w"))
+    bounded = heaviest.unionByName(total.select("kind", F.lit(None).cast(schema["key"].dataType).alias("key"), "w"))
     everything = Window.partitionBy()
-    keys_by_weight = Window.partitionBy("kind").orderBy(F.desc("w"))
-    ranked = (merged.withColumn("_r", F.row_number().over(keys_by_weight))
-                    .withColumn("_total", F.max(F.when(F.col("kind") == "total", F.col("w"))).over(everything))
-                    .withColumn("_cut", F.max(F.when((F.col("kind") == "key") & (F.col("_r") == counters + 1),
-                                                     F.col("w"))).over(everything)))
+    ranked = (bounded.withColumn("_r", F.row_number().over(Window.partitionBy("kind").orderBy(F.desc("w"))))
+                     .withColumn("_total", F.max(F.when(F.col("kind") == "total", F.col("w"))).over(everything))
+                     .withColumn("_cut", F.max(F.when((F.col("kind") == "key") & (F.col("_r") == counters + 1),
+                                                      F.col("w"))).over(everything)))
     estimate = F.col("w") - F.coalesce(F.col("_cut"), F.lit(0.0))
     out = (ranked.where((F.col("kind") == "key") & (F.col("_r") <= counters))
                  .select(F.col("key").alias(key),
