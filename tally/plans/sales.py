@@ -1,6 +1,7 @@
 """Sales reports over register documents.
 
-``documents`` (from ``tally.sources.registers``) yields one row per current data file with
+``documents`` turns a landing log (``tally.sources.registers``: the Parquet log, or a folder of
+JSON files read with ``read_register_folder``) into one row per current data file with
 ``register_id``, ``purchases`` (a list of purchases, each a list of items) and ``malformed``.
 Malformed files are quarantined and contribute nothing. Items keep their raw text; values are
 computed with the exact number rule of ``tally.functions.amount``:

@@ -24,6 +24,25 @@ def read_register_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_register_folder(spark: SparkSession, folder: str, recursive: bool = False) -> DataFrame:
+    """A folder of register JSON files in the landing-log shape, one row per file.
+
+    Only ``*.json`` files are read (Spark also skips names starting with ``_`` or ``.``);
+    each file is read whole, so pretty-printed documents parse as one. file_name is the
+    file's name, file_id a 64-bit hash of its full path, and closed_at and arrived_at its
+    modification time. The result feeds ``tally.plans.sales`` and the sales job like the
+    landing log does.
+    """
+    raw = (spark.read.options(pathGlobFilter="*.json", recursiveFileLookup=recursive)
+                .text(folder, wholetext=True))
+    return raw.select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("closed_at"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.col("value").alias("body"))
+
+
 def is_data_file(name="file_name") -> Column:
     """True for register data files: ``*.json`` not starting with ``_`` or ``.``."""
     c = F.col(name) if isinstance(name, str) else name

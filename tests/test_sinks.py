@@ -66,3 +66,24 @@ def test_ingest_rerun_leaves_the_same_tables(spark, tmp_path):
     second = rows(jobs.register_files_ingest(files, str(tmp_path / "items"), str(tmp_path / "bad")))
     assert first == second and len(first) == 2
     assert [tuple(r) for r in spark.read.parquet(str(tmp_path / "bad")).collect()] == [(2, "r2.json")]
+
+
+def test_sales_job_over_a_folder_of_json_files(spark, tmp_path):
+    import json
+    from tally.sources import read_register_folder
+    folder = tmp_path / "registers"
+    folder.mkdir()
+    # Made-up register documents, one pretty-printed, plus files that are not data files.
+    (folder / "caja1.json").write_text(json.dumps(
+        {"numero_caja": "1", "compras": [[item("tea", "3", "10")]]}, indent="\t"), encoding="utf-8")
+    (folder / "caja2.json").write_text(json.dumps(
+        {"numero_caja": "2", "compras": [[item("cake", "1", "100"), item("tea", "1", "10")]]}), encoding="utf-8")
+    (folder / "notes.txt").write_text('{"numero_caja": "9", "compras": [[]]}', encoding="utf-8")
+    (folder / "_caja3.json").write_text('{"numero_caja": "3", "compras": []}', encoding="utf-8")
+    files = read_register_folder(spark, str(folder))
+    assert sorted(r.file_name for r in files.collect()) == ["caja1.json", "caja2.json"]
+    out = str(tmp_path / "reports")
+    metrics = dict(tuple(r) for r in jobs.register_sales_job(files, out).collect())
+    assert metrics["caja_mas_ventas"] == "2" and metrics["prod_mas_vendido"] == "tea"
+    with open(os.path.join(out, "total_cajas.csv"), encoding="utf-8") as f:
+        assert f.read().splitlines() == ["numero_caja,Total Caja", "2,110", "1,30"]
