@@ -250,3 +250,17 @@ def average_bands(averages: DataFrame, width: int = 10) -> DataFrame:
     of a ``width``-point interval (90 holds [90, 100)); NULL averages form a NULL band."""
     band = (F.floor(F.col("average") / F.lit(width)) * F.lit(width)).cast("int")
     return averages.groupBy("program", band.alias("band")).agg(F.count(F.lit(1)).alias("groups"))
+
+
+def cross_listed_courses(courses: DataFrame) -> DataFrame:
+    """Course codes listed on more than one catalogue row: rows, distinct programs and
+    distinct credit values among them. Each extra listing multiplies the transcript rows of
+    every grade for that course."""
+    listed = courses.where(F.col("course_id").isNotNull())
+    repeated = (listed.groupBy("course_id").agg(F.count(F.lit(1)).alias("n_rows"))
+                      .where(F.col("n_rows") >= 2))
+    return (join_checked(listed, repeated, "course_id", "inner")
+              .groupBy("course_id")
+              .agg(F.first("n_rows").alias("n_rows"),
+                   F.countDistinct("program").alias("n_programs"),
+                   F.countDistinct("credits").alias("n_credit_values")))

@@ -112,3 +112,9 @@ QUALIFY count(*) OVER (PARTITION BY norm) >= 2"""
 AVERAGE_BANDS_OF_TEN = TRANSCRIPT_STAGES + """
 SELECT program, (floor(average / 10) * 10)::INT AS band, count(*) AS groups
 FROM averages GROUP BY program, (floor(average / 10) * 10)::INT"""
+
+CROSS_LISTED_COURSES = """
+SELECT course_id, count(*) AS n_rows, count(DISTINCT program) AS n_programs,
+       count(DISTINCT credits) AS n_credit_values
+FROM courses WHERE course_id IS NOT NULL
+GROUP BY course_id HAVING count(*) >= 2"""

@@ -337,3 +337,17 @@ def redelivered_files(files: DataFrame) -> DataFrame:
                  .where(F.col("deliveries") >= 2)
                  .select("file_name", "deliveries", "first_arrived", "last_arrived",
                          F.col("_latest.file_id").alias("kept_file_id"), "bodies_differ"))
+
+
+def register_arrival_delays(current: DataFrame, late_hours: float = 24.0) -> DataFrame:
+    """Per register id of the current data files (malformed ones count under a NULL id):
+    files, files arriving more than ``late_hours`` after closing, and the mean and largest
+    delay in hours."""
+    docs = parse_documents(current)
+    delay = (F.unix_micros("arrived_at") - F.unix_micros("closed_at")) / F.lit(3_600_000_000.0)
+    return (docs.select("register_id", delay.alias("_delay"))
+                .groupBy("register_id")
+                .agg(F.count(F.lit(1)).alias("files"),
+                     F.count(F.when(F.col("_delay") > F.lit(late_hours), True)).alias("late_files"),
+                     F.avg("_delay").alias("mean_delay_hours"),
+                     F.max("_delay").alias("max_delay_hours")))

@@ -180,3 +180,11 @@ REDELIVERED_FILES = """
 SELECT file_name, count(*) AS deliveries, min(arrived_at) AS first_arrived, max(arrived_at) AS last_arrived,
        arg_max(file_id, (arrived_at, file_id)) AS kept_file_id, count(DISTINCT body) > 1 AS bodies_differ
 FROM register_files GROUP BY file_name HAVING count(*) >= 2"""
+REGISTER_ARRIVAL_DELAYS = DOCUMENT_STAGES + """
+SELECT CASE WHEN p.file_id IN (SELECT file_id FROM bad) THEN NULL ELSE g.register_id END AS register_id,
+       count(*) AS files,
+       count(*) FILTER (WHERE epoch_us(p.arrived_at) - epoch_us(p.closed_at) > 86400000000) AS late_files,
+       avg((epoch_us(p.arrived_at) - epoch_us(p.closed_at)) / 3600000000.0) AS mean_delay_hours,
+       max((epoch_us(p.arrived_at) - epoch_us(p.closed_at)) / 3600000000.0) AS max_delay_hours
+FROM parsed p LEFT JOIN good g ON p.file_id = g.file_id
+GROUP BY 1"""

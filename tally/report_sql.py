@@ -73,4 +73,6 @@ def report_statements() -> dict[str, str]:
         "product_price_points": s.PRODUCT_PRICE_POINTS,
         "redelivered_files": s.REDELIVERED_FILES,
         "average_bands": a.AVERAGE_BANDS_OF_TEN,
+        "cross_listed_courses": a.CROSS_LISTED_COURSES,
+        "register_arrival_delays": s.REGISTER_ARRIVAL_DELAYS,
     }

@@ -399,3 +399,13 @@ def redelivered_files(spark, folder):
 def average_bands(spark, folder):
     """Student-program groups per program and 10-point band of weighted average."""
     return academic.average_bands(_averages(spark, folder), 10)
+
+
+def cross_listed_courses(spark, folder):
+    """Course codes listed more than once in the catalogue."""
+    return academic.cross_listed_courses(table(spark, folder, "courses"))
+
+
+def register_arrival_delays(spark, folder):
+    """Files, late files and arrival delays per register."""
+    return sales.register_arrival_delays(current_files(table(spark, folder, "register_files")))

@@ -94,3 +94,9 @@ def test_program_name_variants(spark):
                           ("civil engineering", "Civil  Engineering", 0, 1),
                           ("civil engineering", "Civil Engineering", 1, 0),
                           ("civil engineering", "Civil Engineering ", 1, 0)])
+
+
+def test_cross_listed_courses(spark):
+    c = frame(spark, "courses", [(10, 2, "P"), (10, 3, "Q"), (10, 2, "P"), (11, 1, "P"), (None, 1, "P"),
+                                  (None, 2, "Q")])
+    assert rows(academic.cross_listed_courses(c)) == [(10, 3, 2, 2)]

@@ -172,3 +172,13 @@ def test_basket_stats_and_price_points(spark):
     points = {r.product: (r.priced_lines, r.prices, float(r.min_price), float(r.max_price))
               for r in sales.product_price_points(sales.valued_lines(parsed)).collect()}
     assert points == {"tea": (2, 2, 10.0, 12.0)}
+
+
+def test_arrival_delays_per_register(spark):
+    doc = {"numero_caja": "1", "compras": [[item("tea", "1", "10")]]}
+    docs = [("r1_a.json", doc, T0, T0 + dt.timedelta(hours=2)),
+            ("r1_b.json", doc, T0, T0 + dt.timedelta(hours=30)),
+            ("r1_c.json", "{oops", T0, T0 + dt.timedelta(hours=1))]
+    current = sales.current_files(register_files(spark, docs))
+    got = rows(sales.register_arrival_delays(current))
+    assert got == [("1", 2, 1, 16.0, 30.0), (None, 1, 0, 1.0, 1.0)]
