@@ -19,7 +19,7 @@ def test_unparsable_fields_become_null_and_lines_are_kept(spark, tmp_path):
 
 
 def test_text_is_kept_exactly_as_written(spark, tmp_path):
-    decomposed = "José"
+    decomposed = "Jose\u0301"  # NFD: e followed by a combining acute accent
     students = read_students_csv(spark, write(tmp_path / "students.csv",
                                               f'1, Ana Lopez ,Civil Engineering \n2,"Perez, {decomposed}",MATH\n3,,\n'))
     assert [tuple(r) for r in students.collect()] == [
