@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tally import schemas
 from tally.operators.joins import BROADCAST_ROW_LIMIT, join_checked
+from tally.workspace import checkpoint_dir
 
 
 def read_register_files(spark: SparkSession, path: str) -> DataFrame:
@@ -49,28 +50,39 @@ def is_data_file(name="file_name") -> Column:
     return c.endswith(".json") & ~c.startswith("_") & ~c.startswith(".")
 
 
-def stale_deliveries(files: DataFrame) -> DataFrame:
+def stale_deliveries(files: DataFrame, broadcast_row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """file_id of every data-file delivery superseded by a later one of the same name.
 
-    Only file_id, file_name and arrived_at are read. The latest delivery per name is a
-    partial aggregate (max of (arrived_at, file_id)), so a name delivered very many times is
-    combined on the map side instead of being sorted in one task.
+    Only file_id, file_name and arrived_at are read. One partial aggregate per name counts
+    deliveries and keeps the latest (max of (arrived_at, file_id)), so a name delivered very
+    many times is combined on the map side. Only names delivered more than once (normally a
+    small share) are kept, checkpointed, and matched back to their deliveries with a
+    size-checked broadcast join; the result is checkpointed too, so later plans read it
+    instead of recomputing it.
     """
+    checkpoint_dir(files.sparkSession)
     keys = files.where(is_data_file()).select("file_id", "file_name", "arrived_at")
-    latest = (keys.groupBy("file_name")
-                  .agg(F.max(F.struct("arrived_at", "file_id")).alias("_latest"))
-                  .select(F.col("_latest.file_id").alias("file_id")))
-    return keys.select("file_id").join(latest, "file_id", "left_anti")
+    repeated = (keys.groupBy("file_name")
+                    .agg(F.count(F.lit(1)).alias("_deliveries"),
+                         F.max(F.struct("arrived_at", "file_id")).alias("_latest"))
+                    .where(F.col("_deliveries") >= 2)
+                    .select("file_name", F.col("_latest.file_id").alias("_keep"))
+                    .checkpoint(eager=True))
+    stale = (join_checked(keys.select("file_id", "file_name"), repeated, "file_name", "inner",
+                          broadcast_row_limit)
+             .where(F.col("file_id") != F.col("_keep"))
+             .select("file_id"))
+    return stale.checkpoint(eager=True)
 
 
 def current_files(files: DataFrame, broadcast_row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Data files in their latest delivery, all columns kept.
 
-    Counts the stale deliveries (one small job over the key columns) and broadcasts them
-    when there are at most ``broadcast_row_limit``; otherwise they are removed with a
-    shuffle anti join.
+    The stale deliveries (``stale_deliveries``, already checkpointed) are counted and
+    broadcast when there are at most ``broadcast_row_limit``; otherwise they are removed with
+    a shuffle anti join. Either way the bodies stay in their scan tasks.
     """
-    stale = stale_deliveries(files)
+    stale = stale_deliveries(files, broadcast_row_limit)
     current = join_checked(files.where(is_data_file()), stale, "file_id", "left_anti",
                            broadcast_row_limit)
     return _spread_small_input(files, current)
