@@ -33,8 +33,11 @@ def grades_with_courses(grades: DataFrame, courses: DataFrame) -> DataFrame:
     """Each grade with its course's credits and offering program (inner join on course_id).
 
     A cross-listed course yields one row per listing; unknown or NULL course ids drop out.
-    The catalogue is small and fixed in size, so Spark's size check broadcasts it and the
-    join runs inside the grade scan; a hot course therefore causes no skew.
+    The catalogue does not grow with the data: Spark broadcasts it when its size estimate is
+    under ``spark.sql.autoBroadcastJoinThreshold``, so the join runs inside the grade scan and
+    a course taken by a large share of all students causes no skew. A catalogue above the
+    threshold is joined with a sort-merge join, whose hot-course partitions adaptive
+    execution splits.
     """
     return (grades.select("student_id", "course_id", "grade")
                   .join(courses.select("course_id", "credits", "program"), "course_id", "inner")
