@@ -143,8 +143,11 @@ def cross_program_credits(spark, folder):
 # ---------------------------------------------------------------- sales
 
 def scan_register_json(spark, folder):
-    """Current well-formed register files with register id and sizes."""
-    return sales.document_sizes(_docs(spark, folder))
+    """Current well-formed register files with register id and sizes; malformed current
+    files are written to a quarantine table."""
+    docs = _docs(spark, folder)
+    jobs.write_table(sales.malformed_files(docs), fresh_folder(spark, "register-json-quarantine"))
+    return sales.document_sizes(docs)
 
 
 def malformed_register_files(spark, folder):
@@ -349,7 +352,8 @@ def _published(spark, path, schema):
 def _register_stream(spark, folder, output):
     work = fresh_folder(spark, f"stream-{output.replace('_', '-')}")
     run_register_sales_stream(spark, f"{folder.rstrip('/')}/register_files.parquet",
-                              f"{work}/checkpoint", {output: f"{work}/{output}"})
+                              f"{work}/checkpoint", {output: f"{work}/{output}"},
+                              quarantine=f"{work}/quarantine")
     return f"{work}/{output}"
 
 

@@ -136,20 +136,32 @@ def totals_from_pairs(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return registers, products
 
 
+def malformed_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Data-file deliveries whose body is not a register document (file_id, file_name,
+    arrived_at)."""
+    docs = parse_documents(deliveries.where(is_data_file()))
+    return docs.where(F.col("malformed")).select("file_id", "file_name", "arrived_at")
+
+
 def run_register_sales_stream(spark: SparkSession, source: str, checkpoint: str, outputs: dict,
-                              available_now: bool = True, max_files_per_trigger: int | None = None):
+                              quarantine: str | None = None, available_now: bool = True,
+                              max_files_per_trigger: int | None = None):
     """Run the register-file stream and publish the requested tables after every batch.
 
     ``source`` is a folder (or single Parquet file) of landing-log rows; ``outputs`` maps any
     of ``"register_totals"``, ``"product_totals"`` and ``"sales_metrics"`` to table folders
-    (read them with ``VersionedTable(spark, path).read()``). With ``available_now`` the job
-    processes what has arrived and stops; otherwise it keeps running and the caller owns the
-    returned query.
+    (read them with ``VersionedTable(spark, path).read()``). With ``quarantine`` a second
+    query appends every malformed delivery to that Parquet folder through Spark's
+    exactly-once file sink. With ``available_now`` the job processes what has arrived and
+    stops; otherwise it keeps running and the caller owns the returned queries.
     """
-    reader = spark.readStream.schema(schemas.REGISTER_FILES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    pairs = register_product_stream(reader.parquet(stream_source(source)))
+    def read():
+        reader = spark.readStream.schema(schemas.REGISTER_FILES)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        return reader.parquet(stream_source(source))
+
+    pairs = register_product_stream(read())
     tables = {name: VersionedTable(spark, path) for name, path in outputs.items()}
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -164,10 +176,14 @@ def run_register_sales_stream(spark: SparkSession, source: str, checkpoint: str,
         finally:
             batch.unpersist()
 
-    writer = (pairs.writeStream.outputMode("complete").foreachBatch(publish)
-                   .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    query = writer.start()
+    writers = [pairs.writeStream.outputMode("complete").foreachBatch(publish)
+                    .option("checkpointLocation", checkpoint)]
+    if quarantine:
+        writers.append(malformed_deliveries(read()).writeStream.format("parquet")
+                       .option("checkpointLocation", f"{checkpoint.rstrip('/')}-quarantine")
+                       .option("path", quarantine))
+    queries = [(w.trigger(availableNow=True) if available_now else w).start() for w in writers]
     if available_now:
-        query.awaitTermination()
-    return query
+        for query in queries:
+            query.awaitTermination()
+    return queries

@@ -47,11 +47,13 @@ def test_register_stream_survives_restarts_and_redeliveries(spark, tmp_path):
     checkpoint = str(tmp_path / "checkpoint")
     # Each delivery batch lands as its own sub-folder; the stream reads them all by glob.
     landing = str(source / "first" / "*")
-    run_register_sales_stream(spark, landing, checkpoint, outputs, max_files_per_trigger=1)
+    quarantine = str(tmp_path / "quarantine")
+    run_register_sales_stream(spark, landing, checkpoint, outputs, quarantine, max_files_per_trigger=1)
     # Later arrivals land beside the first ones; the restarted job resumes from its checkpoint.
     rest = files.orderBy("arrived_at").collect()[4:]
     spark.createDataFrame(rest, files.schema).coalesce(1).write.parquet(str(source / "first" / "part9"))
-    run_register_sales_stream(spark, landing, checkpoint, outputs, max_files_per_trigger=1)
+    run_register_sales_stream(spark, landing, checkpoint, outputs, quarantine, max_files_per_trigger=1)
+    assert [r.file_name for r in spark.read.parquet(quarantine).collect()] == ["r2_b.json"]
 
     lines = sales.valued_lines(sales.documents(files))
     totals, products = sales.sales_summary(lines)
