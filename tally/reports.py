@@ -8,7 +8,7 @@ tables; the sales reports read the register landing log.
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -320,12 +320,13 @@ def export_single_csv(spark, folder):
 def read_numbered_report(spark, path, schema):
     """Read a single-file report with pos = 1-based line number after the header.
 
-    The file is one input split read in order, so a monotonically increasing id follows
-    the line order.
+    The report is one file read with ``multiLine``, which makes it a single unsplittable
+    input split: one task reads it in order, and the monotonically increasing id of that one
+    partition is exactly the row's index, so no window or sort is needed.
     """
-    rows = read_csv_report(spark, path, schema).withColumn("_line", F.monotonically_increasing_id())
-    numbered = rows.withColumn("pos", F.row_number().over(Window.orderBy("_line")).cast("int"))
-    return numbered.select("pos", *schema.fieldNames())
+    rows = read_csv_report(spark, path, schema)
+    pos = (F.monotonically_increasing_id() + 1).cast("int")
+    return rows.select(pos.alias("pos"), *schema.fieldNames())
 
 
 def register_sales_job(spark, folder):
