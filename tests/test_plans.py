@@ -37,9 +37,11 @@ def test_each_body_is_parsed_once(spark, sf001):
 
 
 def test_scans_read_only_needed_columns(spark, sf001):
+    # Superseded deliveries are chosen (and checkpointed) before this plan runs, so the only
+    # scan of the landing log reads the id, the name for the data-file filter, and the body.
     p = plan(reports.register_totals(spark, sf001))
-    assert "ReadSchema: struct<file_id:bigint,file_name:string,arrived_at:timestamp>" in p or \
-        "struct<file_id:bigint,file_name:string,arrived_at:timestamp>" in p
+    assert p.count("FileScan parquet") == 1
+    assert "ReadSchema: struct<file_id:bigint,file_name:string,body:string>" in p
     g = plan(reports.retaken_courses(spark, sf001))
     assert "struct<student_id:bigint,course_id:bigint,grade:int>" in g
 
