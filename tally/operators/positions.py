@@ -23,7 +23,8 @@ def ordered_positions(df: DataFrame, group_cols, order, weight: str | None = Non
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    configured = str(spark.conf.get("spark.sql.shuffle.partitions"))
+    slices = int(configured) if configured.isdigit() else spark.sparkContext.defaultParallelism
     key = [F.asc_nulls_first(c) for c in group_cols] + list(order)
     w = (F.col(weight) if weight else F.lit(1)).cast("long")
     ranged = (df.withColumn("_w", w)
