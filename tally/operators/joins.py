@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tally.workspace import checkpoint_dir
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys, how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where NULL matches NULL, keeping one copy of each key column.
@@ -29,11 +31,18 @@ BROADCAST_ROW_LIMIT = 2_000_000
 
 
 def join_checked(left: DataFrame, right: DataFrame, on, how: str = "inner",
-                 max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                 max_rows: int = BROADCAST_ROW_LIMIT, materialize: bool = True) -> DataFrame:
     """Join, broadcasting ``right`` only after counting it: at most ``max_rows`` rows are
     broadcast, a larger side is joined with a shuffle (where adaptive execution still splits
-    skewed partitions). The count is one eager job over ``right``, meant for small derived
-    sets such as exception lists."""
+    skewed partitions).
+
+    Meant for small derived sets such as exception lists. With ``materialize`` the set is
+    first checkpointed to the shared checkpoint folder, so counting it and joining it
+    compute it once; pass False when ``right`` is already materialised.
+    """
+    if materialize:
+        checkpoint_dir(right.sparkSession)
+        right = right.checkpoint(eager=True)
     if right.count() <= max_rows:
         right = F.broadcast(right)
     return left.join(right, on, how)

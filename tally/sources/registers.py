@@ -69,7 +69,7 @@ def stale_deliveries(files: DataFrame, broadcast_row_limit: int = BROADCAST_ROW_
                     .select("file_name", F.col("_latest.file_id").alias("_keep"))
                     .checkpoint(eager=True))
     stale = (join_checked(keys.select("file_id", "file_name"), repeated, "file_name", "inner",
-                          broadcast_row_limit)
+                          broadcast_row_limit, materialize=False)
              .where(F.col("file_id") != F.col("_keep"))
              .select("file_id"))
     return stale.checkpoint(eager=True)
@@ -84,7 +84,7 @@ def current_files(files: DataFrame, broadcast_row_limit: int = BROADCAST_ROW_LIM
     """
     stale = stale_deliveries(files, broadcast_row_limit)
     current = join_checked(files.where(is_data_file()), stale, "file_id", "left_anti",
-                           broadcast_row_limit)
+                           broadcast_row_limit, materialize=False)
     return _spread_small_input(files, current)
 
 
