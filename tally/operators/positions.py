@@ -1,10 +1,11 @@
 """Exact positions in a sorted order, computed without sending a group to one task.
 
-``ordered_positions`` range-partitions the rows on (group, order), so every partition holds a
-contiguous slice of the order whatever the group sizes. Each slice is numbered locally; the
-per-slice counts (a table of at most partitions x groups rows) are prefix-summed into offsets.
-The range assignment is checkpointed to the shared checkpoint folder, so the local numbering
-and the offsets always see the same slices, even when tasks are retried.
+The rows are range-partitioned on (group, order), so every partition holds a contiguous
+slice of the order whatever the group sizes. The per-slice counts (a table of at most
+partitions x groups rows) are prefix-summed into slice offsets; a row's position is its
+slice's offset plus its position inside the slice. The range assignment is checkpointed to
+the shared checkpoint folder, so local numbering and offsets always see the same slices,
+even when tasks are retried.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -14,13 +15,10 @@ from tally.operators.joins import join_null_safe
 from tally.workspace import checkpoint_dir
 
 
-def ordered_positions(df: DataFrame, group_cols, order, weight: str | None = None) -> DataFrame:
-    """Add ``_before`` (weight of the group's rows strictly before each row) and
-    ``_group_total`` (the group's total weight).
-
-    ``order`` is a list of sort expressions; rows equal under it are numbered in an
-    arbitrary order. ``weight`` names an integer column (default: every row weighs 1).
-    """
+def _slices(df: DataFrame, group_cols, order, weight: str | None):
+    """Range-partitioned, checkpointed rows tagged with ``_slice`` and ``_w``, and the slice
+    table with ``_cnt``, ``_offset`` (weight of earlier slices of the group) and
+    ``_group_total``."""
     spark = df.sparkSession
     checkpoint_dir(spark)
     configured = str(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -32,19 +30,33 @@ def ordered_positions(df: DataFrame, group_cols, order, weight: str | None = Non
                 .withColumn("_slice", F.spark_partition_id())
                 .checkpoint(eager=True))
     slice_keys = ["_slice", *group_cols]
-    local = ranged.withColumn("_local", F.coalesce(
-        F.sum("_w").over(Window.partitionBy(*slice_keys).orderBy(*order)
-                         .rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0).cast("long")))
     counts = ranged.groupBy(*slice_keys).agg(F.sum("_w").alias("_cnt"))
     group_w = Window.partitionBy(*group_cols)
-    offsets = counts.select(
-        *slice_keys,
+    table = counts.select(
+        *slice_keys, "_cnt",
         F.coalesce(F.sum("_cnt").over(group_w.orderBy("_slice")
                                       .rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0).cast("long")).alias("_offset"),
         F.sum("_cnt").over(group_w).alias("_group_total"))
-    out = join_null_safe(local, offsets, slice_keys)
+    return ranged, table, slice_keys
+
+
+def _numbered_within_slices(rows: DataFrame, slice_keys, order) -> DataFrame:
+    """Rows plus ``_local``: weight of the rows before each one inside its slice."""
+    within = Window.partitionBy(*slice_keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumn("_local", F.coalesce(F.sum("_w").over(within), F.lit(0).cast("long")))
+
+
+def ordered_positions(df: DataFrame, group_cols, order, weight: str | None = None) -> DataFrame:
+    """Add ``_before`` (weight of the group's rows strictly before each row) and
+    ``_group_total`` (the group's total weight).
+
+    ``order`` is a list of sort expressions; rows equal under it are numbered in an
+    arbitrary order. ``weight`` names an integer column (default: every row weighs 1).
+    """
+    ranged, table, slice_keys = _slices(df, group_cols, order, weight)
+    local = _numbered_within_slices(ranged, slice_keys, order)
+    out = join_null_safe(local, table.drop("_cnt"), slice_keys)
     return (out.withColumn("_before", F.col("_offset") + F.col("_local"))
                .drop("_w", "_slice", "_local", "_offset"))
 
@@ -54,13 +66,20 @@ def positional_percentiles(df: DataFrame, group_cols, order, pcts, pct_col: str
 
     No interpolation: on 10, 20, 30, 40 the quartiles are 20, 30 and 40. A row sitting at
     several requested positions (a group of one) is returned once per percentile.
+
+    Only the slices that hold a requested position are numbered, so at most one slice per
+    percentile and group is shuffled into the numbering window.
     """
-    positioned = ordered_positions(df, group_cols, order)
-    targets = F.array(*[
-        F.struct(F.lit(p).alias("pct"),
-                 F.expr(f"({int(p)} * _group_total) div 100").alias("at"))
+    ranged, table, slice_keys = _slices(df, group_cols, order, None)
+    wanted = F.array(*[
+        F.struct(F.lit(int(p)).alias("pct"), F.expr(f"({int(p)} * _group_total) div 100").alias("at"))
         for p in pcts])
-    hits = positioned.withColumn(
-        "_hit", F.explode(F.filter(targets, lambda t: t["at"] == F.col("_before"))))
-    return (hits.withColumn(pct_col, F.col("_hit.pct").cast("int"))
-                .drop("_hit", "_before", "_group_total"))
+    targets = (table.select(*slice_keys, "_offset", "_cnt", F.explode(wanted).alias("_t"))
+                    .where((F.col("_t.at") >= F.col("_offset"))
+                           & (F.col("_t.at") < F.col("_offset") + F.col("_cnt")))
+                    .select(*slice_keys, F.col("_t.pct").cast("int").alias(pct_col),
+                            (F.col("_t.at") - F.col("_offset")).alias("_local")))
+    holding = join_null_safe(ranged, targets.select(*slice_keys).distinct(), slice_keys, "left_semi")
+    numbered = _numbered_within_slices(holding, slice_keys, order)
+    hits = join_null_safe(numbered, targets, [*slice_keys, "_local"])
+    return hits.drop("_w", "_slice", "_local")
