@@ -103,6 +103,7 @@ def valued_lines(docs: DataFrame) -> DataFrame:
 
 
 def line_totals(lines: DataFrame) -> DataFrame:
+    """Item rows with their line_total, in the published column order."""
     return lines.select(*ITEM_COLUMNS, "line_total")
 
 
@@ -183,20 +184,25 @@ def top_products_per_register(pairs: DataFrame, n: int = 3) -> DataFrame:
 
 
 def _winner(df: DataFrame, order) -> DataFrame:
+    """First row under ``order``: a distributed top-1 (each task keeps its own best row)."""
     return df.orderBy(*order).limit(1)
 
 
 def top_register(totals: DataFrame) -> DataFrame:
+    """Register with the highest sales; NULL sales rank lowest; ties to the smaller id."""
     return _winner(totals.select("register_id", "sales"),
                    [F.desc_nulls_last("sales"), F.asc_nulls_first("register_id")])
 
 
 def bottom_register(totals: DataFrame) -> DataFrame:
+    """Register with the lowest sales, NULL sales counting lowest; ties to the smaller id."""
     return _winner(totals.select("register_id", "sales"),
                    [F.asc_nulls_first("sales"), F.asc_nulls_first("register_id")])
 
 
 def top_product(products: DataFrame, measure: str) -> DataFrame:
+    """Product with the greatest ``measure`` (units or revenue); NULL ranks lowest; ties to
+    the smaller name."""
     return _winner(products.select("product", measure),
                    [F.desc_nulls_last(measure), F.asc_nulls_first("product")])
 
@@ -225,6 +231,7 @@ def sales_metrics(totals: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def product_leaderboard(products: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` products with the highest revenue, with units and 1-based position."""
     order = [F.desc_nulls_last("revenue"), F.asc_nulls_first("product")]
     return leading_rows(products, order, n).select("pos", "product", "revenue", "units")
 
@@ -278,10 +285,12 @@ def union_batches(batches: dict) -> DataFrame:
 
 
 def register_count(totals: DataFrame) -> DataFrame:
+    """Number of registers (one row; 0 without data)."""
     return totals.agg(F.count(F.lit(1)).alias("n"))
 
 
 def register_sales_quantiles_approx(totals: DataFrame, pcts=schemas.QUARTILE_PCTS) -> DataFrame:
+    """Approximate quartiles of register sales (rank error at most 1/10000 of the count)."""
     return approx_quantiles(totals, [], "sales", pcts).select("pct", "value")
 
 
