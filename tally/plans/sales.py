@@ -55,7 +55,9 @@ def document_sizes(docs: DataFrame, keep=()) -> DataFrame:
     n_items counts the items of non-NULL purchases. Both are NULL when the list is missing.
     """
     purchases = F.col("purchases")
-    n_items = F.aggregate(purchases, F.lit(0), lambda acc, p: acc + F.coalesce(F.size(p), F.lit(0)))
+    # size() of a NULL list is NULL under ANSI mode but -1 without it; count NULL purchases as 0.
+    n_items = F.aggregate(purchases, F.lit(0),
+                          lambda acc, p: acc + F.when(p.isNull(), F.lit(0)).otherwise(F.size(p)))
     return well_formed(docs).select(
         "file_id", "file_name", "register_id", *keep,
         F.when(purchases.isNotNull(), F.size(purchases)).cast("int").alias("n_purchases"),
@@ -125,7 +127,7 @@ def purchase_totals(docs: DataFrame) -> DataFrame:
     values = F.transform("_purchase", lambda it: line_value(it["cantidad"], it["precio_unitario"]))
     total = F.aggregate(values, F.lit(None).cast("long"),
                         lambda acc, v: F.when(v.isNull(), acc).otherwise(F.coalesce(acc, F.lit(0).cast("long")) + v))
-    return (exploded.where(F.size("_purchase") > 0)
+    return (exploded.where(F.col("_purchase").isNotNull() & (F.size("_purchase") > 0))
                     .select("file_id", F.col("purchase_pos").cast("int"), "register_id",
                             F.size("_purchase").cast("long").alias("n_items"),
                             total.alias("value")))

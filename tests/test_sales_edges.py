@@ -3,6 +3,7 @@ file names below are made up for the tests."""
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tally.plans import sales
@@ -20,7 +21,7 @@ def values(spark, pairs):
     return [r[0] for r in df.select(line_value("q", "p")).collect()]
 
 
-def test_line_value_is_exact_and_truncated(spark):
+def test_line_value_is_exact_and_truncated(spark, ansi):
     assert values(spark, [("x", "5"), ("100", "0.29"), ("1.5", "3"), ("-1.5", "3"),
                           ("100000", "100000"), (" 3 ", "10"), ("1,5", "2"), ("", "2"),
                           ("$1200", "1"), (None, "1"), ("2", "1.200,00"), ("3", "gratis"),
@@ -64,7 +65,16 @@ def test_latest_delivery_of_a_name_wins(spark):
     assert rows(sales.register_totals(lines)) == [("3", 200)]
 
 
-def test_null_and_empty_purchases(spark):
+@pytest.fixture(params=["true", "false"], ids=["ansi", "no-ansi"])
+def ansi(spark, request):
+    """Run a test under both settings of ANSI mode; results must not depend on it."""
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", request.param)
+    yield request.param
+    spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_null_and_empty_purchases(spark, ansi):
     docs = [("reg4_a.json", {"numero_caja": "4", "compras": [[item("tea", "1", "5")], [], None]}),
             ("reg5_a.json", {"numero_caja": "5", "compras": []}),
             ("reg6_a.json", {"numero_caja": "6", "compras": None}),
