@@ -53,14 +53,14 @@ def register_sales_job(files: DataFrame, output_dir: str, quarantine_path: str |
     replace earlier reports only once every one is complete. Returns the metrics as read
     back from metricas.csv.
 
-    Register and product totals feed three reports and five winners; they come from one
-    checkpointed pass over the documents (``sales.sales_summary``).
+    Register totals, product totals and the quarantine list come from one checkpointed pass
+    over the documents (``sales.job_summary``); the three reports and five winners read that
+    small result.
     """
     spark = files.sparkSession
-    docs = sales.documents(files)
+    totals, products, malformed = sales.job_summary(sales.documents(files))
     if quarantine_path:
-        write_table(sales.malformed_files(docs), quarantine_path)
-    totals, products = sales.sales_summary(sales.valued_lines(docs))
+        write_table(malformed, quarantine_path)
     base = output_dir.rstrip("/")
     product_file, product_header = schemas.PRODUCT_REPORT
     register_file, register_header = schemas.REGISTER_REPORT

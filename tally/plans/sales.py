@@ -174,6 +174,51 @@ def sales_summary(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return totals, products
 
 
+def job_summary(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Register totals, product totals and the malformed-file list from one parse.
+
+    Every document contributes its item lines; a document without items (malformed, or with
+    no purchases) contributes one marker row that counts as no line. One grouping-sets
+    aggregate forms three sets: per register, per product, and per malformed file (all other
+    rows fall into a single NULL group). Registers and products without item lines are
+    dropped, as in ``register_totals`` and ``product_totals``. The small result is
+    checkpointed, so the bodies are parsed once for all three outputs.
+    Returns (register totals, product totals, malformed files).
+    """
+    checkpoint_dir(docs.sparkSession)
+    by_purchase = docs.select("file_id", "file_name", "arrived_at", "malformed", "register_id",
+                              F.explode_outer("purchases").alias("_purchase"))
+    rows = by_purchase.select("*", F.posexplode_outer("_purchase").alias("_pos", "_item"))
+    is_item = F.col("_pos").isNotNull()
+    quantity, price = F.col("_item.cantidad"), F.col("_item.precio_unitario")
+    bad = F.col("malformed")
+    prepared = rows.select(
+        "register_id", F.col("_item.nombre").alias("product"),
+        F.when(is_item, amount(quantity)).alias("_quantity"),
+        F.when(is_item, line_value(quantity, price)).alias("line_total"),
+        is_item.alias("_is_item"),
+        F.when(bad, F.col("file_id")).alias("_bad_id"),
+        F.when(bad, F.col("file_name")).alias("_bad_name"),
+        F.when(bad, F.col("arrived_at")).alias("_bad_arrived"))
+    keys = ["register_id", "product", "_bad_id", "_bad_name", "_bad_arrived"]
+    sets = (prepared.groupingSets([["register_id"], ["product"], ["_bad_id", "_bad_name", "_bad_arrived"]], *keys)
+                    .agg(truncate_to_long(F.sum("_quantity")).alias("units"), _revenue(),
+                         F.count(F.when(F.col("_is_item"), True)).alias("_lines"),
+                         F.grouping_id().alias("_set"))
+                    .checkpoint(eager=True))
+    # grouping_id has one bit per key, first key highest; a set's own keys are 0 bits.
+    per_register, per_product, per_bad_file = 0b01111, 0b10111, 0b11000
+    with_lines = F.col("_lines") > 0
+    totals = (sets.where((F.col("_set") == per_register) & with_lines)
+                  .select("register_id", F.col("revenue").alias("sales")))
+    products = (sets.where((F.col("_set") == per_product) & with_lines)
+                    .select("product", "units", "revenue"))
+    malformed = (sets.where((F.col("_set") == per_bad_file) & F.col("_bad_id").isNotNull())
+                     .select(F.col("_bad_id").alias("file_id"), F.col("_bad_name").alias("file_name"),
+                             F.col("_bad_arrived").alias("arrived_at")))
+    return totals, products, malformed
+
+
 def register_product_totals(lines: DataFrame) -> DataFrame:
     """Per (register_id, product): units and revenue."""
     return lines.groupBy("register_id", "product").agg(_units(), _revenue())

@@ -72,3 +72,19 @@ def test_jobs_from_csv_match_sql(spark, odd, tmp_path):
     check(transcript, con, "transcript_table_job")
     again = jobs.academic_ranking_job(spark, *paths, str(tmp_path / "ranking"))
     check(again, con, "academic_ranking_job")
+
+
+def test_sales_job_outputs_match_sql(spark, odd, tmp_path):
+    from tally.plans import sales_sql
+    con = duck(odd)
+    out, quarantine = str(tmp_path / "reports"), str(tmp_path / "quarantine")
+    metrics = jobs.register_sales_job(reports.table(spark, odd, "register_files"), out, quarantine)
+    assert rows(metrics) == sql_rows(con.sql(sales_sql.HEADLINE_METRICS))
+    assert rows(spark.read.parquet(quarantine)) == sql_rows(con.sql(sales_sql.MALFORMED_FILES))
+    registers = reports.read_numbered_report(spark, f"{out}/total_cajas.csv", reports.REGISTER_SALES_SCHEMA)
+    assert rows(registers) == sql_rows(con.sql(sales_sql.REGISTER_REPORT_LINES))
+    products = reports.read_numbered_report(spark, f"{out}/total_productos.csv", reports.PRODUCT_UNITS_SCHEMA)
+    ordered = con.sql(sales_sql.DOCUMENT_STAGES + """
+        SELECT (row_number() OVER (ORDER BY units DESC NULLS LAST, product ASC NULLS FIRST))::INT AS pos,
+               product, units FROM products""")
+    assert rows(products) == sql_rows(ordered)
