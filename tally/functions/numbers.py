@@ -28,12 +28,17 @@ def amount(text) -> Column:
 
 
 def truncate_to_long(value) -> Column:
-    """Truncate a decimal toward zero to a 64-bit integer (1.9 -> 1, -1.9 -> -1)."""
-    return _col(value).cast("long")
+    """Truncate a decimal toward zero to a 64-bit integer (1.9 -> 1, -1.9 -> -1).
+
+    A value outside the 64-bit range is NULL rather than an error, so one extreme line
+    cannot stop a job over all the others.
+    """
+    return _col(value).try_cast("long")
 
 
 def line_value(quantity, unit_price) -> Column:
-    """Quantity times unit price computed exactly, then truncated toward zero.
+    """Quantity times unit price computed exactly, then truncated toward zero; NULL when
+    either side is not a numeral or the result does not fit in 64 bits.
 
     Works on plain columns and on lambda variables inside higher-order functions.
     """

@@ -125,8 +125,12 @@ def purchase_totals(docs: DataFrame) -> DataFrame:
     exploded = well_formed(docs).select(
         "file_id", "register_id", F.posexplode("purchases").alias("purchase_pos", "_purchase"))
     values = F.transform("_purchase", lambda it: line_value(it["cantidad"], it["precio_unitario"]))
-    total = F.aggregate(values, F.lit(None).cast("long"),
-                        lambda acc, v: F.when(v.isNull(), acc).otherwise(F.coalesce(acc, F.lit(0).cast("long")) + v))
+    # Summed as a 38-digit decimal, then narrowed: NULL (not an error) if it overflows 64 bits.
+    wide = "decimal(38,0)"
+    total = F.aggregate(values, F.lit(None).cast(wide),
+                        lambda acc, v: F.when(v.isNull(), acc)
+                                        .otherwise(F.coalesce(acc, F.lit(0).cast(wide)) + v.cast(wide)),
+                        lambda acc: acc.try_cast("long"))
     return (exploded.where(F.col("_purchase").isNotNull() & (F.size("_purchase") > 0))
                     .select("file_id", F.col("purchase_pos").cast("int"), "register_id",
                             F.size("_purchase").cast("long").alias("n_items"),
@@ -139,11 +143,13 @@ def basket_sizes(purchase_rows: DataFrame) -> DataFrame:
 
 
 def _units():
-    return truncate_to_long(F.sum(amount("quantity"))).alias("units")
+    """Exact sum of parsed quantities, truncated after summing (NULL if it overflows)."""
+    return truncate_to_long(F.try_sum(amount("quantity"))).alias("units")
 
 
 def _revenue(name: str = "revenue"):
-    return F.sum("line_total").alias(name)
+    """Sum of the given line totals (NULL if none, or if it overflows 64 bits)."""
+    return F.try_sum("line_total").alias(name)
 
 
 def product_totals(lines: DataFrame) -> DataFrame:
@@ -202,7 +208,7 @@ def job_summary(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         F.when(bad, F.col("arrived_at")).alias("_bad_arrived"))
     keys = ["register_id", "product", "_bad_id", "_bad_name", "_bad_arrived"]
     sets = (prepared.groupingSets([["register_id"], ["product"], ["_bad_id", "_bad_name", "_bad_arrived"]], *keys)
-                    .agg(truncate_to_long(F.sum("_quantity")).alias("units"), _revenue(),
+                    .agg(truncate_to_long(F.try_sum("_quantity")).alias("units"), _revenue(),
                          F.count(F.when(F.col("_is_item"), True)).alias("_lines"),
                          F.grouping_id().alias("_set"))
                     .checkpoint(eager=True))
@@ -289,9 +295,9 @@ def daily_register_sales(lines: DataFrame) -> DataFrame:
     Lines are first combined per file (all lines of a file sit in one task), then per day.
     """
     per_file = (lines.groupBy("file_id", "register_id", "closed_at")
-                     .agg(F.sum("line_total").alias("_sales")))
+                     .agg(F.try_sum("line_total").alias("_sales")))
     return (per_file.groupBy("register_id", utc_day("closed_at").alias("day"))
-                    .agg(F.sum("_sales").alias("sales"), F.count(F.lit(1)).alias("files")))
+                    .agg(F.try_sum("_sales").alias("sales"), F.count(F.lit(1)).alias("files")))
 
 
 def late_files(current: DataFrame, max_delay_hours: float = 24.0) -> DataFrame:

@@ -119,7 +119,7 @@ def register_product_stream(deliveries: DataFrame) -> DataFrame:
               .groupBy("file_name")
               .applyInPandasWithState(_settle_latest_delivery, CONTRIBUTION, _STATE,
                                       "append", GroupStateTimeout.NoTimeout))
-    return signed.groupBy(*_KEYS).agg(*[F.sum(c).alias(c) for c in _SUMS])
+    return signed.groupBy(*_KEYS).agg(*[F.try_sum(c).alias(c) for c in _SUMS])
 
 
 def _when_any(count_col, value):
@@ -129,10 +129,10 @@ def _when_any(count_col, value):
 def totals_from_pairs(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Register totals and product totals from the maintained (register, product) sums."""
     live = pairs.where(F.col("lines") > 0)
-    registers = live.groupBy("register_id").agg(_when_any("n_revenue", F.sum("revenue")).alias("sales"))
-    units = F.expr(f"sum(units_scaled) div {UNIT_SCALE}")
+    registers = live.groupBy("register_id").agg(_when_any("n_revenue", F.try_sum("revenue")).alias("sales"))
+    units = F.expr(f"try_sum(units_scaled) div {UNIT_SCALE}")
     products = live.groupBy("product").agg(_when_any("n_units", units).alias("units"),
-                                           _when_any("n_revenue", F.sum("revenue")).alias("revenue"))
+                                           _when_any("n_revenue", F.try_sum("revenue")).alias("revenue"))
     return registers, products
 
 
