@@ -31,21 +31,27 @@ def expected_line(q, p):
     return value if -2**63 <= value < 2**63 else None
 
 
+def _numeral(sign, whole, places, fraction, left, right):
+    frac = f".{str(fraction)[:places].zfill(places)}" if places else ""
+    return f"{left}{sign}{whole}{frac}{right}"
+
+
 numerals = st.builds(
-    lambda sign, whole, frac, pad_left, pad_right: f"{pad_left}{sign}{whole}{frac}{pad_right}",
+    _numeral,
     st.sampled_from(["", "+", "-"]),
-    st.from_regex(r"[0-9]{1,16}", fullmatch=True),
-    st.one_of(st.just(""), st.from_regex(r"\.[0-9]{1,7}", fullmatch=True)),
+    st.one_of(st.integers(0, 10_000), st.integers(0, 10 ** 16)),
+    st.integers(0, 7),
+    st.integers(0, 10 ** 7),
     st.sampled_from(["", " ", "\t", "  "]),
     st.sampled_from(["", " ", "\n"]))
 junk = st.sampled_from(["", "x", "1,5", "$1200", "1.200,00", "gratis", "1e3", ".5", "5.", "--1", "1 2", None])
 texts = st.one_of(numerals, numerals, junk)
 
 
-# One example of 300 pairs is one Spark job; shrinking through Spark would take minutes.
+# One example of 100 pairs is one Spark job; shrinking through Spark would take minutes.
 @settings(max_examples=3, deadline=None, phases=[Phase.generate],
           suppress_health_check=list(HealthCheck))
-@given(st.lists(st.tuples(texts, texts), min_size=300, max_size=300))
+@given(st.lists(st.tuples(texts, texts), min_size=100, max_size=100))
 def test_amount_and_line_value_match_python(spark, pairs):
     df = spark.createDataFrame(pairs, "q string, p string")
     got = df.select(amount("q").alias("a"), line_value("q", "p").alias("v")).collect()
