@@ -13,7 +13,9 @@ quantities are carried exactly as integers scaled by 10^4, and counts of valued
 "NULL when nothing parses" exact under retraction.
 
 After each micro-batch the complete (register, product) table is turned into register totals,
-product totals and the seven headline metrics, each published as a new committed version.
+product totals, the seven headline metrics and the list of current malformed files (a
+malformed latest delivery contributes a quarantine marker, retracted like any contribution
+when a later delivery replaces it), each published as a new committed version.
 The checkpoint folder holds source offsets and operator state, so a stopped job resumes
 where it stopped, without losing or double-counting a file.
 """
@@ -35,10 +37,15 @@ from tally.workspace import ship_package
 
 UNIT_SCALE = 10_000
 
-_KEYS = ["register_id", "product"]
-_SUMS = ["units_scaled", "n_units", "revenue", "n_revenue", "lines"]
+# A contribution row is either a (register, product) sum of item lines, or a quarantine
+# marker for a malformed delivery (bad_* keys set, bad = 1).
+_KEYS = ["register_id", "product", "bad_file_id", "bad_file_name", "bad_arrived_us"]
+_NUMERIC_KEYS = ["bad_file_id", "bad_arrived_us"]
+_SUMS = ["units_scaled", "n_units", "revenue", "n_revenue", "lines", "bad"]
 CONTRIBUTION = T.StructType(
-    [T.StructField("register_id", T.StringType()), T.StructField("product", T.StringType())]
+    [T.StructField("register_id", T.StringType()), T.StructField("product", T.StringType()),
+     T.StructField("bad_file_id", T.LongType()), T.StructField("bad_file_name", T.StringType()),
+     T.StructField("bad_arrived_us", T.LongType())]
     + [T.StructField(c, T.LongType()) for c in _SUMS])
 _STATE = T.StructType([T.StructField("arrived_us", T.LongType()),
                        T.StructField("file_id", T.LongType()),
@@ -61,11 +68,11 @@ def delivery_lines(deliveries: DataFrame) -> DataFrame:
     that deliveries without items (malformed or empty files) still reach the state."""
     docs = parse_documents(deliveries.where(is_data_file()))
     by_purchase = docs.select("file_name", "file_id", F.unix_micros("arrived_at").alias("arrived_us"),
-                              "register_id", F.explode_outer("purchases").alias("_purchase"))
+                              "register_id", "malformed", F.explode_outer("purchases").alias("_purchase"))
     by_item = by_purchase.select("*", F.posexplode_outer("_purchase").alias("_pos", "_item"))
     quantity, price = F.col("_item.cantidad"), F.col("_item.precio_unitario")
     return by_item.select(
-        "file_name", "file_id", "arrived_us", "register_id",
+        "file_name", "file_id", "arrived_us", "register_id", "malformed",
         F.col("_item.nombre").alias("product"),
         (amount(quantity) * F.lit(UNIT_SCALE)).cast("long").alias("units_scaled"),
         line_value(quantity, price).alias("line_total"),
@@ -73,10 +80,18 @@ def delivery_lines(deliveries: DataFrame) -> DataFrame:
 
 
 def _contribution(rows: pd.DataFrame) -> pd.DataFrame:
+    """One delivery's contribution: item sums per (register, product), or a quarantine
+    marker when the delivery is malformed."""
+    if rows["malformed"].any():
+        first = rows.iloc[0]
+        marker = {c: [None] for c in _KEYS} | {c: [0] for c in _SUMS}
+        marker.update(bad_file_id=[int(first["file_id"])], bad_file_name=[first["file_name"]],
+                      bad_arrived_us=[int(first["arrived_us"])], bad=[1])
+        return pd.DataFrame(marker)
     items = rows[rows["is_item"]]
     if items.empty:
         return pd.DataFrame({c: pd.Series(dtype="object") for c in _KEYS + _SUMS})
-    grouped = items.groupby(_KEYS, dropna=False, sort=False)
+    grouped = items.groupby(["register_id", "product"], dropna=False, sort=False)
     out = pd.DataFrame({
         "units_scaled": grouped["units_scaled"].sum(min_count=1),
         "n_units": grouped["units_scaled"].count(),
@@ -84,7 +99,10 @@ def _contribution(rows: pd.DataFrame) -> pd.DataFrame:
         "n_revenue": grouped["line_total"].count(),
         "lines": grouped.size(),
     }).reset_index()
-    return out
+    for c in ["bad_file_id", "bad_file_name", "bad_arrived_us"]:
+        out[c] = None
+    out["bad"] = 0
+    return out[_KEYS + _SUMS]
 
 
 def _settle_latest_delivery(key, batches, state):
@@ -101,19 +119,21 @@ def _settle_latest_delivery(key, batches, state):
             old[c] = -pd.to_numeric(old[c])
         out.append(old)
     new = _contribution(rows[rows["file_id"] == candidate[1]])
-    records = [[None if pd.isna(v) else (int(v) if c in _SUMS else v) for c, v in zip(new.columns, r)]
+    whole = set(_SUMS) | set(_NUMERIC_KEYS)
+    records = [[None if pd.isna(v) else (int(v) if c in whole else v) for c, v in zip(new.columns, r)]
                for r in new.itertuples(index=False)]
     state.update((candidate[0], candidate[1], json.dumps(records)))
     out.append(new)
     result = pd.concat(out, ignore_index=True)
-    for c in _SUMS:
+    for c in _SUMS + _NUMERIC_KEYS:
         result[c] = pd.to_numeric(result[c]).astype("Int64")
     if len(result):
         yield result[_KEYS + _SUMS]
 
 
 def register_product_stream(deliveries: DataFrame) -> DataFrame:
-    """Streaming (register_id, product) sums counting each file name's latest delivery."""
+    """Streaming sums per (register_id, product), plus quarantine markers, counting each file
+    name's latest delivery only."""
     ship_package(deliveries.sparkSession)
     signed = (delivery_lines(deliveries)
               .groupBy("file_name")
@@ -128,7 +148,7 @@ def _when_any(count_col, value):
 
 def totals_from_pairs(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Register totals and product totals from the maintained (register, product) sums."""
-    live = pairs.where(F.col("lines") > 0)
+    live = pairs.where(F.col("bad_file_id").isNull() & (F.col("lines") > 0))
     registers = live.groupBy("register_id").agg(_when_any("n_revenue", F.try_sum("revenue")).alias("sales"))
     units = F.expr(f"try_sum(units_scaled) div {UNIT_SCALE}")
     products = live.groupBy("product").agg(_when_any("n_units", units).alias("units"),
@@ -136,11 +156,11 @@ def totals_from_pairs(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return registers, products
 
 
-def malformed_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Data-file deliveries whose body is not a register document (file_id, file_name,
-    arrived_at)."""
-    docs = parse_documents(deliveries.where(is_data_file()))
-    return docs.where(F.col("malformed")).select("file_id", "file_name", "arrived_at")
+def quarantine_from_pairs(pairs: DataFrame) -> DataFrame:
+    """Current malformed files (file_id, file_name, arrived_at) from the maintained sums."""
+    bad = pairs.where(F.col("bad_file_id").isNotNull() & (F.col("bad") > 0))
+    return bad.select(F.col("bad_file_id").alias("file_id"), F.col("bad_file_name").alias("file_name"),
+                      F.timestamp_micros("bad_arrived_us").alias("arrived_at"))
 
 
 def run_register_sales_stream(spark: SparkSession, source: str, checkpoint: str, outputs: dict,
@@ -149,20 +169,19 @@ def run_register_sales_stream(spark: SparkSession, source: str, checkpoint: str,
     """Run the register-file stream and publish the requested tables after every batch.
 
     ``source`` is a folder (or single Parquet file) of landing-log rows; ``outputs`` maps any
-    of ``"register_totals"``, ``"product_totals"`` and ``"sales_metrics"`` to table folders
-    (read them with ``VersionedTable(spark, path).read()``). With ``quarantine`` a second
-    query appends every malformed delivery to that Parquet folder through Spark's
-    exactly-once file sink. With ``available_now`` the job processes what has arrived and
-    stops; otherwise it keeps running and the caller owns the returned queries.
+    of ``"register_totals"``, ``"product_totals"`` and ``"sales_metrics"`` to table folders;
+    ``quarantine`` names a folder for the current malformed files. Read any of them with
+    ``VersionedTable(spark, path).read()``. Each delivery is parsed once. With
+    ``available_now`` the job processes what has arrived and stops; otherwise it keeps
+    running and the caller owns the returned query.
     """
-    def read():
-        reader = spark.readStream.schema(schemas.REGISTER_FILES)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        return reader.parquet(stream_source(source))
-
-    pairs = register_product_stream(read())
+    reader = spark.readStream.schema(schemas.REGISTER_FILES)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    pairs = register_product_stream(reader.parquet(stream_source(source)))
     tables = {name: VersionedTable(spark, path) for name, path in outputs.items()}
+    if quarantine:
+        tables["quarantine"] = VersionedTable(spark, quarantine)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -170,20 +189,17 @@ def run_register_sales_stream(spark: SparkSession, source: str, checkpoint: str,
             registers, products = totals_from_pairs(batch)
             made = {"register_totals": lambda: registers,
                     "product_totals": lambda: products,
-                    "sales_metrics": lambda: sales.sales_metrics(registers, products)}
+                    "sales_metrics": lambda: sales.sales_metrics(registers, products),
+                    "quarantine": lambda: quarantine_from_pairs(batch)}
             for name, table in tables.items():
                 table.commit(made[name](), batch_id)
         finally:
             batch.unpersist()
 
-    writers = [pairs.writeStream.outputMode("complete").foreachBatch(publish)
-                    .option("checkpointLocation", checkpoint)]
-    if quarantine:
-        writers.append(malformed_deliveries(read()).writeStream.format("parquet")
-                       .option("checkpointLocation", f"{checkpoint.rstrip('/')}-quarantine")
-                       .option("path", quarantine))
-    queries = [(w.trigger(availableNow=True) if available_now else w).start() for w in writers]
+    writer = (pairs.writeStream.outputMode("complete").foreachBatch(publish)
+                   .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    query = writer.start()
     if available_now:
-        for query in queries:
-            query.awaitTermination()
-    return queries
+        query.awaitTermination()
+    return query

@@ -53,7 +53,9 @@ def test_register_stream_survives_restarts_and_redeliveries(spark, tmp_path):
     rest = files.orderBy("arrived_at").collect()[4:]
     spark.createDataFrame(rest, files.schema).coalesce(1).write.parquet(str(source / "first" / "part9"))
     run_register_sales_stream(spark, landing, checkpoint, outputs, quarantine, max_files_per_trigger=1)
-    assert [r.file_name for r in spark.read.parquet(quarantine).collect()] == ["r2_b.json"]
+    assert [tuple(r) for r in VersionedTable(spark, quarantine).read().collect()] == [
+        tuple(r) for r in sales.malformed_files(sales.documents(files)).collect()]
+    assert [r.file_name for r in VersionedTable(spark, quarantine).read().collect()] == ["r2_b.json"]
 
     lines = sales.valued_lines(sales.documents(files))
     totals, products = sales.sales_summary(lines)
@@ -103,3 +105,20 @@ def test_latest_delivery_merges_are_idempotent(spark, tmp_path):
     got = {r.file_name: (r.file_id, r.deliveries) for r in table.read().collect()}
     assert got == {"r1_a.json": (5, 2), "r2_a.json": (7, 2), "r2_b.json": (3, 1), "r3_a.txt": (4, 1),
                    "r4_a.json": (6, 1)}
+
+
+def test_stream_quarantine_follows_the_latest_delivery(spark, tmp_path):
+    hour = dt.timedelta(hours=1)
+    good = {"numero_caja": "5", "compras": [[item("tea", "1", "10")]]}
+    docs = [("r5_a.json", "{broken", T0, T0), ("r6_a.json", good, T0, T0 + hour),
+            ("r5_a.json", good, T0, T0 + 2 * hour), ("r6_a.json", "[]", T0, T0 + 3 * hour)]
+    files = register_files(spark, docs)
+    rows_in_order = files.orderBy("arrived_at").collect()
+    for i, row in enumerate(rows_in_order):
+        spark.createDataFrame([row], files.schema).coalesce(1).write.parquet(str(tmp_path / "in" / f"p{i}"))
+    quarantine = str(tmp_path / "quarantine")
+    run_register_sales_stream(spark, str(tmp_path / "in" / "*"), str(tmp_path / "ck"),
+                              {"register_totals": str(tmp_path / "registers")}, quarantine,
+                              max_files_per_trigger=1)
+    assert [r.file_name for r in VersionedTable(spark, quarantine).read().collect()] == ["r6_a.json"]
+    assert rows(VersionedTable(spark, str(tmp_path / "registers")).read()) == [("5", 10)]
