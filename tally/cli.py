@@ -11,6 +11,7 @@
 """
 
 import argparse
+import inspect
 import sys
 
 from pyspark.sql import SparkSession
@@ -20,6 +21,17 @@ from tally.plans import jobs
 from tally.sources import read_register_files, read_register_folder
 
 
+def available_reports() -> dict:
+    """Report functions of ``tally.reports``: public functions of (spark, folder)."""
+    found = {}
+    for name, fn in vars(reports).items():
+        if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != reports.__name__:
+            continue
+        if list(inspect.signature(fn).parameters)[:2] == ["spark", "folder"] and name != "table":
+            found[name] = fn
+    return found
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tally")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -53,8 +65,8 @@ def main(argv=None, spark: SparkSession | None = None) -> int:
                  else read_register_folder(spark, args.source))
         jobs.register_sales_job(files, args.output, args.quarantine).show(truncate=False)
     else:
-        build = getattr(reports, args.name, None)
-        if build is None or args.name.startswith("_") or not callable(build):
+        build = available_reports().get(args.name)
+        if build is None:
             print(f"unknown report: {args.name}", file=sys.stderr)
             return 2
         build(spark, args.tables).show(args.rows, truncate=False)

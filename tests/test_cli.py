@@ -32,3 +32,10 @@ def test_report_command(spark, sf001, capsys):
     assert main(["report", "register_totals", "--tables", sf001], spark=spark) == 0
     assert "register_id" in capsys.readouterr().out
     assert main(["report", "no_such_report", "--tables", sf001], spark=spark) == 2
+
+
+def test_report_list_holds_reports_only():
+    from tally.cli import available_reports
+    names = available_reports()
+    assert "sales_metrics" in names and "top_students_per_program" in names
+    assert "table" not in names and "read_numbered_report" not in names
