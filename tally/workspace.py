@@ -40,9 +40,10 @@ def ship_package(spark: SparkSession) -> None:
 
     Jobs that run Python on executors (pandas UDFs, ``mapInPandas``, stateful stream
     operators) pickle functions by reference to their module. When the package is not
-    installed on the executors, it is zipped on the driver and shipped with ``addPyFile``,
-    the same as ``--py-files`` would do.
+    installed on the executors, it is zipped in memory, written to the shared checkpoint
+    folder and shipped with ``addPyFile``, the same as ``--py-files`` would do.
     """
+    import io
     import os
     import zipfile
 
@@ -50,12 +51,20 @@ def ship_package(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     root = os.path.dirname(os.path.abspath(__file__))
-    archive = os.path.join(tempfile.mkdtemp(prefix="tally-code-"), "tally.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(root):
             for name in files:
                 if name.endswith(".py") or name.endswith(".sql"):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(root)))
-    spark.sparkContext.addPyFile(archive)
+    target = f"{fresh_folder(spark, 'code')}/tally.zip"
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    stream = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        stream.write(bytearray(buffer.getvalue()))
+    finally:
+        stream.close()
+    spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)
