@@ -33,7 +33,8 @@ def available_reports() -> dict:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tally")
+    parser = argparse.ArgumentParser(prog="tally", description=__doc__,
+                                     formatter_class=argparse.RawDescriptionHelpFormatter)
     commands = parser.add_subparsers(dest="command", required=True)
     ranking = commands.add_parser("academic-ranking")
     ranking.add_argument("students")
@@ -46,7 +47,7 @@ def _parser() -> argparse.ArgumentParser:
     sales.add_argument("--output", required=True)
     sales.add_argument("--log", action="store_true", help="SOURCE is a Parquet landing log")
     sales.add_argument("--quarantine")
-    report = commands.add_parser("report")
+    report = commands.add_parser("report", epilog="reports: " + ", ".join(sorted(available_reports())))
     report.add_argument("name")
     report.add_argument("--tables", required=True)
     report.add_argument("--rows", type=int, default=20)
