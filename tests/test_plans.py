@@ -51,3 +51,11 @@ def test_grades_are_combined_per_student_before_joining_students(spark, sf001):
                                             for t in ("grades", "courses", "students")]))
     join_at = p.find("Join Inner")
     assert join_at != -1 and p.find("Aggregate [student_id", join_at) != -1
+
+
+def test_bodies_are_not_shuffled_to_drop_superseded_deliveries(spark, sf001):
+    p = plan(reports.register_totals(spark, sf001))
+    assert "BroadcastHashJoin" in p and "LeftAnti" in p
+    scan_to_first_exchange = p[p.find("FileScan parquet"):]
+    assert "body" in scan_to_first_exchange.split("\n")[0]
+    assert "SortMergeJoin" not in p
