@@ -39,3 +39,10 @@ def test_report_list_holds_reports_only():
     names = available_reports()
     assert "sales_metrics" in names and "top_students_per_program" in names
     assert "table" not in names and "read_numbered_report" not in names
+
+
+def test_readme_lists_every_report():
+    from tally.cli import available_reports
+    readme = open(os.path.join(os.path.dirname(os.path.dirname(__file__)), "README.md"), encoding="utf-8").read()
+    listed = {line.split("`")[1] for line in readme.splitlines() if line.startswith("| `")}
+    assert set(available_reports()) <= listed
