@@ -6,6 +6,8 @@ return. Hashes are 64 bits wide, depend only on the text, and are the same on ev
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
 
@@ -29,13 +31,34 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
 
+# Bytes hashed at a time, to keep the arrays small; pieces end at a blank.
+_PIECE = 1 << 20
+_LOWER_VALUES = _BYTE_VALUES[_LOWER]
+
+
+@cache
 def _powers(base: np.uint64, count: int) -> np.ndarray:
     out = np.full(count, base, dtype=np.uint64)
-    if count:
-        out[0] = 1
+    out[0] = 1
     return np.multiply.accumulate(out)
 
 
+def _piece_hashes(raw: np.ndarray, inner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and hashes of the words of some bytes, in which new texts begin at `inner`."""
+    solid = ~_BLANK[raw]
+    opens, closes = solid.copy(), solid.copy()
+    opens[1:] &= ~solid[:-1]
+    closes[:-1] &= ~solid[1:]
+    opens[inner] = solid[inner]
+    closes[inner - 1] = solid[inner - 1]
+    starts, ends = np.flatnonzero(opens), np.flatnonzero(closes)
+    size = _PIECE << max(0, (len(raw) - 1).bit_length() - _PIECE.bit_length() + 1)
+    sums = np.cumsum(_LOWER_VALUES[raw] * _powers(_BASE, size)[: len(raw)], dtype=np.uint64)
+    before = np.where(starts > 0, sums[starts - 1], np.uint64(0))
+    hashes = (sums[ends] - before) * _powers(_INVERSE, size)[starts]
+    return starts, mix(hashes + (ends - starts).astype(np.uint64))
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word of every text, A-Z lower-cased, and the offsets of each text's words.
 
@@ -47,18 +70,28 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return np.empty(0, dtype=np.uint64), np.zeros(len(texts) + 1, dtype=np.int64)
     raw = np.frombuffer(texts.buffers()[2], dtype=np.uint8)[bounds[0] : bounds[-1]]
     bounds = bounds - bounds[0]
-    solid = ~_BLANK[raw]
-    opens, closes = solid.copy(), solid.copy()
-    opens[1:] &= ~solid[:-1]
-    closes[:-1] &= ~solid[1:]
-    inner = bounds[(bounds > 0) & (bounds < len(raw))]
-    opens[inner] = solid[inner]
-    closes[inner - 1] = solid[inner - 1]
-    starts, ends = np.flatnonzero(opens), np.flatnonzero(closes)
-    sums = np.cumsum(_BYTE_VALUES[_LOWER[raw]] * _powers(_BASE, len(raw)), dtype=np.uint64)
-    before = np.where(starts > 0, sums[starts - 1], np.uint64(0))
-    hashes = (sums[ends] - before) * _powers(_INVERSE, len(raw))[starts]
-    return mix(hashes + (ends - starts).astype(np.uint64)), np.searchsorted(starts, bounds)
+    starts, hashes, at = [], [], 0
+    while at < len(raw):
+        end = at + _PIECE
+        while end < len(raw) and not _BLANK[raw[end : end + 4096]].any():
+            end += 4096
+        end = min(len(raw), end + int(np.argmax(_BLANK[raw[end : end + 4096]])) if end < len(raw) else end)
+        inner = bounds[np.searchsorted(bounds, at, "right") : np.searchsorted(bounds, end)] - at
+        found, own = _piece_hashes(raw[at:end], inner)
+        starts.append(found + at)
+        hashes.append(own)
+        at = end
+    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), bounds)
+
+
+def gram_hashes(words: np.ndarray, width: int, short: bool = False) -> np.ndarray:
+    """Hashes of all runs of `width` words, in order; `short` gives those of whole texts that are
+    shorter than a shingle, which never equal a shingle's."""
+    count = max(0, len(words) - width + 1)
+    grams = np.zeros(count, dtype=np.uint64)
+    for step in range(width):
+        grams += mix(words[step : step + count] + np.uint64(step + 1)) * np.uint64(2 * step + 1)
+    return mix(grams + np.uint64(width)) if short else mix(grams)
 
 
 def shingle_sets(texts: pa.Array, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
@@ -69,19 +102,13 @@ def shingle_sets(texts: pa.Array, width: int = 5) -> tuple[np.ndarray, np.ndarra
     """
     words, offsets = word_hashes(texts)
     counts = np.diff(offsets)
-    grams = np.zeros(len(words), dtype=np.uint64)
-    for step in range(width):
-        grams[: len(words) - step] += mix(words[step:] + np.uint64(step + 1)) * np.uint64(2 * step + 1)
-    grams = mix(grams)
+    grams = gram_hashes(words, width)
     sets, sizes = [], np.zeros(len(counts) + 1, dtype=np.int64)
     for row, (start, count) in enumerate(zip(offsets[:-1].tolist(), counts.tolist(), strict=True)):
-        if count >= width:
-            found = np.unique(grams[start : start + count - width + 1])
-        elif count:
-            short = words[start : start + count] + np.arange(1, count + 1, dtype=np.uint64)
-            found = mix(mix(short).sum(dtype=np.uint64, keepdims=True) + np.uint64(count))
-        else:
+        if not count:
             continue
+        found = (np.unique(grams[start : start + count - width + 1]) if count >= width
+                 else gram_hashes(words[start : start + count], count, short=True))
         sets.append(found)
         sizes[row + 1] = len(found)
     flat = np.concatenate(sets) if sets else np.empty(0, dtype=np.uint64)
