@@ -21,6 +21,7 @@ from tally.llm.words import count_words
 from tally.workspace import checkpoint_dir
 
 BLOCKS = 1024
+PIECES = 64
 COPIES = 2.0
 
 
@@ -123,9 +124,13 @@ def plan_mixture(docs: DataFrame, weight_of: Callable[[int], float], share: floa
 
 def draw_mixture(docs: DataFrame, weight_of: Callable[[int], float], share: float, shards: int = 64, seed: int = 7,
                  **columns: str) -> DataFrame:
-    """The mixed corpus: the input's columns, a row for each copy taken, each shard shuffled and in one partition."""
+    """The mixed corpus: the input's columns, a row for each copy taken, each shard shuffled.
+
+    A shard's rows are dealt over up to `PIECES` partitions, so that no task has to hold a whole shard.
+    """
     names = {"id_col": "doc_id", "source_col": "source", "text_col": "text"} | columns
     plan = plan_mixture(docs.select(*names.values(), F.struct("*").alias("__row")), weight_of, share, shards, seed=seed, **names)
     return (plan.select("__row", names["id_col"], F.posexplode("places").alias("__copy", "__shard"))
             .withColumn("__order", F.xxhash64(F.lit(seed + 2), names["id_col"], "__copy"))
-            .repartition(shards, "__shard").sortWithinPartitions("__shard", "__order").select("__row.*"))
+            .withColumn("__piece", F.pmod("__order", F.lit(PIECES)))
+            .repartition("__shard", "__piece").sortWithinPartitions("__shard", "__piece", "__order").select("__row.*"))
