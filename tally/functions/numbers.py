@@ -30,15 +30,24 @@ def amount(text) -> Column:
 def truncate_to_long(value) -> Column:
     """Truncate a decimal toward zero to a 64-bit integer (1.9 -> 1, -1.9 -> -1).
 
-    A value outside the 64-bit range is NULL rather than an error, so one extreme line
-    cannot stop a job over all the others.
+    A value outside the 64-bit range raises an error, whatever the ANSI setting: a NULL in its
+    place would drop the largest amounts from every total without a trace.
     """
-    return _col(value).try_cast("long")
+    value = _col(value)
+    outside = (value <= F.lit("-9223372036854775809").cast("decimal(19,0)")) | (
+        value >= F.lit("9223372036854775808").cast("decimal(19,0)"))
+    error = F.raise_error(F.concat(F.lit("amount exceeds 64 bits: "), value.cast("string")))
+    return F.when(outside, error.cast("long")).otherwise(value.cast("long"))
+
+
+def exact_sum(column) -> Column:
+    """Sum of 64-bit integers, exact on the way; raises an error if the total exceeds 64 bits."""
+    return truncate_to_long(F.sum(_col(column).cast("decimal(19,0)")))
 
 
 def line_value(quantity, unit_price) -> Column:
     """Quantity times unit price computed exactly, then truncated toward zero; NULL when
-    either side is not a numeral or the result does not fit in 64 bits.
+    either side is not a numeral. A result beyond 64 bits raises an error.
 
     Works on plain columns and on lambda variables inside higher-order functions.
     """

@@ -81,7 +81,9 @@ def _summarise(counters: int):
 
 def heavy_hitters(df: DataFrame, key: str, weight: str, counters: int = 1000,
                   min_share: float = 0.01) -> DataFrame:
-    """Keys carrying at least ``min_share`` of the total positive weight, with error bounds.
+    """Keys that may carry ``min_share`` of the total positive weight, with error bounds.
+
+    Every key that does is reported; one whose upper bound alone reaches the share may be too.
 
     Each task reduces its rows to a Misra-Gries summary of at most ``counters`` keys
     (vectorised pandas inside ``mapInPandas``), so only counters x tasks rows are shuffled.
@@ -112,5 +114,5 @@ def heavy_hitters(df: DataFrame, key: str, weight: str, counters: int = 1000,
                  .select(F.col("key").alias(key),
                          estimate.alias("estimate"),
                          (F.col("_total") / F.lit(counters)).alias("max_error"),
-                         (estimate / F.col("_total")).alias("share")))
-    return out.where(F.col("share") >= F.lit(min_share))
+                         (estimate / F.col("_total")).alias("share"), "_total"))
+    return out.where(F.col("estimate") + F.col("max_error") >= F.lit(min_share) * F.col("_total")).drop("_total")

@@ -43,11 +43,12 @@ METRICS_SCHEMA = T.StructType([T.StructField("metric", T.StringType()),
                                T.StructField("value", T.StringType())])
 
 
-def register_sales_job(files: DataFrame, output_dir: str, quarantine_path: str | None = None) -> DataFrame:
+def register_sales_job(files: DataFrame, output_dir: str, quarantine_path: str | None = None,
+                       mode: str = "PERMISSIVE") -> DataFrame:
     """The sales job over a register landing log.
 
-    Selects current data files, quarantines malformed ones (written to ``quarantine_path``
-    when given), values every item line and writes three single-file CSV reports into
+    Selects current data files, quarantines malformed ones (listed in ``quarantine_path``,
+    by default ``_malformed_files`` beside the reports; in mode FAILFAST one stops the job), values every item line and writes three single-file CSV reports into
     ``output_dir``: total_productos.csv (units per product), total_cajas.csv (sales per
     register) and metricas.csv (the seven headline metrics). All three are staged first and
     replace earlier reports only once every one is complete. Returns the metrics as read
@@ -58,10 +59,9 @@ def register_sales_job(files: DataFrame, output_dir: str, quarantine_path: str |
     small result.
     """
     spark = files.sparkSession
-    totals, products, malformed = sales.job_summary(sales.documents(files))
-    if quarantine_path:
-        write_table(malformed, quarantine_path)
     base = output_dir.rstrip("/")
+    totals, products, malformed = sales.job_summary(sales.documents(files, mode))
+    write_table(malformed, quarantine_path or f"{base}/_malformed_files")
     product_file, product_header = schemas.PRODUCT_REPORT
     register_file, register_header = schemas.REGISTER_REPORT
     metrics_file, metrics_header = schemas.METRICS_REPORT

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally import schemas
-from tally.functions import amount, line_value, normalized_name, truncate_to_long, utc_day
+from tally.functions import amount, exact_sum, line_value, normalized_name, truncate_to_long, utc_day
 from tally.operators import (
     approx_distinct_with_total, approx_quantiles, heavy_hitters, leading_rows,
     positional_percentiles, top_n_with_ties,
@@ -37,9 +37,10 @@ from tally.workspace import checkpoint_dir
 ITEM_COLUMNS = ["file_id", "register_id", "purchase_pos", "item_pos", "quantity", "product", "unit_price"]
 
 
-def documents(files: DataFrame) -> DataFrame:
-    """Current data files of the landing log, parsed (malformed ones flagged, not dropped)."""
-    return parse_documents(current_files(files))
+def documents(files: DataFrame, mode: str = "PERMISSIVE") -> DataFrame:
+    """Current data files of the landing log, parsed. Malformed ones are flagged, not dropped; in
+    mode FAILFAST the first one raises an error."""
+    return parse_documents(current_files(files), mode)
 
 
 def well_formed(docs: DataFrame) -> DataFrame:
@@ -125,12 +126,12 @@ def purchase_totals(docs: DataFrame) -> DataFrame:
     exploded = well_formed(docs).select(
         "file_id", "register_id", F.posexplode("purchases").alias("purchase_pos", "_purchase"))
     values = F.transform("_purchase", lambda it: line_value(it["cantidad"], it["precio_unitario"]))
-    # Summed as a 38-digit decimal, then narrowed: NULL (not an error) if it overflows 64 bits.
+    # Summed as a 38-digit decimal, then narrowed.
     wide = "decimal(38,0)"
     total = F.aggregate(values, F.lit(None).cast(wide),
                         lambda acc, v: F.when(v.isNull(), acc)
                                         .otherwise(F.coalesce(acc, F.lit(0).cast(wide)) + v.cast(wide)),
-                        lambda acc: acc.try_cast("long"))
+                        truncate_to_long)
     return (exploded.where(F.col("_purchase").isNotNull() & (F.size("_purchase") > 0))
                     .select("file_id", F.col("purchase_pos").cast("int"), "register_id",
                             F.size("_purchase").cast("long").alias("n_items"),
@@ -143,13 +144,13 @@ def basket_sizes(purchase_rows: DataFrame) -> DataFrame:
 
 
 def _units():
-    """Exact sum of parsed quantities, truncated after summing (NULL if it overflows)."""
-    return truncate_to_long(F.try_sum(amount("quantity"))).alias("units")
+    """Exact sum of parsed quantities, truncated after summing."""
+    return truncate_to_long(F.sum(amount("quantity"))).alias("units")
 
 
 def _revenue(name: str = "revenue"):
-    """Sum of the given line totals (NULL if none, or if it overflows 64 bits)."""
-    return F.try_sum("line_total").alias(name)
+    """Sum of the given line totals (NULL if none)."""
+    return exact_sum("line_total").alias(name)
 
 
 def product_totals(lines: DataFrame) -> DataFrame:
@@ -208,7 +209,7 @@ def job_summary(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         F.when(bad, F.col("arrived_at")).alias("_bad_arrived"))
     keys = ["register_id", "product", "_bad_id", "_bad_name", "_bad_arrived"]
     sets = (prepared.groupingSets([["register_id"], ["product"], ["_bad_id", "_bad_name", "_bad_arrived"]], *keys)
-                    .agg(truncate_to_long(F.try_sum("_quantity")).alias("units"), _revenue(),
+                    .agg(truncate_to_long(F.sum("_quantity")).alias("units"), _revenue(),
                          F.count(F.when(F.col("_is_item"), True)).alias("_lines"),
                          F.grouping_id().alias("_set"))
                     .checkpoint(eager=True))
@@ -295,9 +296,9 @@ def daily_register_sales(lines: DataFrame) -> DataFrame:
     Lines are first combined per file (all lines of a file sit in one task), then per day.
     """
     per_file = (lines.groupBy("file_id", "register_id", "closed_at")
-                     .agg(F.try_sum("line_total").alias("_sales")))
+                     .agg(exact_sum("line_total").alias("_sales")))
     return (per_file.groupBy("register_id", utc_day("closed_at").alias("day"))
-                    .agg(F.try_sum("_sales").alias("sales"), F.count(F.lit(1)).alias("files")))
+                    .agg(exact_sum("_sales").alias("sales"), F.count(F.lit(1)).alias("files")))
 
 
 def late_files(current: DataFrame, max_delay_hours: float = 24.0) -> DataFrame:

@@ -67,12 +67,12 @@ items AS (
 valued AS (
   SELECT *, {_amount('quantity')} AS q, {_amount('unit_price')} AS p FROM items),
 lines AS (
-  SELECT *, TRY_CAST(trunc(q::DECIMAL(20,4) * p) AS BIGINT) AS line_total FROM valued),
+  SELECT *, CAST(trunc(q::DECIMAL(20,4) * p) AS BIGINT) AS line_total FROM valued),
 products AS (
-  SELECT product, TRY_CAST(trunc(sum(q)) AS BIGINT) AS units, TRY_CAST(sum(line_total) AS BIGINT) AS revenue
+  SELECT product, CAST(trunc(sum(q)) AS BIGINT) AS units, CAST(sum(line_total) AS BIGINT) AS revenue
   FROM lines GROUP BY product),
 registers AS (
-  SELECT register_id, TRY_CAST(sum(line_total) AS BIGINT) AS sales FROM lines GROUP BY register_id),
+  SELECT register_id, CAST(sum(line_total) AS BIGINT) AS sales FROM lines GROUP BY register_id),
 t1 AS (SELECT register_id, sales FROM registers ORDER BY sales DESC NULLS LAST, register_id ASC NULLS FIRST LIMIT 1),
 t2 AS (SELECT register_id, sales FROM registers ORDER BY sales ASC NULLS FIRST, register_id ASC NULLS FIRST LIMIT 1),
 t3 AS (SELECT product, units FROM products ORDER BY units DESC NULLS LAST, product ASC NULLS FIRST LIMIT 1),

@@ -16,7 +16,7 @@ from tally import schemas
 from tally.plans import academic, jobs, sales
 from tally.sources import current_files, read_csv_report, write_csv, write_single_csv
 from tally.streaming import VersionedTable, run_register_sales_stream, run_top_students_stream
-from tally.workspace import fresh_folder
+from tally.workspace import fresh_folder, output_folder
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -101,7 +101,7 @@ def average_quantiles_approx(spark, folder):
 def unmatched_grades(spark, folder):
     """Grade rows the ranking drops, with the reason; written as a quarantine table."""
     dropped = academic.unmatched_grades(*_academic(spark, folder))
-    return jobs.write_table(dropped, fresh_folder(spark, "unmatched-grades"))
+    return jobs.write_table(dropped, output_folder(spark, "unmatched-grades", folder))
 
 
 def duplicate_student_ids(spark, folder):
@@ -146,14 +146,14 @@ def scan_register_json(spark, folder):
     """Current well-formed register files with register id and sizes; malformed current
     files are written to a quarantine table."""
     docs = _docs(spark, folder)
-    jobs.write_table(sales.malformed_files(docs), fresh_folder(spark, "register-json-quarantine"))
+    jobs.write_table(sales.malformed_files(docs), output_folder(spark, "register-json-quarantine", folder))
     return sales.document_sizes(docs)
 
 
 def malformed_register_files(spark, folder):
     """Current register files that are not register documents; written as a quarantine."""
     bad = sales.malformed_files(_docs(spark, folder))
-    return jobs.write_table(bad, fresh_folder(spark, "malformed-register-files"))
+    return jobs.write_table(bad, output_folder(spark, "malformed-register-files", folder))
 
 
 def explode_purchases(spark, folder):
@@ -174,7 +174,7 @@ def line_totals(spark, folder):
 def invalid_register_items(spark, folder):
     """Item lines that cannot be valued, with the reason; written as a quarantine."""
     bad = sales.invalid_items(_lines(spark, folder))
-    return jobs.write_table(bad, fresh_folder(spark, "invalid-register-items"))
+    return jobs.write_table(bad, output_folder(spark, "invalid-register-items", folder))
 
 
 def purchase_totals(spark, folder):
@@ -302,7 +302,7 @@ REGISTER_SALES_SCHEMA = T.StructType([T.StructField("register_id", T.StringType(
 
 def export_csv(spark, folder):
     """Write units per product as a CSV folder with header and read it back."""
-    target = fresh_folder(spark, "product-units-csv")
+    target = output_folder(spark, "product-units-csv", folder)
     write_csv(sales.product_totals(_lines(spark, folder)).select("product", "units"), target)
     return read_csv_report(spark, target, PRODUCT_UNITS_SCHEMA)
 
@@ -310,7 +310,7 @@ def export_csv(spark, folder):
 def export_single_csv(spark, folder):
     """Deliver sales per register as one ordered total_cajas.csv and read it back with the
     line position of each row."""
-    target = f"{fresh_folder(spark, 'register-report')}/{schemas.REGISTER_REPORT[0]}"
+    target = f"{output_folder(spark, 'register-report', folder)}/{schemas.REGISTER_REPORT[0]}"
     totals = sales.register_totals(_lines(spark, folder))
     write_single_csv(totals, target, schemas.REGISTER_REPORT[1],
                      [F.desc_nulls_last("sales"), F.asc_nulls_first("register_id")])
@@ -332,13 +332,13 @@ def read_numbered_report(spark, path, schema):
 def register_sales_job(spark, folder):
     """The whole sales job: three reports written, metrics returned."""
     files = table(spark, folder, "register_files")
-    return jobs.register_sales_job(files, fresh_folder(spark, "sales-reports"),
-                                   quarantine_path=fresh_folder(spark, "sales-quarantine"))
+    return jobs.register_sales_job(files, output_folder(spark, "sales-reports", folder),
+                                   quarantine_path=output_folder(spark, "sales-quarantine", folder))
 
 
 def register_files_ingest(spark, folder):
     """Flat item table of the current register files, malformed ones quarantined."""
-    out = fresh_folder(spark, "register-items")
+    out = output_folder(spark, "register-items", folder)
     return jobs.register_files_ingest(table(spark, folder, "register_files"),
                                       f"{out}/items", f"{out}/quarantine")
 

@@ -33,8 +33,10 @@ REGISTER_DOCUMENT = T.StructType([
     T.StructField("numero_caja", T.StringType()),
     T.StructField("compras", T.ArrayType(T.ArrayType(ITEM))),
 ])
-REGISTER_DOCUMENT_CHECKED = T.StructType(
-    REGISTER_DOCUMENT.fields + [T.StructField(CORRUPT_FIELD, T.StringType())])
+# A body as the parser gets it: the only document of a list, then a field that closes it.
+REGISTER_DOCUMENT_CHECKED = T.StructType([
+    T.StructField("documents", T.ArrayType(REGISTER_DOCUMENT)), T.StructField("end", T.StringType()),
+    T.StructField(CORRUPT_FIELD, T.StringType())])
 
 # Landing log of register files, one row per delivered file.
 REGISTER_FILES = T.StructType([

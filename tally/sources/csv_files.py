@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 
 from tally import schemas
 
-_CSV_READ = {"header": False, "escape": '"'}
+# The NUL character stands in as the NULL marker, so that a quoted empty text stays one.
+_CSV_READ = {"header": False, "escape": '"', "nullValue": "\u0000"}
 _CSV_WRITE = {
     "header": True,
     "escape": '"',
@@ -26,23 +27,24 @@ _CSV_WRITE = {
 }
 
 
-def _read_positional(spark: SparkSession, path, schema, mode: str) -> DataFrame:
-    return spark.read.schema(schema).options(mode=mode, **_CSV_READ).csv(path)
+def _read_positional(spark: SparkSession, path, schema, mode: str, multi_line: bool) -> DataFrame:
+    """``multi_line`` lets quoted text hold line ends, but then a file can't be split among tasks."""
+    return spark.read.schema(schema).options(mode=mode, multiLine=multi_line, **_CSV_READ).csv(path)
 
 
 def read_students_csv(spark: SparkSession, path, mode: str = "PERMISSIVE") -> DataFrame:
     """Students export: student_id, name, program."""
-    return _read_positional(spark, path, schemas.STUDENTS, mode)
+    return _read_positional(spark, path, schemas.STUDENTS, mode, multi_line=True)
 
 
 def read_courses_csv(spark: SparkSession, path, mode: str = "PERMISSIVE") -> DataFrame:
     """Course catalogue: course_id, credits, program."""
-    return _read_positional(spark, path, schemas.COURSES, mode)
+    return _read_positional(spark, path, schemas.COURSES, mode, multi_line=True)
 
 
 def read_grades_csv(spark: SparkSession, path, mode: str = "PERMISSIVE") -> DataFrame:
     """Grades export: student_id, course_id, grade."""
-    return _read_positional(spark, path, schemas.GRADES, mode)
+    return _read_positional(spark, path, schemas.GRADES, mode, multi_line=False)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -73,8 +75,8 @@ def stage_single_csv(df: DataFrame, target_file: str, header, order) -> str:
     """Write ``df`` as one CSV part file in a staging folder beside ``target_file``.
 
     The first ``len(header)`` columns of ``df`` are written under the names in ``header``;
-    further columns may serve ``order`` only. The sort is distributed; only the final write
-    runs in one task. The staging folder's name starts with ``_`` so readers of the target
+    further columns may serve ``order`` only. One task sorts (spilling to disk)
+    and writes, which alone guarantees the order of a single file; reports of this kind are small. The staging folder's name starts with ``_`` so readers of the target
     folder skip it. Returns the staging folder.
     """
     spark = df.sparkSession
@@ -83,7 +85,7 @@ def stage_single_csv(df: DataFrame, target_file: str, header, order) -> str:
     staging = jvm.org.apache.hadoop.fs.Path(
         target.getParent(), f"_staging-{target.getName()}-{uuid.uuid4().hex}").toString()
     written = [F.col(c).alias(h) for c, h in zip(df.columns, header)]
-    (df.orderBy(*order).select(*written).coalesce(1)
+    (df.repartition(1).sortWithinPartitions(*order).select(*written)
        .write.mode("errorifexists").options(**_CSV_WRITE).csv(staging))
     return staging
 

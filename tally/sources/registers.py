@@ -5,7 +5,7 @@ time), arrived_at (processing time) and body (one JSON document). A file is a da
 its name ends in ``.json`` and starts with neither ``_`` nor ``.``. A name may be delivered
 more than once; only its latest delivery (greatest arrived_at, then greatest file_id) counts.
 
-Scale notes. Bodies are the bulk of the bytes, so they are never shuffled to pick the latest
+Scale notes. Bodies are the bulk of the bytes, so they aren't shuffled to pick the latest
 delivery: the choice is made on the three small key columns, producing the set of *stale*
 deliveries, which is then removed from the full rows. That set is broadcast only after its
 row count is checked against a bound; above the bound the removal is a sort-merge anti join.
@@ -30,15 +30,22 @@ def read_register_folder(spark: SparkSession, folder: str, recursive: bool = Fal
 
     Only ``*.json`` files are read (Spark also skips names starting with ``_`` or ``.``);
     each file is read whole, so pretty-printed documents parse as one. file_name is the
-    file's name, file_id a 64-bit hash of its full path, and closed_at and arrived_at its
+    file's name, or with ``recursive`` its path below the folder, so that equal names in different
+    folders are different files; file_id a 64-bit hash of its full path, and closed_at and arrived_at its
     modification time. The result feeds ``tally.plans.sales`` and the sales job like the
     landing log does.
     """
     raw = (spark.read.options(pathGlobFilter="*.json", recursiveFileLookup=recursive)
                 .text(folder, wholetext=True))
+    name = F.col("_metadata.file_name")
+    if recursive:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        root = fs.makeQualified(path).toUri().getPath().rstrip("/")
+        name = F.substring_index(F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))), f"{root}/", -1)
     return raw.select(
         F.xxhash64("_metadata.file_path").alias("file_id"),
-        F.col("_metadata.file_name").alias("file_name"),
+        name.alias("file_name"),
         F.col("_metadata.file_modification_time").alias("closed_at"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
         F.col("value").alias("body"))
@@ -46,7 +53,7 @@ def read_register_folder(spark: SparkSession, folder: str, recursive: bool = Fal
 
 def is_data_file(name="file_name") -> Column:
     """True for register data files: ``*.json`` not starting with ``_`` or ``.``."""
-    c = F.col(name) if isinstance(name, str) else name
+    c = F.substring_index(name, "/", -1)
     return c.endswith(".json") & ~c.startswith("_") & ~c.startswith(".")
 
 
@@ -79,51 +86,51 @@ def current_files(files: DataFrame, broadcast_row_limit: int = BROADCAST_ROW_LIM
     """Data files in their latest delivery, all columns kept.
 
     The stale deliveries (``stale_deliveries``, already checkpointed) are counted and
-    broadcast when there are at most ``broadcast_row_limit``; otherwise they are removed with
-    a shuffle anti join. Either way the bodies stay in their scan tasks.
+    broadcast when there are at most ``broadcast_row_limit``, and the bodies stay in their scan
+    tasks. Beyond that they are removed with a shuffle anti join, which moves the bodies once.
     """
     stale = stale_deliveries(files, broadcast_row_limit)
-    current = join_checked(files.where(is_data_file()), stale, "file_id", "left_anti",
-                           broadcast_row_limit, materialize=False)
-    return _spread_small_input(files, current)
+    return join_checked(files.where(is_data_file()), stale, "file_id", "left_anti",
+                        broadcast_row_limit, materialize=False)
 
 
-def _spread_small_input(source: DataFrame, df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when ``source`` has fewer input splits
-    than cores (a small landing log stored as one row group), so that parsing, which costs
-    far more than moving the rows, runs in parallel. A large input already has enough
-    splits and is left as it is, without a shuffle."""
-    try:
-        cores = source.sparkSession.sparkContext.defaultParallelism
-        splits = source.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(cores) if splits < cores else df
+# A JSON string, or a bare number before the end of its value.
+_TOKEN = r'"((?:[^"\\]++|\\.)*+)"|(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?=[\s,}\]]))'
 
 
-def parse_documents(current: DataFrame) -> DataFrame:
+def parse_documents(current: DataFrame, mode: str = "PERMISSIVE") -> DataFrame:
     """Parse each body with the fixed register schema.
 
-    Adds ``register_id`` (numero_caja as text; an unquoted number keeps its digits),
-    ``purchases`` (compras) and ``malformed``: true when the body is not one JSON object or
-    a field has the wrong shape (compras, a purchase or an item not a list/object). Missing
-    or NULL fields, junk inside strings and extra fields do not make a file malformed.
-    ``purchases`` and ``register_id`` are NULL for malformed files, so unnesting them yields
-    nothing without a separate filter.
+    Adds ``register_id`` (numero_caja as text), ``purchases`` (compras) and ``malformed``: true
+    when the body is not exactly one JSON object or a field has the wrong shape (compras, a
+    purchase or an item not a list/object). Missing or NULL fields, junk inside strings and extra
+    fields do not make a file malformed. ``purchases`` and ``register_id`` are NULL for malformed
+    files, so unnesting them yields nothing without a separate filter. With ``mode`` FAILFAST a
+    malformed file raises an error that names it.
+
+    Unquoted numbers keep their literal text: they are quoted before parsing, as the parser would
+    print their value instead. The body is parsed as the only element of a list, and a field after
+    that list must be reached, so text behind the document makes it malformed.
 
     The parsed document goes through a one-element ``inline`` generator. Without it the
     optimizer would substitute the ``from_json`` call into every later predicate it pushes
     toward the scan (the implicit non-empty check of each explode, the malformed test), and
     each body would be parsed several times per row.
     """
-    doc = F.from_json(
-        "body", schemas.REGISTER_DOCUMENT_CHECKED,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_FIELD})
+    quoted = F.regexp_replace("body", _TOKEN, '"$1$2"')
+    wrapped = F.concat(F.lit('{"documents":['), quoted, F.lit('],"end":"1"}'))
+    parsed_body = F.from_json(wrapped, schemas.REGISTER_DOCUMENT_CHECKED, {
+        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_FIELD,
+        "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     kept = [c for c in current.columns if c != "body"]
-    parsed = current.select(*kept, F.inline(F.array(F.struct(doc.alias("_doc")))))
-    malformed = F.col("_doc").isNull() | F.col(f"_doc.{schemas.CORRUPT_FIELD}").isNotNull()
+    parsed = current.select(*kept, F.inline(F.array(F.struct(parsed_body.alias("_doc")))))
+    document = F.get("_doc.documents", F.lit(0))
+    one = (F.size("_doc.documents") == 1) & document.isNotNull() & F.col("_doc.end").isNotNull()
+    malformed = ~F.coalesce(one, F.lit(False)) | F.col(f"_doc.{schemas.CORRUPT_FIELD}").isNotNull()
+    if mode == "FAILFAST":
+        malformed = F.when(malformed, F.raise_error(F.concat(F.lit("malformed register file "), F.col("file_name"))).cast("boolean")).otherwise(False)
     return parsed.select(
         *kept,
-        F.when(~malformed, F.col("_doc.numero_caja")).alias("register_id"),
-        F.when(~malformed, F.col("_doc.compras")).alias("purchases"),
+        F.when(~malformed, document["numero_caja"]).alias("register_id"),
+        F.when(~malformed, document["compras"]).alias("purchases"),
         malformed.alias("malformed"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tally import schemas
 from tally.plans import academic
 from tally.streaming.register_stream import stream_source
-from tally.streaming.versioned import VersionedTable
+from tally.streaming.versioned import VersionedTable, batch_key
 
 
 def student_totals_stream(grades: DataFrame, courses: DataFrame, students: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def run_top_students_stream(spark: SparkSession, grades_source: str, courses: Da
     table = VersionedTable(spark, output)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        table.commit(academic.top_students(academic.weighted_averages(batch), n), batch_id)
+        table.commit_next(academic.top_students(academic.weighted_averages(batch), n), batch_key(spark, checkpoint, batch_id))
 
     writer = (totals.writeStream.outputMode("complete").foreachBatch(publish)
                     .option("checkpointLocation", checkpoint))

@@ -56,28 +56,28 @@ def merge_grade_batch(table: VersionedTable, batch_id: str, grades: DataFrame,
 def merge_deliveries(table: VersionedTable, batch_id: str, deliveries: DataFrame) -> bool:
     """Merge a batch of landing-log rows into the table of latest deliveries per file name.
 
-    Stored columns: file_name, file_id, closed_at, arrived_at, body, deliveries. The winner per
-    name is the delivery with the greatest arrived_at, then file_id; deliveries counts every
-    row received under the name. Returns False when the batch had already been applied.
+    Stored columns: file_name, file_id, closed_at, arrived_at, body, deliveries, delivery_ids. The
+    winner per name is the delivery with the greatest arrived_at, then file_id; deliveries counts the
+    different file ids received under the name, so a delivery that comes in two batches counts once. Returns False when the batch had already been applied.
     """
     if batch_id in table.applied_batches():
         return False
     fields = ["arrived_at", "file_id", "closed_at", "body"]
     batch = (deliveries.groupBy("file_name")
-                       .agg(F.max(F.struct(*fields)).alias("_new"), F.count(F.lit(1)).alias("_new_n")))
+                       .agg(F.max(F.struct(*fields)).alias("_new"), F.collect_set("file_id").alias("_new_ids")))
     stored = table.read()
     if stored is None:
-        merged = batch.select("file_name", F.col("_new").alias("_win"), F.col("_new_n").alias("deliveries"))
+        merged = batch.select("file_name", F.col("_new").alias("_win"), F.col("_new_ids").alias("delivery_ids"))
     else:
-        old = stored.select("file_name", F.struct(*fields).alias("_old"), F.col("deliveries").alias("_old_n"))
+        old = stored.select("file_name", F.struct(*fields).alias("_old"), F.col("delivery_ids").alias("_old_ids"))
         joined = old.join(batch, "file_name", "full")
         win = (F.when(F.col("_old").isNull(), F.col("_new"))
                 .when(F.col("_new").isNull(), F.col("_old"))
                 .when(F.col("_new") > F.col("_old"), F.col("_new"))
                 .otherwise(F.col("_old")))
         merged = joined.select("file_name", win.alias("_win"),
-                               (F.coalesce("_old_n", F.lit(0)) + F.coalesce("_new_n", F.lit(0))).alias("deliveries"))
+                               F.array_union(F.coalesce("_old_ids", F.array()), F.coalesce("_new_ids", F.array())).alias("delivery_ids"))
     result = merged.select("file_name", "_win.file_id", "_win.closed_at", "_win.arrived_at", "_win.body",
-                           F.col("deliveries").cast("long"))
+                           F.size("delivery_ids").cast("long").alias("deliveries"), "delivery_ids")
     table.commit(result, (table.latest() or 0) + 1, batch_id)
     return True

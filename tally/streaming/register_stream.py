@@ -29,10 +29,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tally import schemas
-from tally.functions import amount, line_value
+from tally.functions import amount, exact_sum, line_value
 from tally.plans import sales
 from tally.sources.registers import is_data_file, parse_documents
-from tally.streaming.versioned import VersionedTable
+from tally.streaming.versioned import VersionedTable, batch_key
 from tally.workspace import ship_package
 
 UNIT_SCALE = 10_000
@@ -71,11 +71,14 @@ def delivery_lines(deliveries: DataFrame) -> DataFrame:
                               "register_id", "malformed", F.explode_outer("purchases").alias("_purchase"))
     by_item = by_purchase.select("*", F.posexplode_outer("_purchase").alias("_pos", "_item"))
     quantity, price = F.col("_item.cantidad"), F.col("_item.precio_unitario")
+    units, value = (amount(quantity) * F.lit(UNIT_SCALE)).cast("long"), line_value(quantity, price)
+    # NULLs travel as zeros beside a count: pandas would turn a column with NULLs into floats,
+    # which hold no integers beyond 2^53 exactly.
     return by_item.select(
         "file_name", "file_id", "arrived_us", "register_id", "malformed",
         F.col("_item.nombre").alias("product"),
-        (amount(quantity) * F.lit(UNIT_SCALE)).cast("long").alias("units_scaled"),
-        line_value(quantity, price).alias("line_total"),
+        F.coalesce(units, F.lit(0)).alias("units_scaled"), units.isNotNull().cast("long").alias("n_units"),
+        F.coalesce(value, F.lit(0)).alias("revenue"), value.isNotNull().cast("long").alias("n_revenue"),
         F.col("_pos").isNotNull().alias("is_item"))
 
 
@@ -93,10 +96,7 @@ def _contribution(rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({c: pd.Series(dtype="object") for c in _KEYS + _SUMS})
     grouped = items.groupby(["register_id", "product"], dropna=False, sort=False)
     out = pd.DataFrame({
-        "units_scaled": grouped["units_scaled"].sum(min_count=1),
-        "n_units": grouped["units_scaled"].count(),
-        "revenue": grouped["line_total"].sum(min_count=1),
-        "n_revenue": grouped["line_total"].count(),
+        **{c: grouped[c].sum() for c in ("units_scaled", "n_units", "revenue", "n_revenue")},
         "lines": grouped.size(),
     }).reset_index()
     for c in ["bad_file_id", "bad_file_name", "bad_arrived_us"]:
@@ -126,7 +126,7 @@ def _settle_latest_delivery(key, batches, state):
     out.append(new)
     result = pd.concat(out, ignore_index=True)
     for c in _SUMS + _NUMERIC_KEYS:
-        result[c] = pd.to_numeric(result[c]).astype("Int64")
+        result[c] = pd.array([None if pd.isna(v) else int(v) for v in result[c]], dtype="Int64")
     if len(result):
         yield result[_KEYS + _SUMS]
 
@@ -139,7 +139,7 @@ def register_product_stream(deliveries: DataFrame) -> DataFrame:
               .groupBy("file_name")
               .applyInPandasWithState(_settle_latest_delivery, CONTRIBUTION, _STATE,
                                       "append", GroupStateTimeout.NoTimeout))
-    return signed.groupBy(*_KEYS).agg(*[F.try_sum(c).alias(c) for c in _SUMS])
+    return signed.groupBy(*_KEYS).agg(*[F.sum(c).alias(c) for c in _SUMS])
 
 
 def _when_any(count_col, value):
@@ -149,10 +149,10 @@ def _when_any(count_col, value):
 def totals_from_pairs(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Register totals and product totals from the maintained (register, product) sums."""
     live = pairs.where(F.col("bad_file_id").isNull() & (F.col("lines") > 0))
-    registers = live.groupBy("register_id").agg(_when_any("n_revenue", F.try_sum("revenue")).alias("sales"))
-    units = F.expr(f"try_sum(units_scaled) div {UNIT_SCALE}")
+    registers = live.groupBy("register_id").agg(_when_any("n_revenue", exact_sum("revenue")).alias("sales"))
+    units = F.expr(f"sum(units_scaled) div {UNIT_SCALE}")
     products = live.groupBy("product").agg(_when_any("n_units", units).alias("units"),
-                                           _when_any("n_revenue", F.try_sum("revenue")).alias("revenue"))
+                                           _when_any("n_revenue", exact_sum("revenue")).alias("revenue"))
     return registers, products
 
 
@@ -192,7 +192,7 @@ def run_register_sales_stream(spark: SparkSession, source: str, checkpoint: str,
                     "sales_metrics": lambda: sales.sales_metrics(registers, products),
                     "quarantine": lambda: quarantine_from_pairs(batch)}
             for name, table in tables.items():
-                table.commit(made[name](), batch_id)
+                table.commit_next(made[name](), batch_key(spark, checkpoint, batch_id))
         finally:
             batch.unpersist()
 

@@ -2,17 +2,26 @@
 
 Layout: ``<path>/v=<n>/`` holds version n as Parquet; an empty file ``<path>/_commit-<n>``
 marks it complete; ``<path>/_batch-<id>-<n>`` records that batch ``id`` went into version n.
-Readers take the highest committed version. Writing version n again (a replayed batch)
-overwrites the same folder with the same rows, so replays are harmless. Earlier versions are
+Readers take the highest committed version. Committed versions are never written again: a
+batch that a committed version records is skipped when it is replayed. Earlier versions are
 kept; pruning them is left to the table's owner.
 """
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 _COMMIT = "_commit-"
 _BATCH = "_batch-"
 
 
+def batch_key(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """Names a streaming batch across restarts: the query's own id, kept in its checkpoint, and the
+    batch number. A query with a new checkpoint gets new names."""
+    query = json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
+    return f"{query.replace('-', '')}.{batch_id}"
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -54,8 +63,17 @@ class VersionedTable:
     def _touch(self, name: str) -> None:
         self._fs.create(self._Path(self._root, name), True).close()
 
+    def commit_next(self, df: DataFrame, batch_id: str) -> bool:
+        """Commit ``df`` as the next version unless the batch is already in one; True if written."""
+        if batch_id in self.applied_batches():
+            return False
+        self.commit(df, (self.latest() or 0) + 1, batch_id)
+        return True
+
     def commit(self, df: DataFrame, version: int, batch_id: str | None = None) -> None:
         """Write ``df`` as ``version`` and mark it committed (optionally recording a batch)."""
+        if version in self.committed():
+            raise ValueError(f"version {version} is already committed")
         df.write.mode("overwrite").parquet(f"{self.path}/v={version}")
         if batch_id is not None:
             if "-" in batch_id or "/" in batch_id:

@@ -5,6 +5,7 @@ named by ``spark.checkpoint.dir``. Only a local-mode session without one gets a
 folder, created here on first use.
 """
 
+import hashlib
 import tempfile
 import uuid
 
@@ -32,6 +33,13 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/tally-{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, purpose: str, source: str) -> str:
+    """Where a report over the folder ``source`` puts its output: the same path each time in a
+    session, so that a rerun replaces what the earlier run wrote."""
+    name = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_dir(spark).rstrip('/')}/tally-{purpose}-{name}"
+
+
 _SHIPPED: set[str] = set()
 
 

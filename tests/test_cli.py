@@ -24,7 +24,7 @@ def test_sales_reports_command(spark, tmp_path, capsys):
     (folder / "caja4.json").write_text(json.dumps(doc), encoding="utf-8")
     out = str(tmp_path / "reports")
     assert main(["sales-reports", str(folder), "--output", out], spark=spark) == 0
-    assert sorted(os.listdir(out)) == ["metricas.csv", "total_cajas.csv", "total_productos.csv"]
+    assert sorted(os.listdir(out)) == ["_malformed_files", "metricas.csv", "total_cajas.csv", "total_productos.csv"]
     assert "caja_mas_ventas" in capsys.readouterr().out
 
 
