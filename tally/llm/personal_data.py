@@ -22,8 +22,8 @@ IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone")
-# One or two words that end in a label sign, then a token with a digit.
-LABELLED = r"(?<!\S)(?:\S++\s++)?\S++(?<=[:=#])\s++[^\s0-9]*+[0-9]\S*+"
+# A word that ends in a label sign, or a word and a sign by itself, then a token with a digit.
+LABELLED = r"(?<!\S)(?:\S++\s++(?=[:=#]++\s))?\S++(?<=[:=#])\s++[^\s0-9]*+[0-9]\S*+"
 ROUNDS = 3
 MIN_SEEDS = 5
 CONFIDENCE = 0.8

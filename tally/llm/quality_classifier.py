@@ -92,10 +92,9 @@ class TextModel:
         self.suspects = np.sort(np.array([r["word"] for r in marked.select("word").collect()], dtype=np.int64).view(np.uint64))
         rows = texts.where(~F.col("first")).select("bad", "text").mapInArrow(_features_of(self.suspects), "bad boolean, x array<double>").collect()
         y = np.array([r["bad"] for r in rows], dtype=float)
-        if not 0 < y.sum() < len(y):
-            raise ValueError("labels must name both good and bad documents")
-        self.weights = fit_logistic(np.array([r["x"] for r in rows]), y)
-        self.prior = float(y.mean())
+        both = bool(0 < y.sum() < len(y))
+        self.weights = fit_logistic(np.array([r["x"] for r in rows]), y) if both else np.array([0.0] * len(FEATURES) + [-30.0])
+        self.prior = float(y.mean()) if both else 0.0
 
     def bad_chance(self, texts: pa.Array) -> np.ndarray:
         x = text_features(texts, self.suspects)[0]
@@ -117,7 +116,8 @@ def classify_documents(docs: DataFrame, labels: DataFrame, bad: str = "quality =
 
     `labels` has ids and the columns of the SQL condition `bad`; at most `sample` of them, chosen by a
     hash of the id, train the text model (half for its words, half for its weights). A document is
-    kept if its chance to be bad is at most a half. A text without words is never kept. Null sites and
+    kept if its chance to be bad is at most a half. Unless labels name both good and bad documents,
+    nothing speaks against any text. A text without words is never kept. Null sites and
     sections are groups of their own. Repeated rows are judged alike, one row each.
     """
     spark = docs.sparkSession
