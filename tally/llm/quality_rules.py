@@ -14,6 +14,8 @@ from tally.workspace import checkpoint_dir
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
+# Documents that the prior counts for at least, so that no host is dropped for one or two of its own.
+MIN_STRENGTH = 10.0
 
 
 def _without(text: Column, characters: str) -> Column:
@@ -78,7 +80,7 @@ def judge_by_host(docs: DataFrame, id_col: str = "doc_id", host_col: str = "sour
                       F.avg(1 / F.col("__n")).alias("__noise"))
     chance = F.col("__mean") * (1 - F.col("__mean"))
     between = F.greatest(F.col("__spread") - chance * F.col("__noise"), chance / 1000)
-    strength = F.when(chance > 0, F.greatest(chance / between - 1, F.lit(1.0))).otherwise(F.lit(1.0))
+    strength = F.when(chance > 0, F.greatest(chance / between - 1, F.lit(MIN_STRENGTH))).otherwise(F.lit(MIN_STRENGTH))
     rates = hosts.join(F.broadcast(prior), F.lit(True)).select(
         "__host", ((F.col("__bad") + strength * F.col("__mean")) / (F.col("__n") + strength)).alias("host_rate"))
     return (judged.join(rates, F.col(host_col).eqNullSafe(F.col("__host")), "left")
