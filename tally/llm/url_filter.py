@@ -53,8 +53,11 @@ def match_rule(host: Column, path: Column, rules: Sequence[Rule]) -> tuple[Colum
 
 
 def _templates(paths: DataFrame) -> DataFrame:
-    """Add `parent` and `template` to rows (host, segments, n), generalising rare segment values."""
-    rows = paths.withColumns({"parent": F.lit(""), "template": F.lit("")})
+    """Add `parent` and `template` to rows (host, segments, n), generalising rare segment values.
+
+    Each level is checkpointed, as it is read three times by the next one.
+    """
+    rows = paths.withColumns({"parent": F.lit(""), "template": F.lit("")}).checkpoint()
     for depth in range(DEPTH):
         rows = rows.withColumn("segment", F.get("segments", F.lit(depth)))
         values = rows.where("segment IS NOT NULL").groupBy("host", "template", "segment").agg(F.sum("n").alias("count"))
@@ -66,7 +69,7 @@ def _templates(paths: DataFrame) -> DataFrame:
         rows = (rows.join(kept, ["host", "template", "segment"], "left")
                 .withColumn("parent", F.when(F.col("segment").isNull(), F.col("parent")).otherwise(F.col("template")))
                 .withColumn("template", F.when(F.col("segment").isNull(), F.col("template")).otherwise(deeper))
-                .drop("kept"))
+                .drop("kept").checkpoint())
     return rows.drop("segment")
 
 
