@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tally import schemas
+from tally.functions import exact_sum, line_value
 from tally.plans import academic, sales
 from tally.sources import (
     publish_single_csv, read_courses_csv, read_csv_report, read_grades_csv, read_students_csv,
     stage_single_csv,
 )
+from tally.workspace import checkpoint_dir
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -92,3 +94,30 @@ def register_files_ingest(files: DataFrame, items_path: str, quarantine_path: st
     docs = sales.documents(files)
     write_table(sales.malformed_files(docs).select("file_id", "file_name"), quarantine_path)
     return write_table(sales.items(docs), items_path)
+
+
+def strict_register_load_job(files: DataFrame, items_path: str, refused_path: str) -> DataFrame:
+    """Load current register files by the UTC hour of their arrival, each hour all or nothing.
+
+    One malformed file refuses its whole hour, so no report rests on part of a delivery. Items of the
+    loaded hours replace the table at ``items_path``, the malformed files that refused the others the
+    one at ``refused_path``. Returns one row per hour: batch_start, files, malformed, first_malformed
+    (smallest file id), status (``loaded`` or ``refused``) and sales (NULL when refused or without a
+    valued line).
+    """
+    checkpoint_dir(files.sparkSession)
+    hour = F.timestamp_micros(F.unix_micros("arrived_at") - F.pmod(F.unix_micros("arrived_at"), F.lit(3_600_000_000)))
+    docs = sales.documents(files).withColumn("batch_start", hour)
+    seen = docs.select("file_id", "file_name", "arrived_at", "batch_start", "malformed").checkpoint()
+    batches = seen.groupBy("batch_start").agg(
+        F.count(F.lit(1)).alias("files"), F.count_if("malformed").alias("malformed"),
+        F.min(F.when(F.col("malformed"), F.col("file_id"))).alias("first_malformed")).checkpoint()
+    write_table(seen.where("malformed").select("file_id", "file_name", "arrived_at", "batch_start"), refused_path)
+    loaded = docs.join(batches.where("malformed = 0").select("batch_start"), "batch_start", "left_semi")
+    items = write_table(sales.items(loaded), items_path)
+    per_file = (items.withColumn("line_total", line_value("quantity", "unit_price"))
+                     .groupBy("file_id").agg(exact_sum("line_total").alias("sales")))
+    totals = seen.join(per_file, "file_id").groupBy("batch_start").agg(exact_sum("sales").alias("sales"))
+    return batches.join(totals, "batch_start", "left").select(
+        "batch_start", "files", "malformed", "first_malformed",
+        F.when(F.col("malformed") == 0, "loaded").otherwise("refused").alias("status"), "sales")

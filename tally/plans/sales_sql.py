@@ -107,6 +107,13 @@ INVALID_ITEMS = DOCUMENT_STAGES + """
 SELECT file_id, purchase_pos, item_pos, register_id, product, quantity, unit_price,
        CASE WHEN q IS NULL THEN 'quantity' ELSE 'unit_price' END AS reason
 FROM lines WHERE line_total IS NULL"""
+HOURLY_LOADS = DOCUMENT_STAGES + """
+SELECT date_trunc('hour', p.arrived_at) AS batch_start, count(*) AS files, count(b.file_id) AS malformed,
+       min(b.file_id) AS first_malformed, CASE WHEN count(b.file_id) = 0 THEN 'loaded' ELSE 'refused' END AS status,
+       CASE WHEN count(b.file_id) = 0 THEN sum(l.value)::BIGINT END AS sales
+FROM parsed p LEFT JOIN bad b ON p.file_id = b.file_id
+     LEFT JOIN (SELECT file_id, sum(line_total) AS value FROM lines GROUP BY file_id) l ON p.file_id = l.file_id
+GROUP BY 1"""
 PURCHASE_TOTALS = DOCUMENT_STAGES + """
 SELECT file_id, purchase_pos, register_id, count(*) AS n_items, sum(line_total)::BIGINT AS value
 FROM lines GROUP BY file_id, purchase_pos, register_id"""

@@ -63,6 +63,7 @@ def report_statements() -> dict[str, str]:
         "product_name_variants": s.PRODUCT_NAME_VARIANTS,
         "register_sales_job": s.HEADLINE_METRICS,
         "register_files_ingest": s.ITEMS,
+        "strict_register_load_job": s.HOURLY_LOADS,
         "register_sales_stream": s.REGISTER_TOTALS,
         "product_totals_stream": s.PRODUCT_TOTALS,
         "sales_metrics_stream": s.HEADLINE_METRICS,

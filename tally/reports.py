@@ -343,6 +343,12 @@ def register_files_ingest(spark, folder):
                                       f"{out}/items", f"{out}/quarantine")
 
 
+def strict_register_load_job(spark, folder):
+    """Register files loaded by hour of arrival, all or nothing: one malformed file refuses its hour."""
+    out = output_folder(spark, "strict-register-load", folder)
+    return jobs.strict_register_load_job(table(spark, folder, "register_files"), f"{out}/items", f"{out}/refused")
+
+
 # ---------------------------------------------------------------- incremental
 
 def _published(spark, path, schema):

@@ -3,6 +3,8 @@
 Register documents, names and amounts are made up for the tests.
 """
 
+import datetime as dt
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from tally.sources import read_courses_csv, read_register_folder, read_students_
 from tally.sources.csv_files import stage_single_csv
 from tally.streaming import VersionedTable
 from tally.streaming.merges import merge_deliveries
-from tests.helpers import item, register_files
+from tests.helpers import T0, item, register_files
 
 HUGE = "3000000000000"
 
@@ -109,3 +111,17 @@ def test_a_committed_version_is_never_written_again(spark, tmp_path):
     assert (table.latest(), table.read().count()) == (2, 2)
     with pytest.raises(ValueError):
         table.commit(spark.range(3), 2)
+
+
+def test_a_malformed_file_refuses_its_hour(spark, tmp_path):
+    doc = lambda price: {"numero_caja": "1", "compras": [[item("a", "1", price)]]}
+    at = lambda hour, minute: dt.datetime(2026, 3, 2, hour, minute, tzinfo=dt.timezone.utc)
+    files = register_files(spark, [
+        ("a.json", doc("5"), T0, at(9, 0)), ("b.json", doc("7"), T0, at(9, 59)), ("c.json", doc("9"), T0, at(10, 0)),
+        ("d.json", "{", T0, at(10, 30)), ("e.json", "{", T0, at(11, 0)), ("e.json", doc("x"), T0, at(12, 0))])
+    for _ in range(2):
+        found = jobs.strict_register_load_job(files, str(tmp_path / "items"), str(tmp_path / "refused"))
+        assert [tuple(r)[1:] for r in found.orderBy("batch_start").collect()] == [
+            (2, 0, None, "loaded", 12), (2, 1, 4, "refused", None), (1, 0, None, "loaded", None)]
+        assert sorted(r.unit_price for r in spark.read.parquet(str(tmp_path / "items")).collect()) == ["5", "7", "x"]
+        assert [r.file_name for r in spark.read.parquet(str(tmp_path / "refused")).collect()] == ["d.json"]
