@@ -94,8 +94,9 @@ def current_files(files: DataFrame, broadcast_row_limit: int = BROADCAST_ROW_LIM
                         broadcast_row_limit, materialize=False)
 
 
-# A JSON string, or a bare number before the end of its value.
-_TOKEN = r'"((?:[^"\\]++|\\.)*+)"|(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?=[\s,}\]]))'
+# Everything up to the next bare number, strings skipped whole, then the number.
+_BARE_NUMBER = (r'\G((?:[^-0-9"]++|"(?:[^"\\]++|\\.)*+")*+)'
+                r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?=[\s,}\]]))')
 
 
 def parse_documents(current: DataFrame, mode: str = "PERMISSIVE") -> DataFrame:
@@ -117,7 +118,7 @@ def parse_documents(current: DataFrame, mode: str = "PERMISSIVE") -> DataFrame:
     toward the scan (the implicit non-empty check of each explode, the malformed test), and
     each body would be parsed several times per row.
     """
-    quoted = F.regexp_replace("body", _TOKEN, '"$1$2"')
+    quoted = F.regexp_replace("body", _BARE_NUMBER, '$1"$2"')
     wrapped = F.concat(F.lit('{"documents":['), quoted, F.lit('],"end":"1"}'))
     parsed_body = F.from_json(wrapped, schemas.REGISTER_DOCUMENT_CHECKED, {
         "mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_FIELD,
