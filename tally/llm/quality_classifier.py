@@ -1,33 +1,38 @@
 """Quality classifier: the evidence of each text, combined with the record of its site and section.
 
-A logistic model reads each text: how it is written (symbols, capitals, digits, word lengths) and
-how many words it has that labelled bad documents hold far more often than good ones. The expected
-share of bad documents is then summed by site and by section of a site. Sections are shrunk toward
-their site, and sites toward the whole corpus, the more the fewer documents they have (empirical
-Bayes). Each document's odds are those of its text, times those of its section.
+A logistic model reads each text: how it is written (symbols, capitals, digits, word lengths, words
+said twice in a row) and how many words it has that labelled bad documents hold far more often than
+good ones. The expected share of bad documents is then summed by site and by section of a site.
+Sections are shrunk toward their site, and sites toward the whole corpus, the more the fewer
+documents they have (empirical Bayes). Each document's odds are those of its text, times those of
+its section.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tally.llm.shingles import word_hashes
 from tally.workspace import checkpoint_dir, ship_package
 
-FEATURES = ("length", "symbols", "capitals", "digits", "marks", "word_length", "suspects")
-MIN_Z = 5.0
+FEATURES = ("length", "symbols", "capitals", "digits", "marks", "word_length", "repeats", "suspects")
+# Parts of the labelled documents; each part's suspect words come from the other parts.
+FOLDS = 5
+MIN_COUNT = 4
 _CLASSES = np.zeros((5, 256), dtype=np.int64)
 for _row, _characters in enumerate((b"#*$%&|<>", bytes(range(65, 91)), b"0123456789", b"!?~^=_{}[]@", b" \t\n\x0b\x0c\r")):
     _CLASSES[_row, list(_characters)] = 1
 
 
-def text_features(texts: pa.Array, suspects: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A row of `FEATURES` for each text, and the word hashes with their offsets. `suspects` is sorted."""
+def text_features(texts: pa.Array, suspects: np.ndarray) -> np.ndarray:
+    """A row of `FEATURES` for each text. `suspects` are hashes of words."""
     words, offsets = word_hashes(texts)
     count = np.maximum(1, np.diff(offsets))
     rows = []
@@ -36,13 +41,13 @@ def text_features(texts: pa.Array, suspects: np.ndarray) -> tuple[np.ndarray, np
         rows.append(np.append(_CLASSES @ histogram, histogram.sum()))
     symbols, capitals, digits, marks, blanks, size = np.array(rows, dtype=float).reshape(-1, 6).T
     solid = np.maximum(1, size - blanks)
-    found = np.zeros(len(words) + 1)
-    if len(suspects) and len(words):
-        at = np.minimum(np.searchsorted(suspects, words), len(suspects) - 1)
-        found[1:] = np.cumsum(suspects[at] == words)
-    hits = found[offsets[1:]] - found[offsets[:-1]]
-    return (np.stack([np.log(count), np.sqrt(symbols / solid), np.sqrt(capitals / solid), np.sqrt(digits / solid),
-                      np.sqrt(marks / solid), np.log1p(solid / count), np.log1p(hits)], axis=1), words, offsets)
+    per_text = lambda marks: np.diff(np.concatenate([[0], np.cumsum(marks)])[offsets])
+    again = np.zeros(len(words), dtype=bool)
+    again[1:] = words[1:] == words[:-1]
+    again[offsets[:-1][np.diff(offsets) > 0]] = False
+    hits = per_text(np.isin(words, suspects))
+    return np.stack([np.log(count), np.sqrt(symbols / solid), np.sqrt(capitals / solid), np.sqrt(digits / solid),
+                     np.sqrt(marks / solid), np.log1p(solid / count), np.sqrt(per_text(again) / count), np.log1p(hits)], axis=1)
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarray:
@@ -61,47 +66,75 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarr
 
 def _labelled_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        _, words, offsets = text_features(batch["text"], np.empty(0, dtype=np.uint64))
+        words, offsets = word_hashes(batch["text"])
         own = [np.unique(words[a:b]).view(np.int64) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-        yield pa.RecordBatch.from_arrays([batch["bad"], pa.array(own, pa.list_(pa.int64()))], names=["bad", "words"])
+        yield pa.RecordBatch.from_arrays([batch["fold"], batch["bad"], pa.array(own, pa.list_(pa.int64()))], names=["fold", "bad", "words"])
 
 
-def _features_of(suspects: np.ndarray):
+def _features_of(suspects: list[np.ndarray]):
+    """Features of labelled texts, each with the suspect words of its fold."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = text_features(batch["text"], suspects)[0]
-            yield pa.RecordBatch.from_arrays([batch["bad"], pa.array(list(x), pa.list_(pa.float64()))], names=["bad", "x"])
+            for fold, words in enumerate(suspects):
+                part = batch.filter(pc.equal(batch["fold"], fold))
+                if part.num_rows:
+                    x = text_features(part["text"], words)
+                    yield pa.RecordBatch.from_arrays([part["bad"], pa.array(list(x), pa.list_(pa.float64()))], names=["bad", "x"])
     return run
 
 
 class TextModel:
-    """Suspect words and logistic weights, fitted on at most `sample` labelled documents."""
+    """Suspect words and logistic weights, fitted on at most `sample` labelled documents.
+
+    A word is suspect if most documents that hold it are bad, and so many that chance would not bring
+    it about for any of as many words; equal texts count once. A document's own words pass this test
+    more easily, so the weights are fitted with suspects that were found without the document's fold.
+    """
 
     def __init__(self, docs: DataFrame, labels: DataFrame, bad: str, id_col: str, text_col: str, sample: int) -> None:
         chosen = (labels.select(F.col(id_col).alias("__id"), F.expr(bad).alias("bad")).where("__id IS NOT NULL AND bad IS NOT NULL")
                   .withColumn("__turn", F.xxhash64("__id")).orderBy("__turn", "__id").limit(sample))
         texts = (docs.join(F.broadcast(chosen), docs[id_col] == chosen["__id"])
-                 .select("bad", F.col(text_col).cast("string").alias("text"), (F.col("__turn") % 2 == 0).alias("first")).checkpoint())
-        half = texts.where("first").select("bad", "text")
-        good, ill = (half.where(F.col("bad") == value).count() for value in (False, True))
-        share = (F.col("ill") + F.col("good")) / F.lit(max(1, good + ill))
-        gap = F.col("ill") / max(1, ill) - F.col("good") / max(1, good)
-        marked = (half.mapInArrow(_labelled_words, "bad boolean, words array<long>").select("bad", F.explode("words").alias("word"))
-                  .groupBy("word").agg(F.count_if("bad").alias("ill"), F.count_if(~F.col("bad")).alias("good"))
-                  .where((F.col("ill") >= 5) & (gap > MIN_Z * F.sqrt(share * (1 - share) * (1 / max(1, ill) + 1 / max(1, good))))))
-        self.suspects = np.sort(np.array([r["word"] for r in marked.select("word").collect()], dtype=np.int64).view(np.uint64))
-        rows = texts.where(~F.col("first")).select("bad", "text").mapInArrow(_features_of(self.suspects), "bad boolean, x array<double>").collect()
+                 .select("bad", F.col(text_col).cast("string").alias("text"))
+                 .withColumn("print", F.xxhash64("text")).withColumn("fold", F.pmod("print", F.lit(FOLDS)).cast("int")).checkpoint())
+        self.suspects, by_fold = self._suspect_words(texts.dropDuplicates(["print", "bad"]))
+        rows = texts.select("fold", "bad", "text").mapInArrow(_features_of(by_fold), "bad boolean, x array<double>").collect()
         y = np.array([r["bad"] for r in rows], dtype=float)
         both = bool(0 < y.sum() < len(y))
         self.weights = fit_logistic(np.array([r["x"] for r in rows]), y) if both else np.array([0.0] * len(FEATURES) + [-30.0])
         self.prior = float(y.mean()) if both else 0.0
 
+    @staticmethod
+    def _suspect_words(texts: DataFrame) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The suspect words of all texts, and those found without each fold."""
+        without = [F.lit(True), *(F.col("fold") != fold for fold in range(FOLDS))]
+        counts = [F.array(*(F.count_if(part & kind) for part in without)) for kind in (F.col("bad"), ~F.col("bad"))]
+        all_bad, all_good = texts.agg(*counts).first()
+        words = (texts.select("fold", "bad", "text").mapInArrow(_labelled_words, "fold int, bad boolean, words array<long>")
+                 .select("fold", "bad", F.explode("words").alias("word"))
+                 .groupBy("word").agg(counts[0].alias("ill"), counts[1].alias("good"))
+                 .where(F.col("ill")[0] + F.col("good")[0] >= MIN_COUNT).checkpoint())
+        least = math.log(max(2, words.count()))
+
+        def suspect(part: int) -> Column:
+            # Chernoff's bound: exp(-evidence) is the most that chance gives such a share or a higher one.
+            usual = min(max(all_bad[part] / max(1, all_bad[part] + all_good[part]), 1e-9), 1 - 1e-9)
+            ill, good = F.col("ill")[part], F.col("good")[part]
+            surprise = lambda n, expected: F.when(n > 0, n * F.log(n / ((ill + good) * expected))).otherwise(0.0)
+            evidence = surprise(ill, usual) + surprise(good, 1 - usual)
+            return (ill > good) & (ill > (ill + good) * usual) & (evidence > least)
+
+        found = words.select("word", F.array(*map(suspect, range(FOLDS + 1))).alias("parts")).where(F.exists("parts", lambda p: p)).collect()
+        hashes = np.array([r["word"] for r in found], dtype=np.int64).view(np.uint64)
+        parts = np.array([r["parts"] for r in found], dtype=bool).reshape(-1, FOLDS + 1)
+        return hashes[parts[:, 0]], [hashes[parts[:, 1 + fold]] for fold in range(FOLDS)]
+
     def bad_chance(self, texts: pa.Array) -> np.ndarray:
-        x = text_features(texts, self.suspects)[0]
+        x = text_features(texts, self.suspects)
         return 1 / (1 + np.exp(-np.clip(x @ self.weights[:-1] + self.weights[-1], -30, 30)))
 
 
-def _shrunk(groups: DataFrame, toward: str) -> "F.Column":
+def _shrunk(groups: DataFrame, toward: str) -> Column:
     """Expected bad share of groups (n, bad) shrunk to column `toward`, by the spread of their rates."""
     rate = F.col("bad") / F.col("n")
     noise = F.col(toward) * (1 - F.col(toward)) / F.col("n")
@@ -115,7 +148,7 @@ def classify_documents(docs: DataFrame, labels: DataFrame, bad: str = "quality =
     """Judge every document: its id, site and section, `text_bad`, `site_rate`, `section_rate`, `bad_chance`, `kept`.
 
     `labels` has ids and the columns of the SQL condition `bad`; at most `sample` of them, chosen by a
-    hash of the id, train the text model (half for its words, half for its weights). A document is
+    hash of the id, train the text model. A document is
     kept if its chance to be bad is at most a half. Unless labels name both good and bad documents,
     nothing speaks against any text. A text without words is never kept. Null sites and
     sections are groups of their own. Repeated rows are judged alike, one row each.
