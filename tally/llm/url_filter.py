@@ -3,8 +3,9 @@
 Each host gets a tree of path templates: going down segment by segment, values that make up a
 fair part of the branch stay, all others become the wildcard ``*``. Sibling templates whose
 labelled URLs are blocked at rates that don't differ by more than chance are merged, and a
-template is rejected when the blocked share of its labels, smoothed by the share over all
-labels, is high. URLs that a rule judges are the labels.
+template is rejected when the blocked share of its labels, smoothed by the shares of its branch,
+its host and all labels, is high; without labels of its own it has the value of its branch. URLs
+that a rule judges are the labels.
 """
 
 from __future__ import annotations
@@ -53,11 +54,11 @@ def match_rule(host: Column, path: Column, rules: Sequence[Rule]) -> tuple[Colum
 
 
 def _templates(paths: DataFrame) -> DataFrame:
-    """Add `parent` and `template` to rows (host, segments, n), generalising rare segment values.
+    """Add `template` to rows (host, segments, n), generalising rare segment values.
 
     Each level is checkpointed, as it is read three times by the next one.
     """
-    rows = paths.withColumns({"parent": F.lit(""), "template": F.lit("")}).checkpoint()
+    rows = paths.withColumn("template", F.lit("")).checkpoint()
     for depth in range(DEPTH):
         rows = rows.withColumn("segment", F.get("segments", F.lit(depth)))
         values = rows.where("segment IS NOT NULL").groupBy("host", "template", "segment").agg(F.sum("n").alias("count"))
@@ -67,36 +68,53 @@ def _templates(paths: DataFrame) -> DataFrame:
                 .select("host", "template", "segment", F.lit(True).alias("kept")))
         deeper = F.concat("template", F.lit("/"), F.when(F.col("kept"), F.col("segment")).otherwise(F.lit("*")))
         rows = (rows.join(kept, ["host", "template", "segment"], "left")
-                .withColumn("parent", F.when(F.col("segment").isNull(), F.col("parent")).otherwise(F.col("template")))
                 .withColumn("template", F.when(F.col("segment").isNull(), F.col("template")).otherwise(deeper))
                 .drop("kept").checkpoint())
     return rows.drop("segment")
 
 
 def _purities(templated: DataFrame) -> DataFrame:
-    """Smoothed blocked share of the labels of every template that has any, similar siblings merged."""
-    stats = (templated.groupBy("host", "parent", "template")
-             .agg(F.sum("blocked").alias("blocked"), F.sum("labelled").alias("labelled")).where("labelled > 0"))
-    siblings = Window.partitionBy("host", "parent").orderBy(F.col("blocked") / F.col("labelled"), "template")
+    """Smoothed blocked share of every template of the hosts that have labels.
+
+    A template's nodes are its host, each branch down to it, and the URLs that end there (written
+    with a last ``/``). Going down, the share of the labels outside the next node smooths the next
+    one's, so every label counts once and a node without labels has the value of its branch.
+    """
+    leaves = templated.groupBy("host", "template").agg(F.sum("blocked").alias("blocked"), F.sum("labelled").alias("labelled"))
+    parts = F.split("template", "/")
+    branches = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: F.array_join(F.slice(parts, F.lit(1), i), "/"))
+    nodes = leaves.select("*", F.posexplode(F.concat(branches, F.array(F.concat("template", F.lit("/"))))).alias("depth", "node"))
+    stats = (nodes.groupBy("host", "depth", "node").agg(F.sum("blocked").alias("blocked"), F.sum("labelled").alias("labelled"))
+             .where("labelled > 0").withColumn("parent", F.regexp_replace("node", "/[^/]*$", "")))
+    siblings = Window.partitionBy("host", "depth", "parent").orderBy(F.col("blocked") / F.col("labelled"), "node")
     before = lambda name: F.lag(name).over(siblings)
     pooled = (F.col("blocked") + before("blocked")) / (F.col("labelled") + before("labelled"))
     error = F.sqrt(pooled * (1 - pooled) * (1 / F.col("labelled") + 1 / before("labelled")))
     gap = F.col("blocked") / F.col("labelled") - before("blocked") / before("labelled")
     merged = (stats.withColumn("apart", F.coalesce(gap > SAME_Z * error, F.lit(False)).cast("int"))
               .withColumn("branch", F.sum("apart").over(siblings)))
-    branch = Window.partitionBy("host", "parent", "branch")
-    overall = stats.agg((F.sum("blocked") / F.sum("labelled")).alias("overall"))
-    return merged.join(F.broadcast(overall), F.lit(True)).select(
-        "host", "template", ((F.sum("blocked").over(branch) + SMOOTHING * F.col("overall"))
-                             / (F.sum("labelled").over(branch) + SMOOTHING)).alias("impurity"))
+    branch = Window.partitionBy("host", "depth", "parent", "branch")
+    merged = merged.select("host", "depth", "node", F.sum("blocked").over(branch).alias("blocked"),
+                           F.sum("labelled").over(branch).alias("labelled"))
+    path = (nodes.select("host", "template", "depth", "node").join(merged, ["host", "depth", "node"]).groupBy("host", "template")
+            .agg(F.sort_array(F.collect_list(F.struct("depth", "blocked", "labelled"))).alias("path"),
+                 F.max(F.col("node") == F.concat("template", F.lit("/"))).alias("own")))
+    outside = lambda node, i, name: node[name] - F.coalesce(F.get("path", i + 1)[name], F.lit(0))
+    rings = F.transform("path", lambda node, i: F.struct(
+        outside(node, i, "blocked").alias("blocked"), outside(node, i, "labelled").alias("labelled")))
+    impurity = F.aggregate(rings, F.col("overall"), lambda value, ring: (ring["blocked"] + SMOOTHING * value) / (ring["labelled"] + SMOOTHING))
+    overall = leaves.agg((F.sum("blocked") / F.sum("labelled")).alias("overall"))
+    return (path.join(F.broadcast(overall), F.lit(True))
+            .select("host", "template", F.when(F.col("own") | (F.col("overall") < 1), impurity).alias("impurity")))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], url_col: str = "url", max_impurity: float = 0.8) -> DataFrame:
     """Add `host`, `path`, `rule`, `template`, `impurity` and `verdict` to every row.
 
     The longest rule that fits decides. Without one, a URL is blocked if its template's `impurity`
-    exceeds `max_impurity`, else allowed; a template without labels has none and is allowed. Path
-    segments beyond the fourth don't count. A null URL or one without ``://`` has an empty host and
+    exceeds `max_impurity`, else allowed. A host without labels has none and is allowed, and so is a
+    template without labels where all labels there are block: nothing then tells a bad host from a
+    bad part of one. Path segments beyond the fourth don't count. A null URL or one without ``://`` has an empty host and
     path. Existing columns of these names are replaced, all others kept; repeated rows count as often
     as they occur.
     """
@@ -107,7 +125,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], url_col: str = "url", ma
              .withColumns({"segments": F.filter(F.split("path", "/"), lambda s: s != ""),
                            "labelled": F.when(F.col("given").isNotNull(), F.col("n")).otherwise(0),
                            "blocked": F.when(F.col("given") == "block", F.col("n")).otherwise(0)}))
-    templated = _templates(paths).select("host", "path", "parent", "template", "labelled", "blocked").checkpoint()
+    templated = _templates(paths).select("host", "path", "template", "labelled", "blocked").checkpoint()
     judged = (templated.join(_purities(templated), ["host", "template"], "left")
               .select(F.col("host").alias("__host"), F.col("path").alias("__path"), "template", "impurity"))
     learned = F.when(F.col("impurity") > max_impurity, F.lit("block")).otherwise(F.lit("allow"))

@@ -43,6 +43,19 @@ def test_templates_with_mostly_blocked_labels_are_rejected(spark):
     assert (found["http://h.net/tag/0"].verdict, found["http://h.net/news/5"].verdict) == ("block", "allow")
 
 
+def test_templates_without_labels_take_the_value_of_their_branch_and_host(spark):
+    rules = [url_filter.Rule("bad.net", "/a/", "block"), url_filter.Rule("bad.net", "/b/", "block"), url_filter.Rule("good.net", "/a/", "allow"),
+             url_filter.Rule("mixed.net", "/x/a/", "block"), url_filter.Rule("mixed.net", "/y/", "allow")]
+    urls = [f"http://{host}/{part}/{i}" for host in ("bad.net", "good.net", "new.net") for part in "abc" for i in range(60)]
+    urls += [f"http://mixed.net/{part}/{i}" for part in ("x/a", "x/b", "y", "z") for i in range(60)]
+    found = _judged(spark, urls, rules)
+    verdicts = {part: found[f"http://{part}/7"].verdict for part in ("bad.net/c", "good.net/c", "new.net/c", "mixed.net/x/b", "mixed.net/z")}
+    assert verdicts == {"bad.net/c": "block", "good.net/c": "allow", "new.net/c": "allow", "mixed.net/x/b": "block", "mixed.net/z": "allow"}
+    assert found["http://new.net/c/7"].impurity is None and 0 < found["http://good.net/c/7"].impurity < 0.2
+    only_blocked = _judged(spark, urls, rules[:1])
+    assert (only_blocked["http://bad.net/a/7"].verdict, only_blocked["http://bad.net/c/7"].verdict) == ("block", "allow")
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style><script>var a="</p><p>no";</script></head><body>
 <header class="site-header"><div class="logo">Site</div><nav><ul><li><a href=/>Home</a><li><a href=/b>B</a></ul></nav></header>
 <div id="cookie-notice">We use cookies</div><div class="wrap"><div class="post"><h1>A &lt;b&gt; title</h1><!-- <p>hidden</p> -->
