@@ -143,21 +143,28 @@ def _whole_sets(width: int):
     return run
 
 
-def _families(classes: DataFrame, percent: int) -> DataFrame:
-    """Groups of classes that may hold links, as (node, component)."""
+def _block_tokens(classes: DataFrame, percent: int) -> DataFrame:
+    """The hashes by which each class meets others, as (token, common) with the class's id, size and bitmap."""
     tokens = classes.select("id", F.explode("tokens").alias("token"))
     counts = tokens.groupBy("token").count().where("count > 1")
     shared = (tokens.join(counts, "token").groupBy("id")
               .agg(F.collect_list("token").alias("shared"),
                    F.collect_list(F.when(F.col("count") > BLOCK, F.col("token"))).alias("frequent")))
+    # Both parts keep the order of `tokens`, which is the same for all sets; a gathered array has none.
     rare = F.filter("tokens", lambda t: ~F.array_contains("frequent", t))
+    frequent = F.filter("tokens", lambda t: F.array_contains("frequent", t))
     prefix = (F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100) + 1).cast("int")
     chosen = (F.when(F.col("n_shingles") <= STORED, F.slice(F.concat("rare", "frequent"), F.lit(1), prefix))
               .when(F.size("rare") >= SAMPLE, F.slice("rare", 1, SAMPLE)).otherwise(F.col("tokens")))
-    rows = (classes.join(shared, "id").withColumn("rare", rare)
+    return (classes.join(shared, "id").withColumns({"rare": rare, "frequent": frequent})
             .select("id", "n_shingles", "bitmap", "frequent",
                     F.explode(F.array_intersect(chosen, "shared")).alias("token"))
             .withColumn("common", F.array_contains("frequent", F.col("token"))).drop("frequent"))
+
+
+def _families(classes: DataFrame, percent: int) -> DataFrame:
+    """Groups of classes that may hold links, as (node, component)."""
+    rows = _block_tokens(classes, percent)
     blocks = (rows.where(~F.col("common")).select("token", "id", "n_shingles", "bitmap")
               .repartition("token").sortWithinPartitions("token")
               .mapInArrow(_possible_links(percent), "a long, b long"))

@@ -58,6 +58,18 @@ def test_groups_equal_those_of_all_pairs(spark, near_copies, monkeypatch, block,
     assert found == _brute_force(near_copies)
 
 
+def test_short_sets_choose_frequent_hashes_in_one_order(spark, monkeypatch):
+    rng = random.Random(13)
+    pool = [rng.getrandbits(64) - (1 << 63) for _ in range(25)]
+    sets = {i: [t for t in pool if t in kept] for i in range(40) for kept in [set(rng.sample(pool, 20))]}
+    monkeypatch.setattr(ngram_join, "BLOCK", 3)
+    classes = spark.createDataFrame([(i, 20, tokens, b"") for i, tokens in sets.items()], "id long, n_shingles long, tokens array<long>, bitmap binary")
+    chosen = {i: set() for i in sets}
+    for r in ngram_join._block_tokens(classes, 75).collect():
+        chosen[r.id].add(r.token)
+    assert chosen == {i: set(tokens[:6]) for i, tokens in sets.items()}
+
+
 def test_odd_documents_have_groups_of_their_own(spark):
     docs = spark.createDataFrame(odd_documents(), DOCS)
     rows = sorted(map(tuple, ngram_join.similar_documents(docs).collect()), key=lambda r: (r[0] is None, r))
