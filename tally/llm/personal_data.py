@@ -1,11 +1,13 @@
 """Find personal data: fixed patterns first, then identifiers that stand in the same contexts.
 
-The contextual part is a bootstrap. A label such as ``Customer no:`` or ``phone =`` before a token
-with a digit is a lexical pattern, and the token an instance of it. Instances that the fixed
-patterns recognise are the seeds. Patterns are scored by the share of their instances that are
-known identifiers, other instances by the best pattern they occur in, and the scores go back and
-forth along this graph for a few rounds. Instances of patterns of high confidence are reported as
-kind `context`. Everything runs on built-in functions; instances are counted, never gathered.
+The contextual part is a bootstrap. The identifiers that the fixed patterns recognise are the
+seeds, and the one to three words before each, such as ``phone:`` or ``call me at``, are lexical
+patterns. Whatever else follows these words is an instance of them too: a number or token that may
+be an identifier, or a plain word, which counts against the pattern. Patterns are scored by the
+share of their instances that are known identifiers, other instances by the best pattern they occur
+in, and the scores go back and forth along this graph for a few rounds. Instances of patterns of
+high confidence are reported as kind `context`. Everything runs on built-in functions; instances
+are counted, never gathered.
 """
 
 from __future__ import annotations
@@ -22,8 +24,13 @@ IP = r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone")
-# A word that ends in a label sign, or a word and a sign by itself, then a token with a digit.
-LABELLED = r"(?<!\S)(?:\S++\s++(?=[:=#]++\s))?\S++(?<=[:=#])\s++[^\s0-9]*+[0-9]\S*+"
+# Tokens that may be identifiers: digit groups with single blanks between them, or else a token with a digit or @.
+GROUP = r"[+(]*+[0-9][0-9().-]*+(?![^\s,;!?\"'\]}])"
+CANDIDATE = rf"(?<![^\s:=#])(?:{GROUP}(?:\x20{GROUP})*+|[^\s:=#0-9@]*+[0-9@]\S*+)"
+# Words of a pattern, and how many characters before a match are searched for them.
+MAX_WORDS = 3
+REACH = 200
+_SPANS = "array<struct<start:int,end:int,match:string,before:string>>"
 ROUNDS = 3
 MIN_SEEDS = 5
 CONFIDENCE = 0.8
@@ -53,21 +60,30 @@ _HINT = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"(?:[0-9][\x20-]?){15}[0-
 
 
 def _located(text: Column, pattern: str) -> Column:
-    """All matches of a pattern as (start, end, match), in code points, end exclusive."""
-    between = F.transform(F.split(text, pattern, -1), F.length)
+    """All matches of a pattern as (start, end, match, before), in code points, end exclusive."""
+    between = F.transform(F.split(text, pattern, -1), lambda gap: F.struct(F.length(gap).alias("n"), F.substring(gap, -REACH, REACH).alias("tail")))
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    empty = F.array().cast("array<struct<start:int,end:int,match:string>>")
+    empty = F.array().cast(_SPANS)
     return F.aggregate(
-        F.arrays_zip(between.alias("gap"), matches.alias("match")), F.struct(F.lit(0).alias("at"), empty.alias("found")),
+        F.arrays_zip(between.alias("gap"), matches.alias("match")),
+        F.struct(F.lit(0).alias("at"), F.lit("").alias("last"), empty.alias("found")),
         lambda state, piece: F.when(piece["match"].isNull(), state).otherwise(F.struct(
-            (state["at"] + piece["gap"] + F.length(piece["match"])).alias("at"),
+            (state["at"] + piece["gap"]["n"] + F.length(piece["match"])).alias("at"),
+            piece["match"].alias("last"),
             F.concat(state["found"], F.array(F.struct(
-                (state["at"] + piece["gap"]).alias("start"),
-                (state["at"] + piece["gap"] + F.length(piece["match"])).alias("end"),
-                piece["match"].alias("match")))).alias("found"))),
+                (state["at"] + piece["gap"]["n"]).alias("start"),
+                (state["at"] + piece["gap"]["n"] + F.length(piece["match"])).alias("end"),
+                piece["match"].alias("match"),
+                F.concat(state["last"], piece["gap"]["tail"]).alias("before")))).alias("found"))),
         lambda state: state["found"])
 
 
+def _words(text: Column) -> Column:
+    """Lower-cased words; a label sign belongs to the word before it, with or without blanks around it."""
+    joined = F.regexp_replace(F.lower(text), r"\s++(?=[:=#])", "")
+    return F.split(F.trim(F.regexp_replace(joined, r"(?<=[:=#])(?![\s:=#])|\s++", " ")), " ")
+
+
 def _written(kind: str, spans: Column) -> Column:
     return F.transform(spans, lambda s: F.concat_ws(":", F.lit(kind), s["start"], s["end"]))
 
@@ -77,26 +93,47 @@ def _valid(kind: str) -> Column:
 
 
 def fixed_spans(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add an array (start, end, match) for each of `KINDS`, and `labelled` for tokens after labels.
+    """Add an array (start, end, match, before) for each of `KINDS`, and `others` for tokens that may be identifiers.
 
     Matches are leftmost and don't overlap within a kind; ones that break the kind's rule (address
     parts, check digit, number of digits) are dropped. Positions count code points.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    none = F.array().cast("array<struct<start:int,end:int,match:string>>")
+    none = F.array().cast(_SPANS)
     found = docs.withColumns({kind: F.when(text.rlike(_HINT[kind]), _located(text, _PATTERN[kind])).otherwise(none)
                               for kind in KINDS})
-    found = found.withColumn("labelled", F.when(text.rlike(r"[:=#]\s++[^\s0-9]*+[0-9]"), _located(text, LABELLED)).otherwise(none))
+    found = found.withColumn("others", F.when(text.rlike("[0-9@]"), _located(text, CANDIDATE)).otherwise(none))
     return found.withColumns({kind: _valid(kind) for kind in KINDS})
 
 
-def _confident_patterns(instances: DataFrame) -> DataFrame:
-    """Patterns whose instances are nearly all identifiers, from rows (pattern, token, seed)."""
+def _instances(spans: DataFrame) -> DataFrame:
+    """Rows (id, span) by each pattern before the span: id, start, end, token and pattern."""
+    words = spans.select("id", "span.start", "span.end", F.col("span.match").alias("token"), _words(F.col("span.before")).alias("words"))
+    patterns = F.array_distinct(F.array(*(F.array_join(F.slice("words", -k, k), " ") for k in range(1, MAX_WORDS + 1))))
+    return words.select("id", "start", "end", "token", F.explode(patterns).alias("pattern")).where("pattern != ''")
+
+
+def _plain_words(texts: DataFrame, patterns: DataFrame) -> DataFrame:
+    """About how many different words without digit or @ follow each pattern, as (pattern, words)."""
+    last = patterns.select(F.substring_index("pattern", " ", -1).alias("w1")).distinct()
+    # Each word next to the ones before it, so that no row carries its whole text.
+    shifted = [F.concat(F.array_repeat(F.lit(""), k), F.col("all")).alias(f"w{k}") for k in range(MAX_WORDS + 1)]
+    following = (texts.select(_words(F.coalesce("text", F.lit(""))).alias("all")).select(*shifted)
+                 .select(F.explode(F.arrays_zip(*(f"w{k}" for k in range(MAX_WORDS + 1)))).alias("at")).select("at.*")
+                 .where("w0 IS NOT NULL AND w1 != ''").join(F.broadcast(last), "w1").where(~F.col("w0").rlike("[0-9@]")))
+    before = F.array(*(F.when(F.col(f"w{k}") != "", F.concat_ws(" ", *(f"w{i}" for i in range(k, 0, -1)))) for k in range(1, MAX_WORDS + 1)))
+    return (following.select(F.col("w0").alias("word"), F.explode(before).alias("pattern")).join(F.broadcast(patterns), "pattern")
+            .groupBy("pattern").agg(F.approx_count_distinct("word").alias("words")))
+
+
+def _confident_patterns(instances: DataFrame, words: DataFrame) -> DataFrame:
+    """Patterns whose instances are nearly all identifiers, from rows (pattern, token, seed) and (pattern, words)."""
     edges = (instances.groupBy("pattern", "token").agg(F.max(F.col("seed").cast("double")).alias("seed"))).checkpoint()
     scored = edges.withColumn("score", F.col("seed"))
     for _ in range(ROUNDS):
-        patterns = scored.groupBy("pattern").agg(
-            (F.sum("score") / (F.count("*") + 1)).alias("confidence"), F.sum("seed").alias("seeds"))
+        patterns = (scored.groupBy("pattern").agg(F.sum("score").alias("score"), F.count("*").alias("n"), F.sum("seed").alias("seeds"))
+                    .join(words, "pattern", "left")
+                    .select("pattern", "seeds", (F.col("score") / (F.col("n") + F.coalesce("words", F.lit(0)) + 1)).alias("confidence")))
         best = (edges.join(patterns, "pattern").groupBy("token")
                 .agg(F.max(F.when(F.col("seeds") >= MIN_SEEDS, F.col("confidence")).otherwise(0.0)).alias("best")))
         scored = (edges.join(best, "token")
@@ -113,19 +150,22 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     repeat an id share the contextual spans found for it; other columns are ignored.
     """
     checkpoint_dir(docs.sparkSession)
-    found = (fixed_spans(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
-             .drop("text").checkpoint())
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    found = fixed_spans(texts).drop("text").checkpoint()
     fixed = F.concat(*(F.col(kind) for kind in KINDS))
-    token = F.rtrim(F.regexp_extract(F.col("span.match"), r"\S+$", 0), F.lit(".,;:!?\"')]}"))
-    tail = F.length(F.regexp_extract(F.col("span.match"), r"\S+$", 0))
-    instances = (found.where(F.size("labelled") > 0).select("id", fixed.alias("fixed"), F.explode("labelled").alias("span"))
-                 .select("id", "fixed", token.alias("token"), (F.col("span.end") - tail).cast("int").alias("start"),
-                         F.lower(F.regexp_extract("span.match", r"^(.*?)\s+\S+$", 1)).alias("pattern"))
-                 .withColumn("end", F.col("start") + F.length("token"))
-                 .withColumn("seed", F.exists("fixed", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start"))))
-                 .drop("fixed").checkpoint())
-    added = (instances.where(~F.col("seed")).join(_confident_patterns(instances), "pattern").groupBy("id")
-             .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("context")))
+    seeds = _instances(found.select("id", F.explode(fixed).alias("span")))
+    patterns = (seeds.groupBy("pattern", "token").count().groupBy("pattern").agg(F.count("*").alias("seeds"))
+                .where(F.col("seeds") >= MIN_SEEDS).select("pattern").checkpoint())
+    # A run of digit groups may go on into a fixed match; it ends before it, and is none if it starts in one.
+    cut = F.array_min(F.transform(F.filter("fixed", lambda s: s["end"] > F.col("span.start")), lambda s: s["start"]))
+    token = F.rtrim(F.substring(F.col("span.match"), F.lit(1), F.coalesce(cut, F.col("span.end")) - F.col("span.start")), F.lit(" .,;:!?\"')]}"))
+    others = (found.select("id", fixed.alias("fixed"), F.explode("others").alias("span")).withColumn("token", token).where("token != ''")
+              .select("id", F.struct("span.start", (F.col("span.start") + F.length("token")).alias("end"),
+                                     F.col("token").alias("match"), "span.before").alias("span")))
+    instances = (_instances(others).withColumn("seed", F.lit(False)).union(seeds.withColumn("seed", F.lit(True)))
+                 .join(F.broadcast(patterns), "pattern").checkpoint())
+    added = (instances.where(~F.col("seed")).join(_confident_patterns(instances, _plain_words(texts, patterns).checkpoint()), "pattern")
+             .groupBy("id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("context")))
     base = F.array_join(F.concat(*(_written(kind, F.col(kind)) for kind in KINDS)), ",")
     context = F.array_join(_written("context", F.col("context")), ",")
     return (found.join(added, "id", "left").select(
