@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import (decontamination, html_text, mixing, ngram_join, personal_data, quality_classifier,
-                       quality_rules, sharding, url_filter, warc)
+from tally.llm import (collocations, common_lines, decontamination, html_text, mixing, ngram_join,
+                       personal_data, quality_classifier, quality_rules, sharding, url_filter, warc)
 from tally.workspace import fresh_folder
 
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -92,3 +92,15 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Chance of every document to be of bad quality or toxic, and whether it is kept."""
     return quality_classifier.classify_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def common_line_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of every document, how many of them stand in ten or more documents, and the digest of the text without those."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return common_lines.drop_common_lines(docs).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of two or three words in each language that go beyond chance the most."""
+    return collocations.mine_collocations(_table(spark, folder, "documents"))

@@ -6,6 +6,7 @@ return. Hashes are 64 bits wide, depend only on the text, and are the same on ev
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -25,8 +26,8 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
-_BLANK = np.zeros(256, dtype=bool)
-_BLANK[[0x20, *range(0x09, 0x0E)]] = True
+BLANK_BYTES = np.zeros(256, dtype=bool)
+BLANK_BYTES[[0x20, *range(0x09, 0x0E)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -43,20 +44,41 @@ def _powers(base: np.uint64, count: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
+def span_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the spans of some bytes, A-Z lower-cased; ends are included, and no span is empty."""
+    size = _PIECE << max(0, (len(raw) - 1).bit_length() - _PIECE.bit_length() + 1)
+    sums = np.cumsum(_LOWER_VALUES[raw] * _powers(_BASE, size)[: len(raw)], dtype=np.uint64)
+    before = np.where(starts > 0, sums[starts - 1], np.uint64(0))
+    hashes = (sums[ends] - before) * _powers(_INVERSE, size)[starts]
+    return mix(hashes + (ends - starts).astype(np.uint64))
+
+
+def line_pieces(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The bytes of all texts joined by line feeds, in pieces of about a million that hold whole lines.
+
+    A null text is an empty line. Pieces come without the line feed that ends them.
+    """
+    raw = np.frombuffer("\n".join(texts.fill_null("").to_pylist()).encode(), dtype=np.uint8)
+    at = 0
+    while at <= len(raw):
+        end = at + _PIECE
+        while end < len(raw) and not (raw[end : end + _PIECE] == 10).any():
+            end += _PIECE
+        end = end + int(np.argmax(raw[end : end + _PIECE] == 10)) if end < len(raw) else len(raw)
+        yield raw[at:end]
+        at = end + 1
+
+
 def _piece_hashes(raw: np.ndarray, inner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and hashes of the words of some bytes, in which new texts begin at `inner`."""
-    solid = ~_BLANK[raw]
+    solid = ~BLANK_BYTES[raw]
     opens, closes = solid.copy(), solid.copy()
     opens[1:] &= ~solid[:-1]
     closes[:-1] &= ~solid[1:]
     opens[inner] = solid[inner]
     closes[inner - 1] = solid[inner - 1]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes)
-    size = _PIECE << max(0, (len(raw) - 1).bit_length() - _PIECE.bit_length() + 1)
-    sums = np.cumsum(_LOWER_VALUES[raw] * _powers(_BASE, size)[: len(raw)], dtype=np.uint64)
-    before = np.where(starts > 0, sums[starts - 1], np.uint64(0))
-    hashes = (sums[ends] - before) * _powers(_INVERSE, size)[starts]
-    return starts, mix(hashes + (ends - starts).astype(np.uint64))
+    return starts, span_hashes(raw, starts, ends)
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -73,9 +95,9 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     starts, hashes, at = [], [], 0
     while at < len(raw):
         end = at + _PIECE
-        while end < len(raw) and not _BLANK[raw[end : end + 4096]].any():
+        while end < len(raw) and not BLANK_BYTES[raw[end : end + 4096]].any():
             end += 4096
-        end = min(len(raw), end + int(np.argmax(_BLANK[raw[end : end + 4096]])) if end < len(raw) else end)
+        end = min(len(raw), end + int(np.argmax(BLANK_BYTES[raw[end : end + 4096]])) if end < len(raw) else end)
         inner = bounds[np.searchsorted(bounds, at, "right") : np.searchsorted(bounds, end)] - at
         found, own = _piece_hashes(raw[at:end], inner)
         starts.append(found + at)
