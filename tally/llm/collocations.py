@@ -1,6 +1,7 @@
 """Phrases whose words occur together more often than they would by chance, for each language.
 
-1. The words of every language are counted.
+1. The words of every language are counted. No phrase can be more frequent than its words, so those
+   of rare words aren't looked at: a filter of fixed size lets all frequent words pass and few others.
 2. Each task builds a weighted acyclic automaton from every few million words it reads. The
    automata are cut by ranges of their two-word prefixes, and the parts of a range are united in one
    task, which adds up their counts. There are as many ranges as the number of words calls for.
@@ -26,8 +27,10 @@ from tally.llm.count_automaton import TYPES, CountAutomaton, by_prefix, from_wor
 from tally.llm.shingles import line_pieces, mix, span_hashes
 from tally.workspace import fresh_folder, ship_package
 
-SHARD_WORDS = 1 << 22
+SHARD_WORDS = 1 << 21
 RANGE_WORDS = 1 << 21
+# Bits of the filter of words that are frequent enough; 16 MB whatever the corpus.
+FILTER_BITS = 1 << 27
 # Characters that end a phrase, and those between words.
 _ENDS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _GAPS = _ENDS | np.isin(np.arange(256), list(b" \t"))
@@ -70,10 +73,32 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["lang", "word", "id", "count"])
 
 
-def _build_automata(ranges: int):
+def _frequent_bits(words: DataFrame) -> np.ndarray:
+    """A bit for each word id modulo `FILTER_BITS`, 64 to an element."""
+    bit = F.pmod("id", F.lit(FILTER_BITS))
+    found = (words.select((bit / 64).cast("int").alias("at"), F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int")).alias("bit"))
+             .groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow())
+    bits = np.zeros(FILTER_BITS // 64, dtype=np.int64)
+    bits[found["at"].to_numpy()] = found["bits"].to_numpy()
+    return bits.view(np.uint64)
+
+
+def _frequent_words(shard: list[tuple], bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and phrase numbers of the words that pass the filter; a phrase ends at each of the others."""
+    words, phrases = [], []
+    for *_, hashes, numbers in shard:
+        at = hashes % np.uint64(FILTER_BITS)
+        passed = (bits[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
+        words.append(hashes[passed])
+        phrases.append((numbers + np.cumsum(~passed))[passed])
+    starts = np.cumsum([0, *(int(p[-1]) + 1 if len(p) else 0 for p in phrases)])
+    return np.concatenate(words), np.concatenate([p + start for p, start in zip(phrases, starts, strict=False)])
+
+
+def _build_automata(ranges: int, bits):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches):
-            whole = from_words(np.concatenate([part[4] for part in shard]), np.concatenate([part[5] for part in shard]))
+            whole = from_words(*_frequent_words(shard, bits.value))
             for number, part in by_prefix(whole, ranges):
                 fields = [pa.array([field.astype(kind).tobytes()], pa.binary()) for field, kind in zip(part, TYPES, strict=True)]
                 yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), *fields], names=["range", *CountAutomaton._fields])
@@ -140,7 +165,8 @@ def mine_collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "
     every = spark.read.parquet(f"{folder}/words")
     totals, words = every.groupBy("lang").agg(F.sum("count").alias("n")), every.where(F.col("count") >= min_count)
     ranges = 1 + (every.agg(F.sum("count")).first()[0] or 0) // RANGE_WORDS
-    (texts.mapInArrow(_build_automata(ranges), _PARTS).repartition("range").sortWithinPartitions("range")
+    bits = spark.sparkContext.broadcast(_frequent_bits(words))
+    (texts.mapInArrow(_build_automata(ranges, bits), _PARTS).repartition("range").sortWithinPartitions("range")
      .mapInArrow(_unite(min_count), "w1 long, w2 long, w3 long, a long").write.parquet(f"{folder}/phrases"))
     phrases = spark.read.parquet(f"{folder}/phrases")
     inner = F.explode(F.array(F.struct("w1", "w2"), F.struct(F.col("w2").alias("w1"), F.col("w3").alias("w2"))))
