@@ -2,7 +2,7 @@
 
 1. The words of every language are counted. No phrase can be more frequent than its words, so those
    of rare words aren't looked at: a filter of fixed size lets all frequent words pass and few others.
-2. Each task builds a weighted acyclic automaton from every few million words it reads. The
+2. Each task builds a weighted acyclic automaton from every half a million words it reads. The
    automata are cut by ranges of their two-word prefixes, and the parts of a range are united in one
    task, which adds up their counts. There are as many ranges as the number of words calls for.
 3. The phrases found often enough are composed with the counts of their parts, which are phrases or
@@ -27,7 +27,7 @@ from tally.llm.count_automaton import TYPES, CountAutomaton, by_prefix, from_wor
 from tally.llm.shingles import line_pieces, mix, span_hashes
 from tally.workspace import fresh_folder, ship_package
 
-SHARD_WORDS = 1 << 21
+SHARD_WORDS = 1 << 19
 RANGE_WORDS = 1 << 21
 # Bits of the filter of words that are frequent enough; 16 MB whatever the corpus.
 FILTER_BITS = 1 << 27
@@ -50,7 +50,7 @@ def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple]]:
                     continue
                 numbers = phrase + np.cumsum(_ENDS[raw])[starts]
                 phrase = int(numbers[-1]) + 1
-                held.append((lang, raw, starts, ends, mix(span_hashes(raw, starts, ends) ^ salt), numbers))
+                held.append((lang, raw, starts.astype(np.int32), ends.astype(np.int32), mix(span_hashes(raw, starts, ends) ^ salt), numbers))
                 size += len(starts)
                 if size >= SHARD_WORDS:
                     yield held
