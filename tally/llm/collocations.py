@@ -28,7 +28,7 @@ from tally.llm.shingles import line_pieces, mix, span_hashes
 from tally.workspace import fresh_folder, ship_package
 
 SHARD_WORDS = 1 << 19
-RANGE_WORDS = 1 << 21
+RANGE_WORDS = 1 << 19
 # Bits of the filter of words that are frequent enough; 16 MB whatever the corpus.
 FILTER_BITS = 1 << 27
 # Characters that end a phrase, and those between words.
