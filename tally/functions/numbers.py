@@ -41,8 +41,8 @@ def truncate_to_long(value) -> Column:
 
 
 def exact_sum(column) -> Column:
-    """Sum of 64-bit integers, exact on the way; raises an error if the total exceeds 64 bits."""
-    return truncate_to_long(F.sum(_col(column).cast("decimal(19,0)")))
+    """Sum of whole numbers, exact on the way; raises an error if the total exceeds 64 bits."""
+    return truncate_to_long(F.sum(_col(column).cast("decimal(28,0)")))
 
 
 def line_value(quantity, unit_price) -> Column:

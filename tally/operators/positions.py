@@ -5,7 +5,7 @@ slice of the order whatever the group sizes. The per-slice counts (a table of at
 partitions x groups rows) are prefix-summed into slice offsets; a row's position is its
 slice's offset plus its position inside the slice. The range assignment is checkpointed to
 the shared checkpoint folder, so local numbering and offsets always see the same slices,
-even when tasks are retried.
+even when tasks are retried. There are enough slices for none to hold much more than `SLICE_ROWS` rows.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tally.operators.joins import join_null_safe
 from tally.workspace import checkpoint_dir
 
+SLICE_ROWS = 1_000_000
+
 
 def _slices(df: DataFrame, group_cols, order, weight: str | None):
     """Range-partitioned, checkpointed rows tagged with ``_slice`` and ``_w``, and the slice
@@ -21,8 +23,10 @@ def _slices(df: DataFrame, group_cols, order, weight: str | None):
     ``_group_total``."""
     spark = df.sparkSession
     checkpoint_dir(spark)
+    df = df.checkpoint(eager=True)
     configured = str(spark.conf.get("spark.sql.shuffle.partitions"))
-    slices = int(configured) if configured.isdigit() else spark.sparkContext.defaultParallelism
+    slices = max(int(configured) if configured.isdigit() else spark.sparkContext.defaultParallelism,
+                 -(-df.count() // SLICE_ROWS))
     key = [F.asc_nulls_first(c) for c in group_cols] + list(order)
     w = (F.col(weight) if weight else F.lit(1)).cast("long")
     ranged = (df.withColumn("_w", w)

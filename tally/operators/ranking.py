@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tally.operators.joins import join_null_safe
 from tally.operators.positions import ordered_positions
+from tally.workspace import checkpoint_dir
 
 
 def top_n_with_ties(df: DataFrame, group_cols, measure: str, n: int,
@@ -27,6 +28,8 @@ def rank_all(df: DataFrame, group_cols, measure: str, rank_col: str = "rank") ->
     (group, measure) values are counted (collapsing heavy ties), positioned by a range
     partitioned prefix sum (``ordered_positions``) and joined back.
     """
+    checkpoint_dir(df.sparkSession)
+    df = df.checkpoint(eager=True)
     values = df.groupBy(*group_cols, measure).agg(F.count(F.lit(1)).alias("_ties"))
     positioned = ordered_positions(values, group_cols, [F.desc_nulls_last(measure)], weight="_ties")
     ranks = positioned.select(*group_cols, measure,

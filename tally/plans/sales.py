@@ -26,12 +26,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tally import schemas
-from tally.functions import amount, exact_sum, line_value, normalized_name, truncate_to_long, utc_day
+from tally.functions import amount, exact_sum, normalized_name, truncate_to_long, utc_day
 from tally.operators import (
     approx_distinct_with_total, approx_quantiles, heavy_hitters, leading_rows,
     positional_percentiles, top_n_with_ties,
 )
-from tally.sources.registers import current_files, parse_documents
+from tally.operators.joins import BROADCAST_ROW_LIMIT
+from tally.sources.registers import current_files, is_data_file, parse_documents, stale_deliveries
 from tally.workspace import checkpoint_dir
 
 ITEM_COLUMNS = ["file_id", "register_id", "purchase_pos", "item_pos", "quantity", "product", "unit_price"]
@@ -101,8 +102,32 @@ def items(docs: DataFrame) -> DataFrame:
 
 
 def valued_lines(docs: DataFrame) -> DataFrame:
-    """Item rows plus line_total, keeping closed_at for day-level reports."""
-    return _items(docs).withColumn("line_total", line_value("quantity", "unit_price"))
+    """Item rows plus ``sold`` (the quantity as a number) and line_total, keeping closed_at for
+    day-level reports.
+
+    Numbers, product and whole value are columns of their own, so that each is computed once.
+    """
+    numbers = _items(docs).withColumns({"sold": amount("quantity"), "_price": amount("unit_price")})
+    return (numbers.withColumn("_value", F.col("sold") * F.col("_price"))
+                   .withColumn("line_total", truncate_to_long("_value")).drop("_price", "_value"))
+
+
+def lines_to_total(files: DataFrame, broadcast_row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Rows whose ``sold`` and ``line_total`` add up to the totals of registers and products.
+
+    Up to ``broadcast_row_limit`` superseded deliveries are dropped before parsing, and the rows are
+    the item lines. Beyond it every delivery is reduced to its totals per register and product where
+    it is read, and those of superseded ones are dropped then: bodies are never shuffled.
+    """
+    stale = stale_deliveries(files, broadcast_row_limit)
+    data = files.where(is_data_file())
+    if stale.count() <= broadcast_row_limit:
+        return valued_lines(parse_documents(data.join(F.broadcast(stale), "file_id", "left_anti")))
+    per_file = (valued_lines(parse_documents(data)).groupBy("file_id", "register_id", "product")
+                .agg(F.sum("sold").alias("sold"), F.sum(F.col("line_total").cast("decimal(19,0)")).alias("line_total")))
+    # An anti join would be moved below the aggregate, onto every item line.
+    return (per_file.join(stale.withColumn("_stale", F.lit(True)), "file_id", "left")
+                    .where(F.col("_stale").isNull()).drop("_stale"))
 
 
 def line_totals(lines: DataFrame) -> DataFrame:
@@ -125,7 +150,9 @@ def purchase_totals(docs: DataFrame) -> DataFrame:
     """
     exploded = well_formed(docs).select(
         "file_id", "register_id", F.posexplode("purchases").alias("purchase_pos", "_purchase"))
-    values = F.transform("_purchase", lambda it: line_value(it["cantidad"], it["precio_unitario"]))
+    # One step each for the product and the whole value, so that the product is computed once.
+    products = F.transform("_purchase", lambda it: amount(it["cantidad"]) * amount(it["precio_unitario"]))
+    values = F.transform(products, truncate_to_long)
     # Summed as a 38-digit decimal, then narrowed.
     wide = "decimal(38,0)"
     total = F.aggregate(values, F.lit(None).cast(wide),
@@ -145,7 +172,7 @@ def basket_sizes(purchase_rows: DataFrame) -> DataFrame:
 
 def _units():
     """Exact sum of parsed quantities, truncated after summing."""
-    return truncate_to_long(F.sum(amount("quantity"))).alias("units")
+    return truncate_to_long(F.sum("sold")).alias("units")
 
 
 def _revenue(name: str = "revenue"):
@@ -181,6 +208,18 @@ def sales_summary(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return totals, products
 
 
+def document_lines(docs: DataFrame) -> DataFrame:
+    """Valued item lines of all documents, malformed ones too; a document without items has one row
+    with ``is_item`` false, so that every file is seen."""
+    by_purchase = docs.select("file_id", "file_name", "arrived_at", "closed_at", "malformed", "register_id",
+                              F.explode_outer("purchases").alias("_purchase"))
+    rows = by_purchase.select("*", F.posexplode_outer("_purchase").alias("_pos", "_item"))
+    return (rows.withColumns({"product": F.col("_item.nombre"), "sold": amount("_item.cantidad"), "_price": amount("_item.precio_unitario")})
+                .withColumn("_value", F.col("sold") * F.col("_price"))
+                .select("file_id", "file_name", "arrived_at", "closed_at", "malformed", "register_id", "product", "sold",
+                        truncate_to_long("_value").alias("line_total"), F.col("_pos").isNotNull().alias("is_item")))
+
+
 def job_summary(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Register totals, product totals and the malformed-file list from one parse.
 
@@ -193,24 +232,15 @@ def job_summary(docs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     Returns (register totals, product totals, malformed files).
     """
     checkpoint_dir(docs.sparkSession)
-    by_purchase = docs.select("file_id", "file_name", "arrived_at", "malformed", "register_id",
-                              F.explode_outer("purchases").alias("_purchase"))
-    rows = by_purchase.select("*", F.posexplode_outer("_purchase").alias("_pos", "_item"))
-    is_item = F.col("_pos").isNotNull()
-    quantity, price = F.col("_item.cantidad"), F.col("_item.precio_unitario")
     bad = F.col("malformed")
-    prepared = rows.select(
-        "register_id", F.col("_item.nombre").alias("product"),
-        F.when(is_item, amount(quantity)).alias("_quantity"),
-        F.when(is_item, line_value(quantity, price)).alias("line_total"),
-        is_item.alias("_is_item"),
+    prepared = document_lines(docs).select(
+        "register_id", "product", "sold", "line_total", "is_item",
         F.when(bad, F.col("file_id")).alias("_bad_id"),
         F.when(bad, F.col("file_name")).alias("_bad_name"),
         F.when(bad, F.col("arrived_at")).alias("_bad_arrived"))
     keys = ["register_id", "product", "_bad_id", "_bad_name", "_bad_arrived"]
     sets = (prepared.groupingSets([["register_id"], ["product"], ["_bad_id", "_bad_name", "_bad_arrived"]], *keys)
-                    .agg(truncate_to_long(F.sum("_quantity")).alias("units"), _revenue(),
-                         F.count(F.when(F.col("_is_item"), True)).alias("_lines"),
+                    .agg(_units(), _revenue(), F.count_if("is_item").alias("_lines"),
                          F.grouping_id().alias("_set"))
                     .checkpoint(eager=True))
     # grouping_id has one bit per key, first key highest; a set's own keys are 0 bits.
@@ -357,7 +387,7 @@ def distinct_products_approx(lines: DataFrame) -> DataFrame:
 
 def top_products_approx(lines: DataFrame, counters: int = 1000, min_share: float = 0.01) -> DataFrame:
     """Heavy-hitter products by units sold (positive quantities), with error bounds."""
-    weighted = lines.select("product", amount("quantity").alias("_units"))
+    weighted = lines.select("product", F.col("sold").alias("_units"))
     return heavy_hitters(weighted, "product", "_units", counters, min_share).select(
         "product", F.col("estimate").alias("units_estimate"), "max_error", "share")
 

@@ -107,6 +107,18 @@ INVALID_ITEMS = DOCUMENT_STAGES + """
 SELECT file_id, purchase_pos, item_pos, register_id, product, quantity, unit_price,
        CASE WHEN q IS NULL THEN 'quantity' ELSE 'unit_price' END AS reason
 FROM lines WHERE line_total IS NULL"""
+PRODUCTS_BOUGHT_TOGETHER = DOCUMENT_STAGES + """
+, n AS (SELECT count(*) AS n FROM purchases WHERE n_items > 0),
+bought AS (SELECT DISTINCT file_id, purchase_pos, product FROM lines WHERE product IS NOT NULL),
+single AS (SELECT product, count(*) AS purchases FROM bought GROUP BY product),
+pair AS (
+  SELECT a.product AS product_a, b.product AS product_b, count(*) AS purchases
+  FROM bought a JOIN bought b ON a.file_id = b.file_id AND a.purchase_pos = b.purchase_pos AND a.product < b.product
+  GROUP BY ALL)
+SELECT product_a, product_b, pair.purchases, a.purchases AS purchases_a, b.purchases AS purchases_b,
+       pair.purchases::DOUBLE * n / (a.purchases::DOUBLE * b.purchases) AS lift
+FROM pair JOIN single a ON a.product = product_a JOIN single b ON b.product = product_b, n
+WHERE 1000 * pair.purchases >= n"""
 HOURLY_LOADS = DOCUMENT_STAGES + """
 SELECT date_trunc('hour', p.arrived_at) AS batch_start, count(*) AS files, count(b.file_id) AS malformed,
        min(b.file_id) AS first_malformed, CASE WHEN count(b.file_id) = 0 THEN 'loaded' ELSE 'refused' END AS status,

@@ -76,4 +76,5 @@ def report_statements() -> dict[str, str]:
         "average_bands": a.AVERAGE_BANDS_OF_TEN,
         "cross_listed_courses": a.CROSS_LISTED_COURSES,
         "register_arrival_delays": s.REGISTER_ARRIVAL_DELAYS,
+        "products_bought_together": s.PRODUCTS_BOUGHT_TOGETHER,
     }

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tally import schemas
-from tally.plans import academic, jobs, sales
+from tally.plans import academic, baskets, day_close, jobs, sales
+from tally.plans import course_difficulty as difficulty
 from tally.sources import current_files, read_csv_report, write_csv, write_single_csv
 from tally.streaming import VersionedTable, run_register_sales_stream, run_top_students_stream
 from tally.workspace import fresh_folder, output_folder
@@ -40,6 +41,10 @@ def _lines(spark, folder):
     return sales.valued_lines(_docs(spark, folder))
 
 
+def _totals(spark, folder):
+    return sales.lines_to_total(table(spark, folder, "register_files"))
+
+
 # ---------------------------------------------------------------- academic
 
 def join_grades_courses(spark, folder):
@@ -200,68 +205,68 @@ def union_register_batches(spark, folder):
 
 def register_count(spark, folder):
     """Number of registers in the sales data."""
-    return sales.register_count(sales.register_totals(_lines(spark, folder)))
+    return sales.register_count(sales.register_totals(_totals(spark, folder)))
 
 
 def product_units(spark, folder):
     """Units sold per product."""
-    return sales.product_totals(_lines(spark, folder)).select("product", "units")
+    return sales.product_totals(_totals(spark, folder)).select("product", "units")
 
 
 def product_revenue(spark, folder):
     """Revenue per product."""
-    return sales.product_totals(_lines(spark, folder)).select("product", "revenue")
+    return sales.product_totals(_totals(spark, folder)).select("product", "revenue")
 
 
 def register_totals(spark, folder):
     """Sales per register."""
-    return sales.register_totals(_lines(spark, folder))
+    return sales.register_totals(_totals(spark, folder))
 
 
 def top_register(spark, folder):
     """Register with the highest sales."""
-    return sales.top_register(sales.register_totals(_lines(spark, folder)))
+    return sales.top_register(sales.register_totals(_totals(spark, folder)))
 
 
 def bottom_register(spark, folder):
     """Register with the lowest sales (NULL lowest)."""
-    return sales.bottom_register(sales.register_totals(_lines(spark, folder)))
+    return sales.bottom_register(sales.register_totals(_totals(spark, folder)))
 
 
 def top_product_by_units(spark, folder):
     """Product with the most units."""
-    return sales.top_product(sales.product_totals(_lines(spark, folder)), "units")
+    return sales.top_product(sales.product_totals(_totals(spark, folder)), "units")
 
 
 def top_product_by_revenue(spark, folder):
     """Product with the most revenue."""
-    return sales.top_product(sales.product_totals(_lines(spark, folder)), "revenue")
+    return sales.top_product(sales.product_totals(_totals(spark, folder)), "revenue")
 
 
 def register_percentiles(spark, folder):
     """Registers at the 25th, 50th and 75th positional percentiles of sales."""
-    return sales.register_percentiles(sales.register_totals(_lines(spark, folder)))
+    return sales.register_percentiles(sales.register_totals(_totals(spark, folder)))
 
 
 def sales_metrics(spark, folder):
     """The seven headline metrics."""
-    totals, products = sales.sales_summary(_lines(spark, folder))
+    totals, products = sales.sales_summary(_totals(spark, folder))
     return sales.sales_metrics(totals, products)
 
 
 def product_leaderboard(spark, folder):
     """Ten products with the highest revenue, with units."""
-    return sales.product_leaderboard(sales.product_totals(_lines(spark, folder)), 10)
+    return sales.product_leaderboard(sales.product_totals(_totals(spark, folder)), 10)
 
 
 def register_product_totals(spark, folder):
     """Units and revenue per product within each register."""
-    return sales.register_product_totals(_lines(spark, folder))
+    return sales.register_product_totals(_totals(spark, folder))
 
 
 def top_products_per_register(spark, folder):
     """Each register's top three products by revenue, ties kept."""
-    return sales.top_products_per_register(sales.register_product_totals(_lines(spark, folder)), 3)
+    return sales.top_products_per_register(sales.register_product_totals(_totals(spark, folder)), 3)
 
 
 def daily_register_sales(spark, folder):
@@ -281,7 +286,7 @@ def product_name_variants(spark, folder):
 
 def register_sales_quantiles_approx(spark, folder):
     """Approximate quartiles of register sales."""
-    return sales.register_sales_quantiles_approx(sales.register_totals(_lines(spark, folder)))
+    return sales.register_sales_quantiles_approx(sales.register_totals(_totals(spark, folder)))
 
 
 def distinct_products_approx(spark, folder):
@@ -303,7 +308,7 @@ REGISTER_SALES_SCHEMA = T.StructType([T.StructField("register_id", T.StringType(
 def export_csv(spark, folder):
     """Write units per product as a CSV folder with header and read it back."""
     target = output_folder(spark, "product-units-csv", folder)
-    write_csv(sales.product_totals(_lines(spark, folder)).select("product", "units"), target)
+    write_csv(sales.product_totals(_totals(spark, folder)).select("product", "units"), target)
     return read_csv_report(spark, target, PRODUCT_UNITS_SCHEMA)
 
 
@@ -311,7 +316,7 @@ def export_single_csv(spark, folder):
     """Deliver sales per register as one ordered total_cajas.csv and read it back with the
     line position of each row."""
     target = f"{output_folder(spark, 'register-report', folder)}/{schemas.REGISTER_REPORT[0]}"
-    totals = sales.register_totals(_lines(spark, folder))
+    totals = sales.register_totals(_totals(spark, folder))
     write_single_csv(totals, target, schemas.REGISTER_REPORT[1],
                      [F.desc_nulls_last("sales"), F.asc_nulls_first("register_id")])
     return read_numbered_report(spark, target, REGISTER_SALES_SCHEMA)
@@ -349,6 +354,22 @@ def strict_register_load_job(spark, folder):
     return jobs.strict_register_load_job(table(spark, folder, "register_files"), f"{out}/items", f"{out}/refused")
 
 
+def products_bought_together(spark, folder):
+    """Products bought in the same purchase at least once in a thousand purchases, with their lift."""
+    return baskets.products_bought_together(_docs(spark, folder))
+
+
+def course_difficulty(spark, folder):
+    """Mean grade per course, and the grade an average student would get there."""
+    return difficulty.course_difficulty(table(spark, folder, "grades"))
+
+
+def sales_day_close_job(spark, folder):
+    """Sales per register and day as closed on time, as known now, and the correction between them."""
+    out = fresh_folder(spark, "day-close-job")
+    return day_close.sales_day_close_job(table(spark, folder, "register_files"), f"{out}/closed", f"{out}/corrections", f"{out}/quarantine")
+
+
 # ---------------------------------------------------------------- incremental
 
 def _published(spark, path, schema):

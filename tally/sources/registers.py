@@ -94,6 +94,7 @@ def current_files(files: DataFrame, broadcast_row_limit: int = BROADCAST_ROW_LIM
                         broadcast_row_limit, materialize=False)
 
 
+_MAY_BE_BARE = r"[:,\[]\s*+-?[0-9]"
 # Everything up to the next bare number, strings skipped whole, then the number.
 _BARE_NUMBER = (r'\G((?:[^-0-9"]++|"(?:[^"\\]++|\\.)*+")*+)'
                 r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?=[\s,}\]]))')
@@ -111,22 +112,26 @@ def parse_documents(current: DataFrame, mode: str = "PERMISSIVE") -> DataFrame:
 
     Unquoted numbers keep their literal text: they are quoted before parsing, as the parser would
     print their value instead. The body is parsed as the only element of a list, and a field after
-    that list must be reached, so text behind the document makes it malformed.
+    that list must be reached, so text behind the document makes it malformed, also text that would
+    close the list and open another.
 
     The parsed document goes through a one-element ``inline`` generator. Without it the
     optimizer would substitute the ``from_json`` call into every later predicate it pushes
     toward the scan (the implicit non-empty check of each explode, the malformed test), and
     each body would be parsed several times per row.
     """
-    quoted = F.regexp_replace("body", _BARE_NUMBER, '$1"$2"')
+    quoted = F.when(F.col("body").rlike(_MAY_BE_BARE), F.regexp_replace("body", _BARE_NUMBER, '$1"$2"')).otherwise(F.col("body"))
     wrapped = F.concat(F.lit('{"documents":['), quoted, F.lit('],"end":"1"}'))
-    parsed_body = F.from_json(wrapped, schemas.REGISTER_DOCUMENT_CHECKED, {
+    # A body that closes the list itself needs a further field to open another one.
+    alone = F.when(F.col("_text").rlike(r'\]\s*+,\s*+"(?!end":"1"}$)'), F.array_size(F.json_object_keys("_text")) == 2).otherwise(True)
+    parsed_body = F.from_json("_text", schemas.REGISTER_DOCUMENT_CHECKED, {
         "mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT_FIELD,
         "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     kept = [c for c in current.columns if c != "body"]
-    parsed = current.select(*kept, F.inline(F.array(F.struct(parsed_body.alias("_doc")))))
+    parsed = (current.select(*kept, wrapped.alias("_text"))
+              .select(*kept, F.inline(F.array(F.struct(parsed_body.alias("_doc"), alone.alias("_alone"))))))
     document = F.get("_doc.documents", F.lit(0))
-    one = (F.size("_doc.documents") == 1) & document.isNotNull() & F.col("_doc.end").isNotNull()
+    one = (F.size("_doc.documents") == 1) & document.isNotNull() & F.col("_doc.end").isNotNull() & F.col("_alone")
     malformed = ~F.coalesce(one, F.lit(False)) | F.col(f"_doc.{schemas.CORRUPT_FIELD}").isNotNull()
     if mode == "FAILFAST":
         malformed = F.when(malformed, F.raise_error(F.concat(F.lit("malformed register file "), F.col("file_name"))).cast("boolean")).otherwise(False)
