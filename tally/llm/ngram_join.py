@@ -4,15 +4,17 @@ How a join runs:
 
 1. Each text is read once into its shingle set's size, fingerprint, smallest hashes and
    signature bitmap. Documents with equal sets form one class and go on as one set.
-2. Classes that share one of their smallest hashes meet in a block. Two sets of similarity s
-   fail to share any of k such hashes with probability (1 - s)**k; k is at least `SAMPLE`, so a
-   link is missed as rarely as two 64-bit hashes collide. Hashes found in more than `BLOCK`
-   classes (a line that many documents carry) are set aside where a set has enough others.
+2. Classes meet in blocks by their smallest hashes. Of `STORED` smallest hashes, linked sets share
+   at least `spare_hashes`, but for a chance of `MISS`; for sets no larger than that it is certain.
+   So each set can leave out almost that many, and leaves out the most frequent ones: two linked
+   sets still meet. Only sets that consist largely of frequent text keep hashes found in more than
+   `BLOCK` classes, and all sets with such a hash go on together.
 3. In a block, the dual traversal of a signature tree drops all pairs whose bitmaps and sizes
    rule out the threshold. What stays connects sets into families.
-4. Families are compared on their whole sets. A family too large for one task is cut in chunks
-   and every pair of chunks is a task of its own; each task returns a spanning set of true
-   links, never all pairs.
+4. Families are compared on their whole sets. A family too large for one task is cut in chunks;
+   each task returns a spanning set of true links, never all pairs. Only sets that aren't connected to
+   the family's hub are compared across chunks, so a large group of copies of one text takes work in
+   proportion to its size.
 """
 
 from __future__ import annotations
@@ -31,8 +33,8 @@ from tally.llm.shingles import shingle_sets
 from tally.llm.signature_tree import bitmap, fold, possible_pairs
 from tally.workspace import checkpoint_dir, fresh_folder, ship_package
 
-SAMPLE = 24
-STORED = 2 * SAMPLE
+STORED = 48
+MISS = 1e-9
 BLOCK = 1024
 CHUNK_SETS = 2048
 CHUNK_SHINGLES = 1 << 22
@@ -138,28 +140,33 @@ def _whole_sets(width: int):
             flat, bounds = shingle_sets(batch["text"], width)
             rows = [flat[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [*(batch[c] for c in ("family", "chunk", "chunks", "id")), pa.array(rows, pa.binary())],
-                names=["family", "chunk", "chunks", "id", "shingles"])
+                [*(batch[c] for c in ("family", "cells", "id")), pa.array(rows, pa.binary())], names=["family", "cells", "id", "shingles"])
     return run
 
 
+def spare_hashes(percent: int) -> int:
+    """How many of `STORED` smallest hashes two linked sets surely share, up to a chance of `MISS`."""
+    share, chance = percent / 100, 0.0
+    for shared in range(STORED):
+        chance += math.comb(STORED, shared) * share**shared * (1 - share) ** (STORED - shared)
+        if chance > MISS:
+            return shared
+    return STORED
+
+
 def _block_tokens(classes: DataFrame, percent: int) -> DataFrame:
     """The hashes by which each class meets others, as (token, common) with the class's id, size and bitmap."""
     tokens = classes.select("id", F.explode("tokens").alias("token"))
     counts = tokens.groupBy("token").count().where("count > 1")
-    shared = (tokens.join(counts, "token").groupBy("id")
-              .agg(F.collect_list("token").alias("shared"),
-                   F.collect_list(F.when(F.col("count") > BLOCK, F.col("token"))).alias("frequent")))
-    # Both parts keep the order of `tokens`, which is the same for all sets; a gathered array has none.
-    rare = F.filter("tokens", lambda t: ~F.array_contains("frequent", t))
-    frequent = F.filter("tokens", lambda t: F.array_contains("frequent", t))
-    prefix = (F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100) + 1).cast("int")
-    chosen = (F.when(F.col("n_shingles") <= STORED, F.slice(F.concat("rare", "frequent"), F.lit(1), prefix))
-              .when(F.size("rare") >= SAMPLE, F.slice("rare", 1, SAMPLE)).otherwise(F.col("tokens")))
-    return (classes.join(shared, "id").withColumns({"rare": rare, "frequent": frequent})
-            .select("id", "n_shingles", "bitmap", "frequent",
-                    F.explode(F.array_intersect(chosen, "shared")).alias("token"))
-            .withColumn("common", F.array_contains("frequent", F.col("token"))).drop("frequent"))
+    shared = tokens.join(counts, "token").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("count", "token"))).alias("shared"))
+    # A whole set may meet one of which only the smallest hashes are stored, up to 100 / percent times its size.
+    n, other = F.col("n_shingles"), F.ceil(F.col("n_shingles") * (100 - percent) / percent)
+    prefix = F.when(n > STORED, STORED - spare_hashes(percent) + 1).otherwise(
+        F.greatest(n - F.ceil(n * percent / 100), n - STORED + other) + 1)
+    # Hashes that no other class has come first, and meet nobody.
+    left = F.greatest(prefix - (F.size("tokens") - F.size("shared")), F.lit(0)).cast("int")
+    return (classes.join(shared, "id").select("id", "n_shingles", "bitmap", F.explode(F.slice("shared", F.lit(1), left)).alias("chosen"))
+            .select("id", "n_shingles", "bitmap", "chosen.token", (F.col("chosen.count") > BLOCK).alias("common")))
 
 
 def _families(classes: DataFrame, percent: int) -> DataFrame:
@@ -173,27 +180,56 @@ def _families(classes: DataFrame, percent: int) -> DataFrame:
     return connected_components(blocks.union(stars), "a", "b")
 
 
-def _links(texts: DataFrame, classes: DataFrame, percent: int, width: int) -> DataFrame:
-    """Spanning links between classes whose sets reach the threshold, as (a, b)."""
-    members = _families(classes, percent)
-    members = (members.union(members.select("component", "component").distinct())
-               .join(classes.select(F.col("id").alias("node"), "n_shingles"), "node"))
-    sizes = members.groupBy("component").agg(
-        F.greatest(F.ceil(F.count("*") / CHUNK_SETS), F.ceil(F.sum("n_shingles") / CHUNK_SHINGLES))
-        .cast("int").alias("chunks"))
-    placed = (members.join(sizes, "component")
-              .select(F.col("component").alias("family"), F.col("node").alias("id"), "chunks",
-                      F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int").alias("chunk")))
-    cell = F.transform(F.sequence(F.lit(0), F.col("chunks") - 1), lambda other: F.struct(
-        F.least("chunk", other).alias("first"), F.greatest("chunk", other).alias("second")))
-    return (texts.join(placed, "id").select("family", "chunk", "chunks", "id", "text")
-            .mapInArrow(_whole_sets(width), "family long, chunk int, chunks int, id long, shingles binary")
-            .select("family", F.explode(cell).alias("cell"), "id", "shingles")
+def _compare(texts: DataFrame, placed: DataFrame, percent: int, width: int) -> DataFrame:
+    """Spanning links (a, b) between the sets that share a cell; `placed` has family, id and cells (first, second)."""
+    return (texts.join(placed, "id").select("family", "cells", "id", "text")
+            .mapInArrow(_whole_sets(width), "family long, cells array<struct<first:int,second:int>>, id long, shingles binary")
+            .select("family", F.explode("cells").alias("cell"), "id", "shingles")
             .select("family", "cell.first", "cell.second", "id", "shingles")
             .repartition("family", "first", "second").sortWithinPartitions("family", "first", "second")
             .mapInArrow(_true_links(percent), "a long, b long"))
 
 
+def _chunks(members: DataFrame, name: str) -> DataFrame:
+    """Into how many chunks the members of each family go."""
+    return members.groupBy("family").agg(F.greatest(
+        F.ceil(F.count("*") / CHUNK_SETS), F.ceil(F.sum("n_shingles") / CHUNK_SHINGLES)).cast("int").alias(name))
+
+
+def _links(texts: DataFrame, classes: DataFrame, percent: int, width: int, folder: str) -> DataFrame:
+    """Spanning links between classes whose sets reach the threshold, as (a, b).
+
+    Members of a chunk are compared with each other and with their family's hub, its smallest id. All
+    that this connects to the hub need no more comparisons among themselves: only what is left over
+    is compared across chunks, with everything.
+    """
+    found = _families(classes, percent)
+    members = (found.union(found.select("component", "component").distinct())
+               .join(classes.select(F.col("id").alias("node"), "n_shingles"), "node")
+               .select(F.col("component").alias("family"), F.col("node").alias("id"), "n_shingles"))
+    chunk = lambda count: F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
+    every = lambda count: F.when(F.col(count) > 0, F.sequence(F.lit(0), F.col(count) - 1)).otherwise(F.array().cast("array<int>"))
+    cell = lambda first, second: F.struct(first.alias("first"), second.alias("second"))
+    members.join(_chunks(members, "chunks"), "family").withColumn("chunk", chunk("chunks")).write.parquet(f"{folder}/members")
+    members = texts.sparkSession.read.parquet(f"{folder}/members")
+    own = F.when(F.col("id") == F.col("family"), F.transform(every("chunks"), lambda c: cell(c, c))).otherwise(F.array(cell(F.col("chunk"), F.col("chunk"))))
+    _compare(texts, members.select("family", "id", own.alias("cells")), percent, width).write.parquet(f"{folder}/links")
+    links, large = texts.sparkSession.read.parquet(f"{folder}/links"), members.where("chunks > 1")
+    if large.isEmpty():
+        return links
+    inside = connected_components(links.join(large.select(F.col("id").alias("a")), "a", "left_semi"), "a", "b")
+    placed = (large.join(inside.withColumnRenamed("node", "id"), "id", "left")
+              .withColumn("apart", F.coalesce("component", "id") != F.col("family")).drop("component"))
+    rest = placed.where("apart")
+    placed = placed.join(_chunks(rest, "rests"), "family").withColumn("rest", chunk("rests"))
+    # Cells are pairs of chunks of what is left over, or one of those with a chunk of the hub's component.
+    among = F.transform(every("rests"), lambda c: cell(F.least(c, "rest"), F.greatest(c, "rest")))
+    across = F.transform(every("chunks"), lambda c: cell(F.col("rest"), F.col("rests") + c))
+    settled = F.transform(every("rests"), lambda c: cell(c, F.col("rests") + F.col("chunk")))
+    cells = F.when(F.col("apart"), F.concat(among, across)).otherwise(settled)
+    return links.union(_compare(texts, placed.select("family", "id", cells.alias("cells")), percent, width))
+
+
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       percent: int = 75, width: int = 5) -> DataFrame:
     """Group documents whose sets of `width`-word shingles are linked: (id, n_shingles, component_id).
@@ -221,7 +257,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
      .agg(F.min("id").alias("id"), F.first("tokens").alias("tokens"), F.first("bitmap").alias("bitmap"))
      .write.parquet(f"{folder}/classes"))
     classes = spark.read.parquet(f"{folder}/classes")
-    linked = connected_components(_links(texts, classes, percent, width), "a", "b")
+    linked = connected_components(_links(texts, classes, percent, width, folder), "a", "b")
     named = (classes.select(*key, "id").join(linked.withColumnRenamed("node", "id"), "id", "left")
              .select(*key, F.coalesce("component", "id").alias("component_id")))
     return (sketches.select("id", *key).join(named, key, "left")

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -58,16 +59,44 @@ def test_groups_equal_those_of_all_pairs(spark, near_copies, monkeypatch, block,
     assert found == _brute_force(near_copies)
 
 
-def test_short_sets_choose_frequent_hashes_in_one_order(spark, monkeypatch):
+def test_sets_leave_out_frequent_hashes_in_one_order(spark, monkeypatch):
     rng = random.Random(13)
     pool = [rng.getrandbits(64) - (1 << 63) for _ in range(25)]
     sets = {i: [t for t in pool if t in kept] for i in range(40) for kept in [set(rng.sample(pool, 20))]}
+    counts = Counter(t for tokens in sets.values() for t in tokens)
     monkeypatch.setattr(ngram_join, "BLOCK", 3)
     classes = spark.createDataFrame([(i, 20, tokens, b"") for i, tokens in sets.items()], "id long, n_shingles long, tokens array<long>, bitmap binary")
     chosen = {i: set() for i in sets}
     for r in ngram_join._block_tokens(classes, 75).collect():
         chosen[r.id].add(r.token)
-    assert chosen == {i: set(tokens[:6]) for i, tokens in sets.items()}
+    assert chosen == {i: set(sorted(tokens, key=lambda t: (counts[t], t))[:6]) for i, tokens in sets.items()}
+
+
+def test_pairs_at_the_threshold_meet_at_every_size(spark, monkeypatch):
+    """A text and the same with a third more: exactly three quarters alike, around the number of hashes stored."""
+    monkeypatch.setattr(ngram_join, "BLOCK", 1)
+    rng = random.Random(9)
+    docs = []
+    for size in range(27, 91, 3):
+        text = sentence(rng, size + 4)
+        docs += [(len(docs), text), (len(docs) + 1, f"{text} {sentence(rng, size // 3)}"), (len(docs) + 2, f"{text} {sentence(rng, size // 3 + 1)}")]
+    found = {r.doc_id: r.component_id for r in ngram_join.similar_documents(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert all(found[i] == found[i + 1] == i for i in range(0, len(docs), 3))
+
+
+@pytest.mark.parametrize("chunk", [2048, 300])
+def test_texts_that_share_only_frequent_text_find_each_other(spark, monkeypatch, chunk):
+    """1,300 texts are a common text and 100 words of their own: each links with the common text alone."""
+    monkeypatch.setattr(ngram_join, "CHUNK_SETS", chunk)
+    rng = random.Random(21)
+    common, other = sentence(rng, 304), sentence(rng, 304)
+    texts = [f"{common} {sentence(rng, 100)}" for _ in range(1300)] + [f"{common} {sentence(rng, 104)}" for _ in range(30)]
+    texts += [common, f"{common} {other}", other, _edited(rng, other, 5)]
+    docs = list(enumerate(texts))
+    found = {r.doc_id: r.component_id for r in ngram_join.similar_documents(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert [found[i] for i in range(1300)] == [0] * 1300 and found[1330] == 0
+    assert [found[i] for i in range(1300, 1330)] == [*range(1300, 1330)]
+    assert [found[i] for i in (1331, 1332, 1333)] == [1331, 1332, 1332]
 
 
 def test_odd_documents_have_groups_of_their_own(spark):
