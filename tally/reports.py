@@ -16,7 +16,7 @@ from tally import schemas
 from tally.plans import academic, baskets, day_close, jobs, sales
 from tally.plans import course_difficulty as difficulty
 from tally.sources import current_files, read_csv_report, write_csv, write_single_csv
-from tally.streaming import VersionedTable, run_register_sales_stream, run_top_students_stream
+from tally.streaming import lines_so_far, run_register_sales_stream, run_top_students_stream, top_students_so_far
 from tally.workspace import fresh_folder, output_folder
 
 
@@ -372,45 +372,33 @@ def sales_day_close_job(spark, folder):
 
 # ---------------------------------------------------------------- incremental
 
-def _published(spark, path, schema):
-    table = VersionedTable(spark, path).read()
-    return table if table is not None else spark.createDataFrame([], schema)
-
-
-def _register_stream(spark, folder, output):
-    work = fresh_folder(spark, f"stream-{output.replace('_', '-')}")
-    run_register_sales_stream(spark, f"{folder.rstrip('/')}/register_files.parquet",
-                              f"{work}/checkpoint", {output: f"{work}/{output}"},
-                              quarantine=f"{work}/quarantine")
-    return f"{work}/{output}"
+def _register_stream(spark, folder):
+    work = fresh_folder(spark, "register-stream")
+    run_register_sales_stream(spark, f"{folder.rstrip('/')}/register_files.parquet", f"{work}/checkpoint", f"{work}/files")
+    return lines_so_far(spark, f"{work}/files")
 
 
 def register_sales_stream(spark, folder):
-    """Sales per register maintained by the register-file stream."""
-    return _published(spark, _register_stream(spark, folder, "register_totals"),
-                      "register_id string, sales bigint")
+    """Sales per register, kept by the register-file stream."""
+    return sales.register_totals(_register_stream(spark, folder))
 
 
 def product_totals_stream(spark, folder):
-    """Units and revenue per product maintained by the register-file stream."""
-    return _published(spark, _register_stream(spark, folder, "product_totals"),
-                      "product string, units bigint, revenue bigint")
+    """Units and revenue per product, kept by the register-file stream."""
+    return sales.product_totals(_register_stream(spark, folder))
 
 
 def sales_metrics_stream(spark, folder):
-    """The seven headline metrics published by the register-file stream."""
-    return _published(spark, _register_stream(spark, folder, "sales_metrics"),
-                      "metric string, value string")
+    """The seven headline metrics of what the register-file stream keeps."""
+    return sales.sales_metrics(*sales.sales_summary(_register_stream(spark, folder)))
 
 
 def top_students_stream(spark, folder):
-    """Top two students per program maintained while grades stream in."""
+    """Top two students per program while grades stream in."""
     work = fresh_folder(spark, "stream-top-students")
-    run_top_students_stream(spark, f"{folder.rstrip('/')}/grades.parquet",
-                            table(spark, folder, "courses"), table(spark, folder, "students"),
-                            f"{work}/checkpoint", f"{work}/ranking")
-    return _published(spark, f"{work}/ranking",
-                      "program string, student_id bigint, name string, average double, rank int")
+    run_top_students_stream(spark, f"{folder.rstrip('/')}/grades.parquet", table(spark, folder, "courses"), table(spark, folder, "students"),
+                            f"{work}/checkpoint", f"{work}/totals")
+    return top_students_so_far(spark, f"{work}/totals")
 
 
 def register_basket_stats(spark, folder):

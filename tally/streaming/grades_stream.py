@@ -1,46 +1,29 @@
-"""Top students per program kept current while grades keep arriving.
-
-Grades are read as a stream and joined, inside the source tasks, to the students and course
-tables (stream-static inner joins, the same keys and multiplicities as the batch
-transcript). A streaming aggregation keeps credits and grade points per (student_id, name,
-program); after every micro-batch the complete totals are ranked (top N with ties) and
-published as a new committed version. Offsets and aggregation state live in the checkpoint
-folder, so a restarted job resumes and counts every grade row exactly once.
+"""Top students per program while grades keep arriving.
+
+Every micro-batch of grades is merged like any other batch: joined to the students and the catalogue,
+reduced to what it adds to each student, and stored under its number. Reading adds the batches up.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tally import schemas
 from tally.plans import academic
-from tally.streaming.register_stream import stream_source
-from tally.streaming.versioned import VersionedTable, batch_key
-
-
-def student_totals_stream(grades: DataFrame, courses: DataFrame, students: DataFrame) -> DataFrame:
-    transcript = academic.transcript(grades, courses, students)
-    return transcript.groupBy("student_id", "name", "program").agg(
-        F.sum(F.col("credits").cast("long")).alias("total_credits"),
-        F.sum(F.col("grade").cast("long") * F.col("credits")).alias("total_points"))
-
-
-def run_top_students_stream(spark: SparkSession, grades_source: str, courses: DataFrame,
-                            students: DataFrame, checkpoint: str, output: str, n: int = 2,
-                            available_now: bool = True, max_files_per_trigger: int | None = None):
-    """Run the grades stream and publish the top ``n`` per program after every batch."""
-    reader = spark.readStream.schema(schemas.GRADES)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    totals = student_totals_stream(reader.parquet(stream_source(grades_source)), courses, students)
-    table = VersionedTable(spark, output)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        table.commit_next(academic.top_students(academic.weighted_averages(batch), n), batch_key(spark, checkpoint, batch_id))
-
-    writer = (totals.writeStream.outputMode("complete").foreachBatch(publish)
-                    .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-    return query
+from tally.streaming.merges import merge_grade_batch, stored_student_totals
+from tally.streaming.register_stream import run_batches
+
+
+def run_top_students_stream(spark: SparkSession, grades_source: str, courses: DataFrame, students: DataFrame, checkpoint: str,
+                            output: str, available_now: bool = True, max_files_per_trigger: int | None = None):
+    """Store what arriving grades add to each student under ``output``, which belongs to this ``checkpoint``.
+
+    ``top_students_so_far`` ranks them. With ``available_now`` the job takes what has arrived and
+    stops; otherwise it keeps running and the caller owns the returned query.
+    """
+    merge_grade_batch(output, "none", spark.createDataFrame([], schemas.GRADES), courses, students)
+    return run_batches(spark, grades_source, schemas.GRADES, checkpoint, available_now, max_files_per_trigger,
+                       lambda batch, number: merge_grade_batch(output, number, batch, courses, students))
+
+
+def top_students_so_far(spark: SparkSession, output: str, n: int = 2) -> DataFrame:
+    """The top ``n`` students per program, ties kept, of all grades stored so far."""
+    return academic.top_students(stored_student_totals(spark, output), n)

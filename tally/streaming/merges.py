@@ -1,83 +1,51 @@
-"""Merging batches into stored tables, each batch applied exactly once.
+"""Totals and files that come in batches, each batch counting once however often it is merged."""
 
-Both tables are ``VersionedTable``s: a merge reads the latest committed version, combines it
-with the batch's aggregate in one full outer join on the table key, and commits the result
-as the next version together with the batch id. The new version is written to its own
-folder, never over the version it reads. A batch whose id is already recorded is
-skipped, so retrying a merge after a failure never counts a batch twice; a merge that failed
-before its commit marker leaves no visible trace.
-"""
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.functions import weighted_mean
-from tally.operators import join_null_safe
+from tally.operators.joins import join_checked
 from tally.plans import academic
-from tally.streaming.versioned import VersionedTable
+from tally.streaming.batches import read_batches, write_batch
 
 TOTALS_KEY = ["student_id", "name", "program"]
+_TOTALS = "student_id bigint, name string, program string, total_credits bigint, total_points bigint"
+_DELIVERIES = "file_id bigint, file_name string, closed_at timestamp, arrived_at timestamp, body string"
 
 
-def _add(old, new):
-    """Sum of two nullable counts where NULL means 'nothing contributed'."""
-    return (F.when(F.col(old).isNull(), F.col(new))
-             .when(F.col(new).isNull(), F.col(old))
-             .otherwise(F.col(old) + F.col(new)))
+def merge_grade_batch(path: str, batch_id: str, grades: DataFrame, courses: DataFrame, students: DataFrame) -> None:
+    """Store the credits and grade points that one batch of grades adds to each student."""
+    write_batch(academic.student_totals(grades, courses, students).select(*TOTALS_KEY, "total_credits", "total_points"), path, batch_id)
 
 
-def merge_grade_batch(table: VersionedTable, batch_id: str, grades: DataFrame,
-                      courses: DataFrame, students: DataFrame) -> bool:
-    """Merge one batch of grade rows into the stored per-student totals.
+def stored_student_totals(spark: SparkSession, path: str) -> DataFrame:
+    """Credits, grade points and weighted average per student-program group over all stored batches."""
+    totals = read_batches(spark, path, _TOTALS).groupBy(*TOTALS_KEY).agg(
+        F.sum("total_credits").alias("total_credits"), F.sum("total_points").alias("total_points"))
+    return totals.withColumn("average", weighted_mean("total_points", "total_credits"))
 
-    Stored columns: student_id, name, program, total_credits, total_points, average.
-    New groups are inserted and existing ones updated; returns False when the batch had
-    already been applied.
-    """
-    if batch_id in table.applied_batches():
-        return False
-    batch = academic.student_totals(grades, courses, students)
-    stored = table.read()
-    if stored is None:
-        merged = batch
-    else:
-        old = stored.select(*TOTALS_KEY, F.col("total_credits").alias("_old_c"),
-                            F.col("total_points").alias("_old_p"))
-        new = batch.select(*TOTALS_KEY, F.col("total_credits").alias("_new_c"),
-                           F.col("total_points").alias("_new_p"))
-        merged = join_null_safe(old, new, TOTALS_KEY, "full").select(
-            *TOTALS_KEY, _add("_old_c", "_new_c").alias("total_credits"),
-            _add("_old_p", "_new_p").alias("total_points"))
-    result = merged.withColumn("average", weighted_mean("total_points", "total_credits"))
-    table.commit(result, (table.latest() or 0) + 1, batch_id)
-    return True
+
+def merge_deliveries(path: str, batch_id: str, deliveries: DataFrame) -> None:
+    """Store one batch of landing-log rows. File ids are unique within a batch."""
+    write_batch(deliveries.select("file_id", "file_name", "closed_at", "arrived_at", "body"), path, batch_id)
 
 
-def merge_deliveries(table: VersionedTable, batch_id: str, deliveries: DataFrame) -> bool:
-    """Merge a batch of landing-log rows into the table of latest deliveries per file name.
+def latest_in_batches(rows: DataFrame) -> DataFrame:
+    """Rows of each file name's latest delivery, with the number of its ``deliveries``.
 
-    Stored columns: file_name, file_id, closed_at, arrived_at, body, deliveries, delivery_ids. The
-    winner per name is the delivery with the greatest arrived_at, then file_id; deliveries counts the
-    different file ids received under the name, so a delivery that comes in two batches counts once. Returns False when the batch had already been applied.
+    The latest has the greatest arrived_at, then file_id; of one that came in two batches, one copy
+    counts. Only names that came more than once are joined, so bodies stay where they are read.
     """
-    if batch_id in table.applied_batches():
-        return False
-    fields = ["arrived_at", "file_id", "closed_at", "body"]
-    batch = (deliveries.groupBy("file_name")
-                       .agg(F.max(F.struct(*fields)).alias("_new"), F.collect_set("file_id").alias("_new_ids")))
-    stored = table.read()
-    if stored is None:
-        merged = batch.select("file_name", F.col("_new").alias("_win"), F.col("_new_ids").alias("delivery_ids"))
-    else:
-        old = stored.select("file_name", F.struct(*fields).alias("_old"), F.col("delivery_ids").alias("_old_ids"))
-        joined = old.join(batch, "file_name", "full")
-        win = (F.when(F.col("_old").isNull(), F.col("_new"))
-                .when(F.col("_new").isNull(), F.col("_old"))
-                .when(F.col("_new") > F.col("_old"), F.col("_new"))
-                .otherwise(F.col("_old")))
-        merged = joined.select("file_name", win.alias("_win"),
-                               F.array_union(F.coalesce("_old_ids", F.array()), F.coalesce("_new_ids", F.array())).alias("delivery_ids"))
-    result = merged.select("file_name", "_win.file_id", "_win.closed_at", "_win.arrived_at", "_win.body",
-                           F.size("delivery_ids").cast("long").alias("deliveries"), "delivery_ids")
-    table.commit(result, (table.latest() or 0) + 1, batch_id)
-    return True
+    delivery = F.struct("arrived_at", "file_id", "batch")
+    repeated = (rows.groupBy("file_name", "file_id").agg(F.max(delivery).alias("last"), F.min(delivery).alias("first"))
+                    .groupBy("file_name").agg(F.max("last").alias("_last"), F.min("first").alias("_first"), F.count(F.lit(1)).alias("_deliveries"))
+                    .where("_last != _first").drop("_first"))
+    joined = join_checked(rows, repeated, "file_name", "left")
+    return (joined.where(F.col("_last").isNull() | (delivery == F.col("_last")))
+                  .withColumn("deliveries", F.coalesce("_deliveries", F.lit(1).cast("long"))).drop("_last", "_deliveries"))
+
+
+def stored_latest_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """The latest delivery of every file name over all stored batches."""
+    return latest_in_batches(read_batches(spark, path, _DELIVERIES)).select(
+        "file_name", "file_id", "closed_at", "arrived_at", "body", "deliveries")

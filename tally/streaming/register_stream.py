@@ -1,55 +1,24 @@
-"""Sales totals kept current while register files keep arriving.
-
-The landing log is read as a stream of delivery rows. Only data files (``*.json`` not
-starting with ``_`` or ``.``) are kept; each body is parsed and unnested inside the source
-tasks, and its lines are valued exactly as in the batch reports.
-
-A file name may be delivered again later, and only its latest delivery (greatest arrived_at,
-then file_id) may count. Deliveries are therefore grouped by file name in a stateful operator
-(``applyInPandasWithState``) whose state is the current winner's contribution per (register,
-product). When a later delivery arrives, it emits the old contribution negated and the new one;
-a streaming aggregation sums those signed contributions per (register, product). Sums of
-quantities are carried exactly as integers scaled by 10^4, and counts of valued values keep
-"NULL when nothing parses" exact under retraction.
-
-After each micro-batch the complete (register, product) table is turned into register totals,
-product totals, the seven headline metrics and the list of current malformed files (a
-malformed latest delivery contributes a quarantine marker, retracted like any contribution
-when a later delivery replaces it), each published as a new committed version.
-The checkpoint folder holds source offsets and operator state, so a stopped job resumes
-where it stopped, without losing or double-counting a file.
+"""Sales totals while register files keep arriving.
+
+Every micro-batch is parsed where it is read and reduced to one row per file, register and product,
+stored under the batch's number. A file name may come again, and only its latest delivery counts: that
+is settled when the totals are read, on these small rows. Nothing has to be taken back, no state is
+kept beside the stream's own offsets, and a batch that runs again replaces what it wrote before.
 """
 
-import json
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tally import schemas
-from tally.functions import amount, exact_sum, line_value
 from tally.plans import sales
 from tally.sources.registers import is_data_file, parse_documents
-from tally.streaming.versioned import VersionedTable, batch_key
-from tally.workspace import ship_package
-
-UNIT_SCALE = 10_000
-
-# A contribution row is either a (register, product) sum of item lines, or a quarantine
-# marker for a malformed delivery (bad_* keys set, bad = 1).
-_KEYS = ["register_id", "product", "bad_file_id", "bad_file_name", "bad_arrived_us"]
-_NUMERIC_KEYS = ["bad_file_id", "bad_arrived_us"]
-_SUMS = ["units_scaled", "n_units", "revenue", "n_revenue", "lines", "bad"]
-CONTRIBUTION = T.StructType(
-    [T.StructField("register_id", T.StringType()), T.StructField("product", T.StringType()),
-     T.StructField("bad_file_id", T.LongType()), T.StructField("bad_file_name", T.StringType()),
-     T.StructField("bad_arrived_us", T.LongType())]
-    + [T.StructField(c, T.LongType()) for c in _SUMS])
-_STATE = T.StructType([T.StructField("arrived_us", T.LongType()),
-                       T.StructField("file_id", T.LongType()),
-                       T.StructField("contribution", T.StringType())])
+from tally.streaming.batches import read_batches, write_batch
+from tally.streaming.merges import latest_in_batches
+
+_FILE_TOTALS = ("file_id bigint, file_name string, arrived_at timestamp, malformed boolean, register_id string, product string, "
+                "sold decimal(28,4), line_total decimal(28,0), lines bigint")
 
 
 def stream_source(path: str) -> str:
@@ -63,143 +32,46 @@ def stream_source(path: str) -> str:
     return path
 
 
-def delivery_lines(deliveries: DataFrame) -> DataFrame:
-    """Valued item rows of each data-file delivery, plus one marker row per delivery so
-    that deliveries without items (malformed or empty files) still reach the state."""
-    docs = parse_documents(deliveries.where(is_data_file()))
-    by_purchase = docs.select("file_name", "file_id", F.unix_micros("arrived_at").alias("arrived_us"),
-                              "register_id", "malformed", F.explode_outer("purchases").alias("_purchase"))
-    by_item = by_purchase.select("*", F.posexplode_outer("_purchase").alias("_pos", "_item"))
-    quantity, price = F.col("_item.cantidad"), F.col("_item.precio_unitario")
-    units, value = (amount(quantity) * F.lit(UNIT_SCALE)).cast("long"), line_value(quantity, price)
-    # NULLs travel as zeros beside a count: pandas would turn a column with NULLs into floats,
-    # which hold no integers beyond 2^53 exactly.
-    return by_item.select(
-        "file_name", "file_id", "arrived_us", "register_id", "malformed",
-        F.col("_item.nombre").alias("product"),
-        F.coalesce(units, F.lit(0)).alias("units_scaled"), units.isNotNull().cast("long").alias("n_units"),
-        F.coalesce(value, F.lit(0)).alias("revenue"), value.isNotNull().cast("long").alias("n_revenue"),
-        F.col("_pos").isNotNull().alias("is_item"))
-
-
-def _contribution(rows: pd.DataFrame) -> pd.DataFrame:
-    """One delivery's contribution: item sums per (register, product), or a quarantine
-    marker when the delivery is malformed."""
-    if rows["malformed"].any():
-        first = rows.iloc[0]
-        marker = {c: [None] for c in _KEYS} | {c: [0] for c in _SUMS}
-        marker.update(bad_file_id=[int(first["file_id"])], bad_file_name=[first["file_name"]],
-                      bad_arrived_us=[int(first["arrived_us"])], bad=[1])
-        return pd.DataFrame(marker)
-    items = rows[rows["is_item"]]
-    if items.empty:
-        return pd.DataFrame({c: pd.Series(dtype="object") for c in _KEYS + _SUMS})
-    grouped = items.groupby(["register_id", "product"], dropna=False, sort=False)
-    out = pd.DataFrame({
-        **{c: grouped[c].sum() for c in ("units_scaled", "n_units", "revenue", "n_revenue")},
-        "lines": grouped.size(),
-    }).reset_index()
-    for c in ["bad_file_id", "bad_file_name", "bad_arrived_us"]:
-        out[c] = None
-    out["bad"] = 0
-    return out[_KEYS + _SUMS]
-
-
-def _settle_latest_delivery(key, batches, state):
-    rows = pd.concat(list(batches), ignore_index=True)
-    newest = rows.sort_values(["arrived_us", "file_id"]).iloc[-1]
-    candidate = (int(newest["arrived_us"]), int(newest["file_id"]))
-    out = []
-    if state.exists:
-        held_arrived, held_file, held = state.get
-        if (held_arrived, held_file) >= candidate:
-            return
-        old = pd.DataFrame(json.loads(held), columns=_KEYS + _SUMS)
-        for c in _SUMS:
-            old[c] = -pd.to_numeric(old[c])
-        out.append(old)
-    new = _contribution(rows[rows["file_id"] == candidate[1]])
-    whole = set(_SUMS) | set(_NUMERIC_KEYS)
-    records = [[None if pd.isna(v) else (int(v) if c in whole else v) for c, v in zip(new.columns, r)]
-               for r in new.itertuples(index=False)]
-    state.update((candidate[0], candidate[1], json.dumps(records)))
-    out.append(new)
-    result = pd.concat(out, ignore_index=True)
-    for c in _SUMS + _NUMERIC_KEYS:
-        result[c] = pd.array([None if pd.isna(v) else int(v) for v in result[c]], dtype="Int64")
-    if len(result):
-        yield result[_KEYS + _SUMS]
-
-
-def register_product_stream(deliveries: DataFrame) -> DataFrame:
-    """Streaming sums per (register_id, product), plus quarantine markers, counting each file
-    name's latest delivery only."""
-    ship_package(deliveries.sparkSession)
-    signed = (delivery_lines(deliveries)
-              .groupBy("file_name")
-              .applyInPandasWithState(_settle_latest_delivery, CONTRIBUTION, _STATE,
-                                      "append", GroupStateTimeout.NoTimeout))
-    return signed.groupBy(*_KEYS).agg(*[F.sum(c).alias(c) for c in _SUMS])
-
-
-def _when_any(count_col, value):
-    return F.when(F.sum(count_col) > 0, value)
-
-
-def totals_from_pairs(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Register totals and product totals from the maintained (register, product) sums."""
-    live = pairs.where(F.col("bad_file_id").isNull() & (F.col("lines") > 0))
-    registers = live.groupBy("register_id").agg(_when_any("n_revenue", exact_sum("revenue")).alias("sales"))
-    units = F.expr(f"sum(units_scaled) div {UNIT_SCALE}")
-    products = live.groupBy("product").agg(_when_any("n_units", units).alias("units"),
-                                           _when_any("n_revenue", exact_sum("revenue")).alias("revenue"))
-    return registers, products
-
-
-def quarantine_from_pairs(pairs: DataFrame) -> DataFrame:
-    """Current malformed files (file_id, file_name, arrived_at) from the maintained sums."""
-    bad = pairs.where(F.col("bad_file_id").isNotNull() & (F.col("bad") > 0))
-    return bad.select(F.col("bad_file_id").alias("file_id"), F.col("bad_file_name").alias("file_name"),
-                      F.timestamp_micros("bad_arrived_us").alias("arrived_at"))
-
-
-def run_register_sales_stream(spark: SparkSession, source: str, checkpoint: str, outputs: dict,
-                              quarantine: str | None = None, available_now: bool = True,
-                              max_files_per_trigger: int | None = None):
-    """Run the register-file stream and publish the requested tables after every batch.
-
-    ``source`` is a folder (or single Parquet file) of landing-log rows; ``outputs`` maps any
-    of ``"register_totals"``, ``"product_totals"`` and ``"sales_metrics"`` to table folders;
-    ``quarantine`` names a folder for the current malformed files. Read any of them with
-    ``VersionedTable(spark, path).read()``. Each delivery is parsed once. With
-    ``available_now`` the job processes what has arrived and stops; otherwise it keeps
-    running and the caller owns the returned query.
-    """
-    reader = spark.readStream.schema(schemas.REGISTER_FILES)
+def run_batches(spark: SparkSession, source: str, schema, checkpoint: str, available_now: bool,
+                max_files_per_trigger: int | None, store: Callable[[DataFrame, int], None]):
+    """Run ``store`` on every micro-batch of a Parquet source; a restart goes on where ``checkpoint`` ends."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    pairs = register_product_stream(reader.parquet(stream_source(source)))
-    tables = {name: VersionedTable(spark, path) for name, path in outputs.items()}
-    if quarantine:
-        tables["quarantine"] = VersionedTable(spark, quarantine)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            registers, products = totals_from_pairs(batch)
-            made = {"register_totals": lambda: registers,
-                    "product_totals": lambda: products,
-                    "sales_metrics": lambda: sales.sales_metrics(registers, products),
-                    "quarantine": lambda: quarantine_from_pairs(batch)}
-            for name, table in tables.items():
-                table.commit_next(made[name](), batch_key(spark, checkpoint, batch_id))
-        finally:
-            batch.unpersist()
-
-    writer = (pairs.writeStream.outputMode("complete").foreachBatch(publish)
-                   .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    query = writer.start()
+    writer = reader.parquet(stream_source(source)).writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
+    query = (writer.trigger(availableNow=True) if available_now else writer).start()
     if available_now:
         query.awaitTermination()
     return query
+
+
+def file_totals(deliveries: DataFrame) -> DataFrame:
+    """Sums per delivery, register and product; a delivery without items has one row with no lines."""
+    lines = sales.document_lines(parse_documents(deliveries.where(is_data_file())))
+    return (lines.groupBy("file_id", "file_name", "arrived_at", "malformed", "register_id", "product")
+                 .agg(F.sum("sold").cast("decimal(28,4)").alias("sold"),
+                      F.sum(F.col("line_total").cast("decimal(19,0)")).cast("decimal(28,0)").alias("line_total"),
+                      F.count_if("is_item").alias("lines")))
+
+
+def run_register_sales_stream(spark: SparkSession, source: str, checkpoint: str, output: str,
+                              available_now: bool = True, max_files_per_trigger: int | None = None):
+    """Store the totals of arriving register files under ``output``.
+
+    ``source`` is a folder (or single Parquet file) of landing-log rows. Read the totals with
+    ``lines_so_far`` and ``malformed_so_far``. With ``available_now`` the job takes what has arrived and
+    stops; otherwise it keeps running and the caller owns the returned query.
+    """
+    write_batch(file_totals(spark.createDataFrame([], schemas.REGISTER_FILES)), output, "none")
+    return run_batches(spark, source, schemas.REGISTER_FILES, checkpoint, available_now, max_files_per_trigger,
+                       lambda batch, number: write_batch(file_totals(batch), output, number))
+
+
+def lines_so_far(spark: SparkSession, output: str) -> DataFrame:
+    """Rows of the current files that ``register_totals``, ``product_totals`` and ``sales_summary`` add up."""
+    return latest_in_batches(read_batches(spark, output, _FILE_TOTALS)).where("lines > 0")
+
+
+def malformed_so_far(spark: SparkSession, output: str) -> DataFrame:
+    """Current files that aren't register documents: file_id, file_name, arrived_at."""
+    return latest_in_batches(read_batches(spark, output, _FILE_TOTALS)).where("malformed").select("file_id", "file_name", "arrived_at")

@@ -13,8 +13,7 @@ from tally.operators import heavy_hitters
 from tally.plans import jobs, sales
 from tally.sources import read_courses_csv, read_register_folder, read_students_csv
 from tally.sources.csv_files import stage_single_csv
-from tally.streaming import VersionedTable
-from tally.streaming.merges import merge_deliveries
+from tally.streaming import lines_so_far, merge_deliveries, run_register_sales_stream, stored_latest_deliveries
 from tests.helpers import T0, item, register_files
 
 HUGE = "3000000000000"
@@ -97,20 +96,27 @@ def test_heavy_hitters_keep_keys_just_above_the_share(spark):
 
 
 def test_a_delivery_in_two_batches_counts_once(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path / "latest"))
+    path = str(tmp_path / "latest")
     batch = register_files(spark, [("r1.json", "{}")])
-    merge_deliveries(table, "one", batch)
-    merge_deliveries(table, "two", batch)
-    assert [r.deliveries for r in table.read().collect()] == [1]
-
-
-def test_a_committed_version_is_never_written_again(spark, tmp_path):
-    table = VersionedTable(spark, str(tmp_path / "table"))
-    assert table.commit_next(spark.range(1), "a.0") and table.commit_next(spark.range(2), "b.0")
-    assert not table.commit_next(spark.range(9), "a.0")
-    assert (table.latest(), table.read().count()) == (2, 2)
-    with pytest.raises(ValueError):
-        table.commit(spark.range(3), 2)
+    merge_deliveries(path, "one", batch)
+    merge_deliveries(path, "two", batch)
+    assert [r.deliveries for r in stored_latest_deliveries(spark, path).collect()] == [1]
+
+
+def test_stream_totals_beyond_64_bits_stop_the_job(spark, tmp_path):
+    body = {"numero_caja": "1", "compras": [[item("a", "2000000", HUGE), item("a", "2000000", HUGE)]]}
+    register_files(spark, [("a.json", body)]).write.parquet(str(tmp_path / "in"))
+    run_register_sales_stream(spark, str(tmp_path / "in"), str(tmp_path / "checkpoint"), str(tmp_path / "files"))
+    with pytest.raises(PySparkException, match="exceeds 64 bits"):
+        sales.register_totals(lines_so_far(spark, str(tmp_path / "files"))).collect()
+
+
+@pytest.mark.parametrize("body", [
+    '{"numero_caja":"1"}],"end":"1","x":[{}', '{"numero_caja":"1"}],"x":[{}', '{"numero_caja":"1","compras":[]} ] , "end" : "1", "y": [[]'])
+def test_a_body_that_closes_what_is_around_it_is_malformed(spark, body):
+    good = '{"compras":[[{"nombre":"],\\"end\\":\\"1\\"","cantidad":"1","precio_unitario":"2"}]],"numero_caja":"1"}'
+    docs = sales.documents(register_files(spark, [("a.json", body), ("b.json", good)]))
+    assert sorted((r.file_name, r.malformed) for r in docs.collect()) == [("a.json", True), ("b.json", False)]
 
 
 def test_a_malformed_file_refuses_its_hour(spark, tmp_path):

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tally.plans import academic, sales
 from tally.streaming import (
-    VersionedTable, merge_deliveries, merge_grade_batch, run_register_sales_stream,
-    run_top_students_stream,
+    lines_so_far, malformed_so_far, merge_deliveries, merge_grade_batch, run_register_sales_stream,
+    run_top_students_stream, stored_latest_deliveries, stored_student_totals, top_students_so_far,
 )
 
 from tests.helpers import T0, frame, item, register_files, rows
@@ -42,26 +42,23 @@ def test_register_stream_survives_restarts_and_redeliveries(spark, tmp_path):
     files = deliveries(spark)
     source = tmp_path / "landing"
     write_in_parts(files, str(source / "first"), 2)
-    outputs = {"register_totals": str(tmp_path / "registers"), "product_totals": str(tmp_path / "products"),
-               "sales_metrics": str(tmp_path / "metrics")}
-    checkpoint = str(tmp_path / "checkpoint")
+    checkpoint, output = str(tmp_path / "checkpoint"), str(tmp_path / "files")
     # Each delivery batch lands as its own sub-folder; the stream reads them all by glob.
     landing = str(source / "first" / "*")
-    quarantine = str(tmp_path / "quarantine")
-    run_register_sales_stream(spark, landing, checkpoint, outputs, quarantine, max_files_per_trigger=1)
+    run_register_sales_stream(spark, landing, checkpoint, output, max_files_per_trigger=1)
     # Later arrivals land beside the first ones; the restarted job resumes from its checkpoint.
     rest = files.orderBy("arrived_at").collect()[4:]
     spark.createDataFrame(rest, files.schema).coalesce(1).write.parquet(str(source / "first" / "part9"))
-    run_register_sales_stream(spark, landing, checkpoint, outputs, quarantine, max_files_per_trigger=1)
-    assert [tuple(r) for r in VersionedTable(spark, quarantine).read().collect()] == [
-        tuple(r) for r in sales.malformed_files(sales.documents(files)).collect()]
-    assert [r.file_name for r in VersionedTable(spark, quarantine).read().collect()] == ["r2_b.json"]
+    run_register_sales_stream(spark, landing, checkpoint, output, max_files_per_trigger=1)
+    assert rows(malformed_so_far(spark, output)) == rows(sales.malformed_files(sales.documents(files)))
+    assert [r.file_name for r in malformed_so_far(spark, output).collect()] == ["r2_b.json"]
 
     lines = sales.valued_lines(sales.documents(files))
     totals, products = sales.sales_summary(lines)
-    assert rows(VersionedTable(spark, outputs["register_totals"]).read()) == rows(totals)
-    assert rows(VersionedTable(spark, outputs["product_totals"]).read()) == rows(products)
-    assert rows(VersionedTable(spark, outputs["sales_metrics"]).read()) == rows(sales.sales_metrics(totals, products))
+    kept = lines_so_far(spark, output)
+    assert rows(sales.register_totals(kept)) == rows(totals)
+    assert rows(sales.product_totals(kept)) == rows(products)
+    assert rows(sales.sales_metrics(*sales.sales_summary(kept))) == rows(sales.sales_metrics(totals, products))
     assert rows(totals) == [("1", 30), ("2", 20), (None, 5)]
 
 
@@ -77,32 +74,28 @@ def test_grades_stream_matches_batch_ranking(spark, tmp_path):
     run_top_students_stream(spark, f"{source}/*", courses, students, checkpoint, out, max_files_per_trigger=1)
     run_top_students_stream(spark, f"{source}/*", courses, students, checkpoint, out, max_files_per_trigger=1)
     expected = academic.top_students(academic.weighted_averages(academic.student_totals(grades, courses, students)))
-    assert rows(VersionedTable(spark, out).read()) == rows(expected)
+    assert rows(top_students_so_far(spark, out)) == rows(expected)
 
 
 def test_grade_merges_apply_each_batch_once(spark, tmp_path):
     students = frame(spark, "students", [(1, "a", "P"), (2, "b", None), (2, "b", None)])
     courses = frame(spark, "courses", [(10, 2, "P"), (11, 0, "P")])
     grades = frame(spark, "grades", [(1, 10, 90), (1, 11, 70), (2, 10, None), (2, 11, 40), (1, 10, 60)])
-    table = VersionedTable(spark, str(tmp_path / "totals"))
-    parts = grades.collect()
+    path, parts = str(tmp_path / "totals"), grades.collect()
     batches = [spark.createDataFrame(parts[:2], grades.schema), spark.createDataFrame(parts[2:], grades.schema)]
-    assert merge_grade_batch(table, "b0", batches[0], courses, students)
-    assert merge_grade_batch(table, "b1", batches[1], courses, students)
-    assert not merge_grade_batch(table, "b0", batches[0], courses, students)
+    for i in (0, 1, 0):
+        merge_grade_batch(path, f"b{i}", batches[i], courses, students)
     expected = academic.weighted_averages(academic.student_totals(grades, courses, students))
-    assert rows(table.read()) == rows(expected)
+    assert rows(stored_student_totals(spark, path)) == rows(expected.select(*stored_student_totals(spark, path).columns))
 
 
 def test_latest_delivery_merges_are_idempotent(spark, tmp_path):
     files = deliveries(spark)
-    table = VersionedTable(spark, str(tmp_path / "latest"))
-    parts = files.collect()
+    path, parts = str(tmp_path / "latest"), files.collect()
     batches = [spark.createDataFrame(parts[4:], files.schema), spark.createDataFrame(parts[:4], files.schema)]
-    for i, batch in enumerate(batches):
-        merge_deliveries(table, f"d{i}", batch)
-    assert not merge_deliveries(table, "d1", batches[1])
-    got = {r.file_name: (r.file_id, r.deliveries) for r in table.read().collect()}
+    for i in (0, 1, 1):
+        merge_deliveries(path, f"d{i}", batches[i])
+    got = {r.file_name: (r.file_id, r.deliveries) for r in stored_latest_deliveries(spark, path).collect()}
     assert got == {"r1_a.json": (5, 2), "r2_a.json": (7, 2), "r2_b.json": (3, 1), "r3_a.txt": (4, 1),
                    "r4_a.json": (6, 1)}
 
@@ -116,9 +109,7 @@ def test_stream_quarantine_follows_the_latest_delivery(spark, tmp_path):
     rows_in_order = files.orderBy("arrived_at").collect()
     for i, row in enumerate(rows_in_order):
         spark.createDataFrame([row], files.schema).coalesce(1).write.parquet(str(tmp_path / "in" / f"p{i}"))
-    quarantine = str(tmp_path / "quarantine")
-    run_register_sales_stream(spark, str(tmp_path / "in" / "*"), str(tmp_path / "ck"),
-                              {"register_totals": str(tmp_path / "registers")}, quarantine,
-                              max_files_per_trigger=1)
-    assert [r.file_name for r in VersionedTable(spark, quarantine).read().collect()] == ["r6_a.json"]
-    assert rows(VersionedTable(spark, str(tmp_path / "registers")).read()) == [("5", 10)]
+    output = str(tmp_path / "files")
+    run_register_sales_stream(spark, str(tmp_path / "in" / "*"), str(tmp_path / "ck"), output, max_files_per_trigger=1)
+    assert [r.file_name for r in malformed_so_far(spark, output).collect()] == ["r6_a.json"]
+    assert rows(sales.register_totals(lines_so_far(spark, output))) == [("5", 10)]
