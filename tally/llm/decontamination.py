@@ -13,6 +13,7 @@ question, and of the answer if there is one.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tally.llm.shingles import gram_hashes, shingle_sets, word_hashes
+from tally.llm.words import count_words
 from tally.workspace import ship_package
 
 K1, B = 1.2, 0.75
 BLOCK_ITEMS = 16
 FREQUENT_SHARE = 0.4
 SEQUENCE = 3
-MAX_WORDS = 20_000_000
+INDEX_CHARS = 120_000_000
 
 
 class TestItemIndex:
@@ -121,24 +123,32 @@ def sequences(words: np.ndarray) -> np.ndarray:
 
 def find_test_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     item_col: str = "item_id", question_col: str = "text", answer_col: str | None = None,
-                    bar: float = 0.6, overlap: float = 0.6) -> DataFrame:
+                    bar: float = 0.6, overlap: float = 0.6, min_words: int = 8) -> DataFrame:
     """Pairs of documents and the test items they hold: (id, item_id, score, overlap), each pair once a row.
 
     `bar` is the share of an item's own BM25 score that a passage must reach, `overlap` the share of
     three-word sequences that question and answer must each have in it. Whole texts are searched, A-Z
     lower-cased. Items and documents that are null or without words match nothing; repeated items and
-    documents are found as often as they occur. The index is broadcast, so benchmarks of over 20
-    million words are refused; search those in parts.
+    documents are found as often as they occur. Items of fewer than `min_words` words aren't looked for:
+    ordinary text holds those by chance. The index is broadcast; a benchmark of more than `INDEX_CHARS`
+    characters is searched in parts, each with an index of its own.
     """
     spark = docs.sparkSession
     ship_package(spark)
     answer = F.col(answer_col) if answer_col else F.lit(None)
     items = benchmark.select(F.col(item_col).cast("long").alias("id"), F.col(question_col).cast("string").alias("question"),
                              answer.cast("string").alias("answer")).where("id IS NOT NULL")
+    items = items.where(count_words(F.concat_ws(" ", "question", "answer")) >= min_words)
     size = items.agg(F.sum(F.length(F.concat_ws(" ", "question", "answer")))).first()[0] or 0
-    if size > 6 * MAX_WORDS:
-        raise ValueError("the benchmark is too large for one index")
-    rows = items.orderBy("id", "question").collect()
+    parts = 1 + size // INDEX_CHARS
+    part = lambda number: items.where(F.pmod(F.xxhash64("id", "question"), F.lit(parts)) == number)
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    return reduce(DataFrame.union, (_search(texts, part(number), bar, overlap) for number in range(parts))).withColumnRenamed("id", id_col)
+
+
+def _search(texts: DataFrame, items: DataFrame, bar: float, overlap: float) -> DataFrame:
+    """Pairs (id, item_id, score, overlap) of texts and the items of one index."""
+    spark, rows = texts.sparkSession, items.orderBy("id", "question").collect()
     index = spark.sparkContext.broadcast(TestItemIndex(*(zip(*rows, strict=True) if rows else ((), (), ())), bar=bar))
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,8 +160,7 @@ def find_test_items(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id
                     [batch["id"].take(pa.array(row)), pa.array(item, pa.int64()), pa.array(score), pa.array(share)],
                     names=["id", "item_id", "score", "overlap"])
 
-    return (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-            .mapInArrow(search, "id long, item_id long, score double, overlap double").withColumnRenamed("id", id_col))
+    return texts.mapInArrow(search, "id long, item_id long, score double, overlap double")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options: object) -> DataFrame:

@@ -11,8 +11,10 @@ BLOCKS = frozenset("""address article aside blockquote body center dd details di
 figure footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td
 tfoot th thead tr ul""".split())
 # Elements whose text is never shown as page text.
-SILENT = frozenset("""audio button canvas datalist embed head iframe math noembed noframes noscript object script
+SILENT = frozenset("""audio button canvas datalist head iframe math noembed noframes noscript object script
 select style svg template textarea title video""".split())
+# Those whose text goes on to their end tag whatever it holds; without one, to the end of the page.
+RAW = frozenset("iframe noembed noframes noscript script style textarea title".split())
 # Starting one of these ends an open one of the same set, up to the nearest enclosing container.
 _SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
 _CONTAINERS = frozenset("article aside body dl footer form header html main menu nav ol section table ul".split())
@@ -43,6 +45,24 @@ def _words(tag: str, attributes: str) -> tuple[str, ...]:
     return tuple(sorted(found)) if len(found) > 1 else (f"<{tag}>", f"<{tag}>unnamed")
 
 
+def _silent_end(page: str, name: str, at: int) -> int:
+    """Where a silent element that started before `at` ends; `at` itself if it was never closed.
+
+    A button or the like that starts again before its end tag was left open, as they don't nest.
+    """
+    if name == "head" or name in RAW:
+        end = re.compile(rf"</{name}\b[^>]*>" + (r"|(?=<body\b)" if name == "head" else ""), re.I).search(page, at)
+        return end.end() if end else at if name == "head" else len(page)
+    depth = 1
+    for tag in re.compile(rf"<(/?){name}\b[^>]*>", re.I).finditer(page, at):
+        depth += -1 if tag[1] else 1
+        if not depth:
+            return tag.end()
+        if name in ("audio", "button", "datalist", "select", "video"):
+            break
+    return at
+
+
 def page_tree(page: str) -> list[Node]:
     """Nodes in page order, parents first. The first node is the page itself.
 
@@ -82,8 +102,7 @@ def page_tree(page: str) -> list[Node]:
         name, ends = tag[2].lower(), bool(tag[1])
         if name in SILENT:
             if not ends and not tag[3].endswith("/"):
-                end = re.compile(rf"</{re.escape(name)}\b[^>]*>" + (r"|(?=<body\b)" if name == "head" else ""), re.I).search(page, at)
-                at = end.end() if end else at if name == "head" else len(page)
+                at = _silent_end(page, name, at)
         elif name == "a":
             links = 0 if ends else 1
         elif name == "br":

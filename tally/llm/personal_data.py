@@ -1,7 +1,7 @@
 """Find personal data: fixed patterns first, then identifiers that stand in the same contexts.
 
 The contextual part is a bootstrap. The identifiers that the fixed patterns recognise are the
-seeds, and the one to three words before each, such as ``phone:`` or ``call me at``, are lexical
+seeds, along with long tokens that look like keys, and the one to three words before each, such as ``phone:`` or ``call me at``, are lexical
 patterns. Whatever else follows these words is an instance of them too: a number or token that may
 be an identifier, or a plain word, which counts against the pattern. Patterns are scored by the
 share of their instances that are known identifiers, other instances by the best pattern they occur
@@ -12,9 +12,12 @@ are counted, never gathered.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tally.operators.joins import join_checked
 from tally.workspace import checkpoint_dir
 
 # Possessive quantifiers and the checks before a match only spare the engine retries that can't
@@ -27,6 +30,10 @@ KINDS = ("email", "ip", "card", "phone")
 # Tokens that may be identifiers: digit groups with single blanks between them, or else a token with a digit or @.
 GROUP = r"[+(]*+[0-9][0-9().-]*+(?![^\s,;!?\"'\]}])"
 CANDIDATE = rf"(?<![^\s:=#])(?:{GROUP}(?:\x20{GROUP})*+|[^\s:=#0-9@]*+[0-9@]\S*+)"
+# Keys and tokens: long runs of letters and digits that have both. They are known identifiers too.
+KEY = r"^(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9_-]{20,}$"
+QUOTES = "\"'([{"
+RUN = 256
 # Words of a pattern, and how many characters before a match are searched for them.
 MAX_WORDS = 3
 REACH = 200
@@ -59,23 +66,35 @@ _PATTERN = {"email": EMAIL, "ip": IP, "card": CARD, "phone": PHONE}
 _HINT = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"(?:[0-9][\x20-]?){15}[0-9]", "phone": r"\+[0-9]"}
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` of a value that is computed once, however often it occurs there."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _sums_before(lengths: Column) -> Column:
+    """For each number the sum of those before it. Sums grow in runs of `RUN`, so that long arrays take linear time."""
+    def grown(numbers: Column, first: Column) -> Column:
+        return F.aggregate(numbers, F.struct(first.cast("int").alias("at"), F.array().cast("array<int>").alias("sums")),
+                           lambda state, n: F.struct((state["at"] + n).alias("at"), F.concat(state["sums"], F.array(state["at"])).alias("sums")),
+                           lambda state: state["sums"])
+    runs = lambda all_: F.transform(F.sequence(F.lit(0), F.floor((F.size(all_) - 1) / RUN).cast("int")), lambda run: F.slice(all_, run * RUN + 1, F.lit(RUN)))
+    total = lambda run: F.aggregate(run, F.lit(0), lambda a, b: a + b)
+    return _once(lengths, lambda all_: _once(runs(all_), lambda parts: F.flatten(
+        F.zip_with(parts, grown(F.transform(parts, total), F.lit(0)), grown))))
+
+
 def _located(text: Column, pattern: str) -> Column:
     """All matches of a pattern as (start, end, match, before), in code points, end exclusive."""
     between = F.transform(F.split(text, pattern, -1), lambda gap: F.struct(F.length(gap).alias("n"), F.substring(gap, -REACH, REACH).alias("tail")))
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    empty = F.array().cast(_SPANS)
-    return F.aggregate(
-        F.arrays_zip(between.alias("gap"), matches.alias("match")),
-        F.struct(F.lit(0).alias("at"), F.lit("").alias("last"), empty.alias("found")),
-        lambda state, piece: F.when(piece["match"].isNull(), state).otherwise(F.struct(
-            (state["at"] + piece["gap"]["n"] + F.length(piece["match"])).alias("at"),
-            piece["match"].alias("last"),
-            F.concat(state["found"], F.array(F.struct(
-                (state["at"] + piece["gap"]["n"]).alias("start"),
-                (state["at"] + piece["gap"]["n"] + F.length(piece["match"])).alias("end"),
-                piece["match"].alias("match"),
-                F.concat(state["last"], piece["gap"]["tail"]).alias("before")))).alias("found"))),
-        lambda state: state["found"])
+    pieces = F.arrays_zip(between.alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
+    long = lambda piece: piece["gap"]["n"] + F.coalesce(F.length(piece["match"]), F.lit(0))
+
+    def spans(pieces: Column, sums: Column) -> Column:
+        found = F.transform(pieces, lambda piece, i: F.struct(
+            (F.get(sums, i) + piece["gap"]["n"]).alias("start"), (F.get(sums, i) + long(piece)).alias("end"), piece["match"].alias("match"),
+            F.concat(F.coalesce(F.get(pieces, i - 1)["match"], F.lit("")), piece["gap"]["tail"]).alias("before")))
+        return F.filter(found, lambda span: span["match"].isNotNull())
+    return _once(pieces, lambda own: _once(_sums_before(F.transform(own, long)), lambda sums: spans(own, sums)))
 
 
 def _words(text: Column) -> Column:
@@ -120,9 +139,10 @@ def _plain_words(texts: DataFrame, patterns: DataFrame) -> DataFrame:
     shifted = [F.concat(F.array_repeat(F.lit(""), k), F.col("all")).alias(f"w{k}") for k in range(MAX_WORDS + 1)]
     following = (texts.select(_words(F.coalesce("text", F.lit(""))).alias("all")).select(*shifted)
                  .select(F.explode(F.arrays_zip(*(f"w{k}" for k in range(MAX_WORDS + 1)))).alias("at")).select("at.*")
-                 .where("w0 IS NOT NULL AND w1 != ''").join(F.broadcast(last), "w1").where(~F.col("w0").rlike("[0-9@]")))
+                 .where("w0 IS NOT NULL AND w1 != ''"))
+    following = join_checked(following, last, "w1").where(~F.col("w0").rlike("[0-9@]"))
     before = F.array(*(F.when(F.col(f"w{k}") != "", F.concat_ws(" ", *(f"w{i}" for i in range(k, 0, -1)))) for k in range(1, MAX_WORDS + 1)))
-    return (following.select(F.col("w0").alias("word"), F.explode(before).alias("pattern")).join(F.broadcast(patterns), "pattern")
+    return (join_checked(following.select(F.col("w0").alias("word"), F.explode(before).alias("pattern")), patterns, "pattern", materialize=False)
             .groupBy("pattern").agg(F.approx_count_distinct("word").alias("words")))
 
 
@@ -153,18 +173,21 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     found = fixed_spans(texts).drop("text").checkpoint()
     fixed = F.concat(*(F.col(kind) for kind in KINDS))
-    seeds = _instances(found.select("id", F.explode(fixed).alias("span")))
-    patterns = (seeds.groupBy("pattern", "token").count().groupBy("pattern").agg(F.count("*").alias("seeds"))
-                .where(F.col("seeds") >= MIN_SEEDS).select("pattern").checkpoint())
     # A run of digit groups may go on into a fixed match; it ends before it, and is none if it starts in one.
     cut = F.array_min(F.transform(F.filter("fixed", lambda s: s["end"] > F.col("span.start")), lambda s: s["start"]))
-    token = F.rtrim(F.substring(F.col("span.match"), F.lit(1), F.coalesce(cut, F.col("span.end")) - F.col("span.start")), F.lit(" .,;:!?\"')]}"))
-    others = (found.select("id", fixed.alias("fixed"), F.explode("others").alias("span")).withColumn("token", token).where("token != ''")
-              .select("id", F.struct("span.start", (F.col("span.start") + F.length("token")).alias("end"),
-                                     F.col("token").alias("match"), "span.before").alias("span")))
-    instances = (_instances(others).withColumn("seed", F.lit(False)).union(seeds.withColumn("seed", F.lit(True)))
-                 .join(F.broadcast(patterns), "pattern").checkpoint())
-    added = (instances.where(~F.col("seed")).join(_confident_patterns(instances, _plain_words(texts, patterns).checkpoint()), "pattern")
+    quotes = F.length("span.match") - F.length(F.ltrim("span.match", F.lit(QUOTES)))
+    token = F.rtrim(F.substring(F.col("span.match"), F.col("quotes") + 1, F.coalesce(cut, F.col("span.end")) - F.col("span.start") - F.col("quotes")),
+                    F.lit(" .,;:!?\"')]}"))
+    start = F.col("span.start") + F.col("quotes")
+    others = (found.select("id", fixed.alias("fixed"), F.explode("others").alias("span")).withColumn("quotes", quotes).withColumn("token", token)
+              .where("token != ''").select("id", F.struct(start.alias("start"), (start + F.length("token")).alias("end"),
+                                                          F.col("token").alias("match"), "span.before").alias("span")))
+    known = _instances(found.select("id", F.explode(fixed).alias("span"))).withColumns({"seed": F.lit(True), "marked": F.lit(True)})
+    every = known.union(_instances(others).withColumns({"seed": F.col("token").rlike(KEY), "marked": F.lit(False)})).checkpoint()
+    patterns = (every.where("seed").groupBy("pattern", "token").count().groupBy("pattern").agg(F.count("*").alias("seeds"))
+                .where(F.col("seeds") >= MIN_SEEDS).select("pattern").checkpoint())
+    instances = join_checked(every, patterns, "pattern", materialize=False).checkpoint()
+    added = (instances.where(~F.col("marked")).join(_confident_patterns(instances, _plain_words(texts, patterns).checkpoint()), "pattern")
              .groupBy("id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("context")))
     base = F.array_join(F.concat(*(_written(kind, F.col(kind)) for kind in KINDS)), ",")
     context = F.array_join(_written("context", F.col("context")), ",")

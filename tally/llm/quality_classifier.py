@@ -94,8 +94,8 @@ class TextModel:
     def __init__(self, docs: DataFrame, labels: DataFrame, bad: str, id_col: str, text_col: str, sample: int) -> None:
         chosen = (labels.select(F.col(id_col).alias("__id"), F.expr(bad).alias("bad")).where("__id IS NOT NULL AND bad IS NOT NULL")
                   .withColumn("__turn", F.xxhash64("__id")).orderBy("__turn", "__id").limit(sample))
-        texts = (docs.join(F.broadcast(chosen), docs[id_col] == chosen["__id"])
-                 .select("bad", F.col(text_col).cast("string").alias("text"))
+        texts = (docs.select(F.col(id_col).alias("__doc"), F.col(text_col).cast("string").alias("text"))
+                 .join(F.broadcast(chosen), F.col("__doc") == F.col("__id")).select("bad", "text")
                  .withColumn("print", F.xxhash64("text")).withColumn("fold", F.pmod("print", F.lit(FOLDS)).cast("int")).checkpoint())
         self.suspects, by_fold = self._suspect_words(texts.dropDuplicates(["print", "bad"]))
         rows = texts.select("fold", "bad", "text").mapInArrow(_features_of(by_fold), "bad boolean, x array<double>").collect()
@@ -187,7 +187,7 @@ def classify_documents(docs: DataFrame, labels: DataFrame, bad: str = "quality =
 def keep_good_documents(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", **options: object) -> DataFrame:
     """The documents that the classifier keeps, all columns as they are.
 
-    Rows with a null id can't be told apart and are left out with the rejected ones.
+    Rows with a null id can't be told apart; they aren't judged, and all stay.
     """
     good = classify_documents(docs, labels, id_col=id_col, **options).where("kept").select(F.col(id_col).alias("__kept")).distinct()
-    return docs.join(good, docs[id_col] == good["__kept"], "left_semi")
+    return docs.join(good, docs[id_col] == good["__kept"], "left_semi").union(docs.where(F.col(id_col).isNull()))

@@ -63,7 +63,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """What the archives written from all pages hold of each: payload length and digest, and revisits."""
     archives = fresh_folder(spark, "warc")
     warc.write_archives(_table(spark, folder, "pages"), archives)
-    page = lambda record: F.split_part(record, F.lit(":"), F.lit(3)).cast("long")
+    page = lambda record: F.split_part(record, F.lit(":"), F.lit(3)).try_cast("long")
     return warc.read_archives(spark, archives).select(
         page(F.col("record_id")).alias("page_id"), "payload_bytes", F.substring_index("digest", ":", -1).alias("payload_digest"),
         F.col("type").alias("record_type"), page(F.col("refers_to")).alias("refers_to"))

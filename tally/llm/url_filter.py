@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from tally.workspace import checkpoint_dir
 
-DEPTH = 4
 MIN_COUNT = 5
 MIN_SHARE = 0.01
 SMOOTHING = 10.0
@@ -56,20 +55,26 @@ def match_rule(host: Column, path: Column, rules: Sequence[Rule]) -> tuple[Colum
 def _templates(paths: DataFrame) -> DataFrame:
     """Add `template` to rows (host, segments, n), generalising rare segment values.
 
-    Each level is checkpointed, as it is read three times by the next one.
+    Levels go on until no path has another segment. Below a branch of fewer than `MIN_COUNT` URLs no
+    value can stay, so their paths are finished at once. Each level is checkpointed, as it is read
+    several times by the next one.
     """
-    rows = paths.withColumn("template", F.lit("")).checkpoint()
-    for depth in range(DEPTH):
+    rows, depth = paths.withColumn("template", F.lit("")).checkpoint(), 0
+    while not rows.where(F.size("segments") > depth).isEmpty():
         rows = rows.withColumn("segment", F.get("segments", F.lit(depth)))
         values = rows.where("segment IS NOT NULL").groupBy("host", "template", "segment").agg(F.sum("n").alias("count"))
         totals = values.groupBy("host", "template").agg(F.sum("count").alias("total"))
-        kept = (values.join(totals, ["host", "template"])
-                .where((F.col("count") >= MIN_COUNT) & (F.col("count") >= MIN_SHARE * F.col("total")))
-                .select("host", "template", "segment", F.lit(True).alias("kept")))
-        deeper = F.concat("template", F.lit("/"), F.when(F.col("kept"), F.col("segment")).otherwise(F.lit("*")))
-        rows = (rows.join(kept, ["host", "template", "segment"], "left")
-                .withColumn("template", F.when(F.col("segment").isNull(), F.col("template")).otherwise(deeper))
-                .drop("kept").checkpoint())
+        judged = (values.join(totals, ["host", "template"])
+                  .select("host", "template", "segment", (F.col("total") < MIN_COUNT).alias("small"),
+                          ((F.col("count") >= MIN_COUNT) & (F.col("count") >= MIN_SHARE * F.col("total"))).alias("kept")))
+        deeper = (F.when(F.col("segment").isNull(), F.lit(""))
+                  .when(F.col("small"), F.repeat(F.lit("/*"), F.size("segments") - depth))
+                  .otherwise(F.concat(F.lit("/"), F.when(F.col("kept"), F.col("segment")).otherwise(F.lit("*")))))
+        rows = (rows.join(judged, ["host", "template", "segment"], "left")
+                .withColumns({"template": F.concat("template", deeper),
+                              "segments": F.when(F.col("small"), F.array().cast("array<string>")).otherwise(F.col("segments"))})
+                .drop("kept", "small").checkpoint())
+        depth += 1
     return rows.drop("segment")
 
 
@@ -114,7 +119,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], url_col: str = "url", ma
     The longest rule that fits decides. Without one, a URL is blocked if its template's `impurity`
     exceeds `max_impurity`, else allowed. A host without labels has none and is allowed, and so is a
     template without labels where all labels there are block: nothing then tells a bad host from a
-    bad part of one. Path segments beyond the fourth don't count. A null URL or one without ``://`` has an empty host and
+    bad part of one. A null URL or one without ``://`` has an empty host and
     path. Existing columns of these names are replaced, all others kept; repeated rows count as often
     as they occur.
     """

@@ -9,6 +9,7 @@ that fit one segment are never shuffled.
 
 from __future__ import annotations
 
+import datetime as dt
 import gzip
 import re
 from collections.abc import Iterable, Iterator
@@ -54,36 +55,40 @@ def _record(block: bytes, **fields: object) -> bytes:
     return "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}", "", ""]).encode() + block
 
 
-def _records(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The records of each page: a revisit, or a response and its continuations."""
-    for pages in batches:
-        out = []
-        for page, url, html, digest, refers in pages[["page", "url", "html", "digest", "refers"]].itertuples(index=False):
-            name = lambda number: f"<urn:page:{number}:{digest}>"
-            payload = html.encode()
-            common = {"WARC_Target_URI": None if url is None else re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url),
-                      "WARC_Payload_Digest": f"sha1:{digest}", "Content_Type": "application/http;msgtype=response"}
-            if refers is not None:
-                out.append(_record(_HEAD + b"Content-Length: %d\r\n\r\n" % len(payload), WARC_Type="revisit", WARC_Record_ID=name(page),
-                                   WARC_Refers_To=name(int(refers)), WARC_Profile=_PROFILE, **common))
-                continue
-            block = _HEAD + b"Transfer-Encoding: chunked\r\n\r\n" + chunked(payload)
-            pieces = [block[i : i + SEGMENT_BYTES] for i in range(0, len(block), SEGMENT_BYTES)]
-            many = len(pieces) > 1
-            out.append(_record(pieces[0], WARC_Type="response", WARC_Record_ID=name(page), WARC_Segment_Number=1 if many else None, **common))
-            for number, piece in enumerate(pieces[1:], 2):
-                out.append(_record(piece, WARC_Type="continuation", WARC_Record_ID=f"<urn:page:{page}:{digest}:{number}>",
-                                   WARC_Segment_Origin_ID=name(page), WARC_Segment_Number=number,
-                                   WARC_Segment_Total_Length=len(block) if number == len(pieces) else None))
-        yield pd.DataFrame({"record": out})
-
-
-def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> None:
+def _records(written: str):
+    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The records of each page: a revisit, or a response and its continuations."""
+        for pages in batches:
+            out = []
+            for page, url, html, digest, refers in pages[["page", "url", "html", "digest", "refers"]].itertuples(index=False):
+                name = lambda number: f"<urn:page:{number}:{digest}>"
+                payload = html.encode()
+                common = {"WARC_Target_URI": None if url is None else re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url),
+                          "WARC_Date": written, "WARC_Payload_Digest": f"sha1:{digest}", "Content_Type": "application/http;msgtype=response"}
+                if refers is not None:
+                    out.append(_record(_HEAD + b"Content-Length: %d\r\n\r\n" % len(payload), WARC_Type="revisit", WARC_Record_ID=name(page),
+                                       WARC_Refers_To=name(refers), WARC_Profile=_PROFILE, **common))
+                    continue
+                block = _HEAD + b"Transfer-Encoding: chunked\r\n\r\n" + chunked(payload)
+                pieces = [block[i : i + SEGMENT_BYTES] for i in range(0, len(block), SEGMENT_BYTES)]
+                many = len(pieces) > 1
+                out.append(_record(pieces[0], WARC_Type="response", WARC_Record_ID=name(page), WARC_Segment_Number=1 if many else None, **common))
+                for number, piece in enumerate(pieces[1:], 2):
+                    out.append(_record(piece, WARC_Type="continuation", WARC_Record_ID=f"<urn:page:{page}:{digest}:{number}>",
+                                       WARC_Date=written, WARC_Segment_Origin_ID=name(page), WARC_Segment_Number=number,
+                                       WARC_Segment_Total_Length=len(block) if number == len(pieces) else None))
+            yield pd.DataFrame({"record": out})
+    return run
+
+
+def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
+                   date: dt.datetime | None = None) -> None:
     """Write one record for each row to gzipped WARC files in the new folder `path`.
 
     Of pages with equal payloads of at least 1000 bytes the one with the largest id is the response
     and the others revisit it. A null text is an empty payload, a null URL leaves its header out;
-    other columns are ignored. Ids must not be null.
+    other columns are ignored. Rows with a null id are written in full, each as a response. Records are
+    dated `date`, by default now.
     """
     ship_package(pages.sparkSession)
     payload = F.encode(F.coalesce(html_col, F.lit("")), "UTF-8")
@@ -94,7 +99,8 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
                 .where("page < refers").select("page", "digest", "refers").distinct())
     mean = rows.agg(F.avg("bytes")).first()[0] or 0
     (rows.join(revisits, ["page", "digest"], "left").select("page", "url", "html", "digest", F.col("refers").cast("string"))
-     .mapInPandas(_records, "record binary").select(F.col("record").cast("string"))
+     .withColumn("page", F.coalesce(F.col("page").cast("string"), F.lit("")))
+     .mapInPandas(_records(f"{(date or dt.datetime.now(dt.timezone.utc)).astimezone(dt.timezone.utc):%Y-%m-%dT%H:%M:%SZ}"), "record binary").select(F.col("record").cast("string"))
      .write.option("lineSep", "\r\n\r\n").option("compression", "gzip")
      .option("maxRecordsPerFile", max(1, int(FILE_BYTES / (mean + 500)))).text(path))
 

@@ -1,5 +1,10 @@
 """URLs, page text and archives on small made-up pages."""
 
+import datetime as dt
+import gzip
+from itertools import product
+
+import numpy as np
 import hashlib
 import random
 from collections import Counter
@@ -74,7 +79,10 @@ def test_article_of_a_page(model):
 
 
 @pytest.mark.parametrize("page, text", [("", ""), ("just text", "just text"), ("<p>one two three four</p><p>five", "one two three four\n\nfive"),
-                                        ("<div", "<div"), ("<script>x", ""), ("</p></div>", "")])
+                                        ("<div", "<div"), ("<script>x", ""), ("</p></div>", ""),
+                                        ("<p>one two three<embed src=a> four five", "one two three four five"),
+                                        *((f"<p>one two three<{tag}> four five six", "one two three four five six") for tag in ("button", "video", "select", "object")),
+                                        ("<p>one two three <button>no</button>four<button> five <button>no</button>six", "one two three four five six")])
 def test_odd_pages(model, page, text):
     assert model.main_text(page) == text
 
@@ -94,6 +102,25 @@ def test_model_on_held_out_layouts(model):
     assert right > 0.97 * total
 
 
+def enumerated(model, nodes):
+    edges, total, article = [model._potential(node) for node in nodes], 0.0, np.zeros(len(nodes))
+    for rest in product(range(3), repeat=len(nodes) - 1):
+        states, weight = (html_text.FRAME, *rest), 1.0
+        for i in range(1, len(nodes)):
+            step = (states[nodes[i].parent], states[i])
+            weight *= edges[i][html_text.STEPS.index(step)] if step in html_text.STEPS else 0.0
+        total += weight
+        article += [weight * (s != html_text.REST if node.text is not None else s == html_text.MAIN) for s, node in zip(states, nodes, strict=True)]
+    return article / total
+
+
+def test_marginals_equal_enumeration_on_small_trees(model):
+    """Chances of single nodes are sums over all ways to call nodes content or not."""
+    for page in ("<div class=post><p>one two three<p>four</div>", "<nav><a href=a>b</a></nav><article>text of it<p>more</article>", PAGE[:260]):
+        nodes = page_tree(page)[:9]
+        assert np.allclose(model.content_probabilities(nodes), enumerated(model, nodes), atol=1e-6)
+
+
 def test_texts_of_a_table(spark):
     pages = spark.createDataFrame([(1, PAGE, "old"), (2, None, "old"), (3, "<p>" * 3000 + "deep down below it all", None)], "page_id long, html string, text string")
     found = {r.page_id: r for r in html_text.extract_text(pages).collect()}
@@ -138,3 +165,22 @@ def test_missing_segments_are_an_error(spark, tmp_path):
     (tmp_path / "a.gz").write_bytes(gzip.compress(first))
     with pytest.raises(PySparkException, match="incomplete record"):
         warc.read_archives(spark, str(tmp_path)).collect()
+
+
+def test_records_are_dated_and_pages_without_id_are_written_in_full(spark, tmp_path):
+    pages = spark.createDataFrame([(None, "http://a/", "x" * 2000), (3, "http://b/", "x" * 2000), (None, None, None)], "page_id long, url string, html string")
+    warc.write_archives(pages, str(tmp_path / "warc"), date=dt.datetime(2026, 3, 2, 9, tzinfo=dt.timezone.utc))
+    records = [h for f in (tmp_path / "warc").glob("part-*") for h, _ in warc.parse_records(gzip.decompress(f.read_bytes()))]
+    assert {h["warc-date"] for h in records} == {"2026-03-02T09:00:00Z"} and len(records) == 3
+    assert sorted((r.type, r.payload_bytes) for r in warc.read_archives(spark, str(tmp_path / "warc")).collect()) == [
+        ("response", 0), ("response", 2000), ("response", 2000)]
+
+
+def test_labels_deep_in_a_path_count(spark):
+    rules = [url_filter.Rule("deep.example", f"/a/b/c/d/{part}/known", verdict) for part, verdict in (("bad", "block"), ("good", "allow"))]
+    urls = [f"http://deep.example/a/b/c/d/{part}/known{i}" for part in ("bad", "good") for i in range(60)]
+    new = [f"http://deep.example/a/b/c/d/{part}/new{i}" for part in ("bad", "good") for i in range(8)]
+    pages = spark.createDataFrame([(i, u, 1) for i, u in enumerate(urls + new + new[:3])], "page_id long, url string, segment int")
+    found = {(r.url.split("/")[7], r.verdict) for r in url_filter.judge_urls(pages, rules).collect() if "new" in r.url}
+    assert found == {("bad", "block"), ("good", "allow")}
+    assert url_filter.judge_urls(pages.limit(0), rules).collect() == []
