@@ -7,6 +7,8 @@ from pyspark.sql import types as T
 
 from tally.workspace import ship_package
 
+WEIGHT_SCALE = 10_000
+
 
 def approx_quantiles(df: DataFrame, group_cols, value: str, pcts, accuracy: int = 10000,
                      pct_col: str = "pct", value_col: str = "value") -> DataFrame:
@@ -44,13 +46,13 @@ def approx_distinct_with_total(df: DataFrame, key: str, value: str, lg_config_k:
     return groups.unionByName(overall)
 
 
-def _reduce(sums: pd.Series, counters: int) -> tuple[pd.Series, float]:
+def _reduce(sums: pd.Series, counters: int) -> pd.Series:
     """Misra-Gries reduction: keep the ``counters`` largest weights minus the next one."""
     if len(sums) <= counters:
-        return sums, 0.0
+        return sums
     ordered = sums.sort_values(ascending=False)
-    cut = float(ordered.iloc[counters])
-    return ordered[ordered > cut] - cut, cut
+    cut = ordered.iloc[counters]
+    return ordered[ordered > cut] - cut
 
 
 def _summarise(counters: int):
@@ -61,20 +63,20 @@ def _summarise(counters: int):
     one ``total`` row with its whole weight.
     """
     def reduce_partition(batches):
-        kept = pd.Series(dtype="float64")
-        whole = 0.0
+        kept = pd.Series(dtype="int64")
+        whole = 0
         seen = False
         for batch in batches:
             if not len(batch):
                 continue
             seen = True
-            whole += float(batch["w"].sum())
+            whole += int(batch["w"].sum())
             merged = pd.concat([kept, batch.groupby("key", dropna=False, sort=False)["w"].sum()])
-            kept, _ = _reduce(merged.groupby(level=0, dropna=False, sort=False).sum(), counters)
+            kept = _reduce(merged.groupby(level=0, dropna=False, sort=False).sum(), counters)
         if not seen:
             return
         yield pd.DataFrame({"kind": "key", "key": kept.index.astype(object),
-                            "w": kept.values.astype("float64")})
+                            "w": kept.values.astype("int64")})
         yield pd.DataFrame({"kind": ["total"], "key": [None], "w": [whole]})
     return reduce_partition
 
@@ -91,14 +93,15 @@ def heavy_hitters(df: DataFrame, key: str, weight: str, counters: int = 1000,
     keys through a distributed top-k, so no step gathers more than counters + 2 rows in one
     task. For every reported key the true weight lies in ``[estimate, estimate + max_error]``
     with max_error = total / counters. Rows with NULL or non-positive weight are ignored.
+    Weights are summed as whole ten-thousandths, so that estimates never exceed the true weight.
     Output: key, estimate, max_error, share (estimate / total).
     """
     ship_package(df.sparkSession)
-    positive = (df.select(F.col(key).alias("key"), F.col(weight).cast("double").alias("w"))
+    positive = (df.select(F.col(key).alias("key"), F.round(F.col(weight) * WEIGHT_SCALE).cast("long").alias("w"))
                   .where(F.col("w") > 0))
     schema = T.StructType([T.StructField("kind", T.StringType()),
                            T.StructField("key", df.schema[key].dataType),
-                           T.StructField("w", T.DoubleType())])
+                           T.StructField("w", T.LongType())])
     merged = (positive.mapInPandas(_summarise(counters), schema)
                       .groupBy("kind", "key").agg(F.sum("w").alias("w")))
     heaviest = merged.where(F.col("kind") == "key").orderBy(F.desc("w")).limit(counters + 1)
@@ -109,10 +112,11 @@ def heavy_hitters(df: DataFrame, key: str, weight: str, counters: int = 1000,
                      .withColumn("_total", F.max(F.when(F.col("kind") == "total", F.col("w"))).over(everything))
                      .withColumn("_cut", F.max(F.when((F.col("kind") == "key") & (F.col("_r") == counters + 1),
                                                       F.col("w"))).over(everything)))
-    estimate = F.col("w") - F.coalesce(F.col("_cut"), F.lit(0.0))
+    units = F.col("w") - F.coalesce(F.col("_cut"), F.lit(0))
+    estimate, total = units / F.lit(WEIGHT_SCALE), F.col("_total") / F.lit(WEIGHT_SCALE)
     out = (ranked.where((F.col("kind") == "key") & (F.col("_r") <= counters))
                  .select(F.col("key").alias(key),
                          estimate.alias("estimate"),
-                         (F.col("_total") / F.lit(counters)).alias("max_error"),
-                         (estimate / F.col("_total")).alias("share"), "_total"))
+                         (total / F.lit(counters)).alias("max_error"),
+                         (units / F.col("_total")).alias("share"), total.alias("_total")))
     return out.where(F.col("estimate") + F.col("max_error") >= F.lit(min_share) * F.col("_total")).drop("_total")

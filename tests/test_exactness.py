@@ -131,3 +131,8 @@ def test_a_malformed_file_refuses_its_hour(spark, tmp_path):
             (2, 0, None, "loaded", 12), (2, 1, 4, "refused", None), (1, 0, None, "loaded", None)]
         assert sorted(r.unit_price for r in spark.read.parquet(str(tmp_path / "items")).collect()) == ["5", "7", "x"]
         assert [r.file_name for r in spark.read.parquet(str(tmp_path / "refused")).collect()] == ["d.json"]
+
+
+def test_fractions_of_units_add_up_exactly_in_approximate_totals(spark):
+    weights = spark.createDataFrame([("a", "0.1")] * 3 + [("b", "0.7")], "k string, w string").withColumn("w", F.col("w").cast("decimal(18,4)"))
+    assert sorted((r.k, r.estimate) for r in heavy_hitters(weights, "k", "w").collect()) == [("a", 0.3), ("b", 0.7)]
