@@ -17,10 +17,9 @@ from tally.workspace import checkpoint_dir
 SLICE_ROWS = 1_000_000
 
 
-def _slices(df: DataFrame, group_cols, order, weight: str | None):
-    """Range-partitioned, checkpointed rows tagged with ``_slice`` and ``_w``, and the slice
-    table with ``_cnt``, ``_offset`` (weight of earlier slices of the group) and
-    ``_group_total``."""
+def range_slices(df: DataFrame, group_cols, order) -> DataFrame:
+    """The rows range-partitioned on (group, order) and checkpointed, with ``_slice`` numbering the
+    slices in that order. A group may span several neighbouring slices."""
     spark = df.sparkSession
     checkpoint_dir(spark)
     df = df.checkpoint(eager=True)
@@ -28,11 +27,16 @@ def _slices(df: DataFrame, group_cols, order, weight: str | None):
     slices = max(int(configured) if configured.isdigit() else spark.sparkContext.defaultParallelism,
                  -(-df.count() // SLICE_ROWS))
     key = [F.asc_nulls_first(c) for c in group_cols] + list(order)
+    return (df.repartitionByRange(slices, *key)
+              .withColumn("_slice", F.spark_partition_id())
+              .checkpoint(eager=True))
+
+
+def _slices(df: DataFrame, group_cols, order, weight: str | None):
+    """Sliced rows with their weight ``_w``, and the slice table with ``_cnt``, ``_offset`` (weight
+    of earlier slices of the group) and ``_group_total``."""
     w = (F.col(weight) if weight else F.lit(1)).cast("long")
-    ranged = (df.withColumn("_w", w)
-                .repartitionByRange(slices, *key)
-                .withColumn("_slice", F.spark_partition_id())
-                .checkpoint(eager=True))
+    ranged = range_slices(df.withColumn("_w", w), group_cols, order)
     slice_keys = ["_slice", *group_cols]
     counts = ranged.groupBy(*slice_keys).agg(F.sum("_w").alias("_cnt"))
     group_w = Window.partitionBy(*group_cols)

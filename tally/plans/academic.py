@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tally import schemas
 from tally.functions import collapse_spaces, weighted_mean
 from tally.operators import (
-    approx_quantiles, first_in_order, join_checked, leading_rows, positional_percentiles,
+    approx_quantiles, first_in_order, join_checked, join_null_safe, leading_rows, positional_percentiles,
     rank_all, top_n_with_ties,
 )
 
@@ -102,6 +102,25 @@ def rank_students(averages: DataFrame) -> DataFrame:
         "program", "student_id", "name", "average", "rank")
 
 
+def ranking_correction(grades: DataFrame, courses: DataFrame, students: DataFrame) -> DataFrame:
+    """Each ranked group's published average and place beside those without double counting.
+
+    For the corrected ones, student lines and grade lines that are equal in every field count once, and a
+    course has one row with the greatest of its credits, so that a cross-listed course counts an attempt
+    once. Retakes with another grade all count. Both rankings hold the same groups.
+    """
+    group = ["student_id", "name", "program"]
+    single = courses.where(F.col("course_id").isNotNull()).groupBy("course_id").agg(
+        F.max("credits").alias("credits"), F.max("program").alias("program"))
+    once = student_totals(grades.select("student_id", "course_id", "grade").distinct(), single, students.select(*group).distinct())
+    averages = lambda totals, name: weighted_averages(totals).select(*group, F.col("average").alias(name))
+    both = join_null_safe(averages(student_totals(grades, courses, students), "published_average"),
+                          averages(once, "corrected_average"), group)
+    ranked = rank_all(both, ["program"], "published_average", "published_rank")
+    return rank_all(ranked, ["program"], "corrected_average", "corrected_rank").select(
+        *group, "published_average", "corrected_average", "published_rank", "corrected_rank")
+
+
 def best_students(averages: DataFrame) -> DataFrame:
     """One row per program: the group with the highest average (NULL lowest); ties go to the
     smaller student_id, then the smaller name, NULL first in both."""

@@ -118,3 +118,45 @@ SELECT course_id, count(*) AS n_rows, count(DISTINCT program) AS n_programs,
        count(DISTINCT credits) AS n_credit_values
 FROM courses WHERE course_id IS NOT NULL
 GROUP BY course_id HAVING count(*) >= 2"""
+
+RANKING_CORRECTION = TRANSCRIPT_STAGES + """,
+corrected AS (
+  SELECT student_id, name, s.program, sum(grade::BIGINT * credits)::DOUBLE / nullif(sum(credits), 0) AS average
+  FROM (SELECT DISTINCT * FROM grades)
+  JOIN (SELECT course_id, max(credits) AS credits FROM courses GROUP BY course_id) USING (course_id)
+  JOIN (SELECT DISTINCT * FROM students) s USING (student_id)
+  GROUP BY student_id, name, s.program)
+SELECT r.student_id, r.name, r.program, r.average AS published_average, c.average AS corrected_average,
+       r.rank AS published_rank,
+       (rank() OVER (PARTITION BY r.program ORDER BY c.average DESC NULLS LAST))::INT AS corrected_rank
+FROM ranked r LEFT JOIN corrected c
+  ON r.student_id = c.student_id AND r.name IS NOT DISTINCT FROM c.name AND r.program IS NOT DISTINCT FROM c.program"""
+
+# Courses are placed by their number of students; a program's smallest ones are withheld up to the first place
+# that covers every course of fewer than five students and has five students up to it.
+GRADE_STATISTICS_OF_FIVE = TRANSCRIPT_STAGES + """,
+marks AS (SELECT coalesce('=' || program, '') AS program_key, * FROM transcript WHERE grade IS NOT NULL),
+cells AS (
+  SELECT program_key, program, course_id, count(DISTINCT student_id) AS students, count(*) AS grades, avg(grade) AS mean_grade,
+         row_number() OVER (PARTITION BY program_key ORDER BY count(DISTINCT student_id), course_id) AS place
+  FROM marks GROUP BY program_key, program, course_id),
+first_places AS (
+  SELECT program_key, student_id, min(place) AS place
+  FROM marks JOIN cells USING (program_key, course_id) GROUP BY program_key, student_id),
+reached AS (
+  SELECT c.program_key, c.place, count(*) AS together
+  FROM cells c JOIN first_places f ON c.program_key = f.program_key AND f.place <= c.place GROUP BY c.program_key, c.place),
+small AS (SELECT program_key, max(place) AS last FROM cells WHERE students < 5 GROUP BY program_key),
+cuts AS (
+  SELECT program_key, min(place) FILTER (WHERE place >= last AND together >= 5) AS cut
+  FROM reached JOIN small USING (program_key) GROUP BY program_key),
+released AS (
+  SELECT program, course_id, students, grades, mean_grade,
+         program_key NOT IN (SELECT program_key FROM small) OR coalesce(place > cut, false) AS shown
+  FROM cells LEFT JOIN cuts USING (program_key)
+  UNION ALL
+  SELECT program, NULL, count(DISTINCT student_id), count(*), avg(grade), count(DISTINCT student_id) >= 5
+  FROM marks GROUP BY program)
+SELECT program, course_id, CASE WHEN shown THEN students END AS students, CASE WHEN shown THEN grades END AS grades,
+       CASE WHEN shown THEN mean_grade END AS mean_grade
+FROM released"""

@@ -207,3 +207,30 @@ SELECT CASE WHEN p.file_id IN (SELECT file_id FROM bad) THEN NULL ELSE g.registe
        max((epoch_us(p.arrived_at) - epoch_us(p.closed_at)) / 3600000000.0) AS max_delay_hours
 FROM parsed p LEFT JOIN good g ON p.file_id = g.file_id
 GROUP BY 1"""
+PRODUCT_MASTER = DOCUMENT_STAGES + r"""
+SELECT norm, arg_min(product, (-n, product)) AS product, count(product) AS spellings, sum(n)::BIGINT AS lines,
+       trunc(sum(units))::BIGINT AS units, sum(revenue)::BIGINT AS revenue
+FROM (SELECT product, count(*) AS n, sum(q) AS units, sum(line_total) AS revenue,
+             trim(regexp_replace(lower(nfc_normalize(product)), '\s+', ' ', 'g')) AS norm
+      FROM lines GROUP BY product)
+GROUP BY norm"""
+PRICE_HISTORY = DOCUMENT_STAGES + """
+SELECT product, min(day) AS valid_from, (lead(min(day)) OVER (PARTITION BY product ORDER BY min(day)) - 1)::DATE AS valid_to,
+       any_value(price) AS price, sum(n)::BIGINT AS lines, sum(n - main)::BIGINT AS other_price_lines
+FROM (SELECT *, count_if(changed) OVER (PARTITION BY product ORDER BY day) AS period
+      FROM (SELECT *, price IS DISTINCT FROM lag(price) OVER (PARTITION BY product ORDER BY day) AS changed
+            FROM (SELECT product, day, p AS price, main, n
+                  FROM (SELECT product, timezone('UTC', closed_at)::DATE AS day, p, count(*) AS main,
+                               sum(count(*)) OVER (PARTITION BY product, timezone('UTC', closed_at)::DATE) AS n
+                        FROM lines WHERE p IS NOT NULL GROUP BY product, timezone('UTC', closed_at)::DATE, p)
+                  QUALIFY row_number() OVER (PARTITION BY product, day ORDER BY main DESC, p DESC) = 1)))
+GROUP BY product, period"""
+REFUND_AUDIT = DOCUMENT_STAGES + """
+SELECT file_id, purchase_pos, item_pos, register_id, product, p AS price, -q AS refunded,
+       low - least(low, balance) AS uncovered
+FROM (SELECT *, least(0, min(balance) OVER (PARTITION BY product, p ORDER BY closed_at, file_id, purchase_pos, item_pos
+                                            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS low
+      FROM (SELECT *, sum(q) OVER (PARTITION BY product, p ORDER BY closed_at, file_id, purchase_pos, item_pos
+                                   ROWS UNBOUNDED PRECEDING) AS balance
+            FROM lines WHERE p IS NOT NULL AND q <> 0))
+WHERE q < 0"""

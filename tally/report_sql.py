@@ -77,4 +77,9 @@ def report_statements() -> dict[str, str]:
         "cross_listed_courses": a.CROSS_LISTED_COURSES,
         "register_arrival_delays": s.REGISTER_ARRIVAL_DELAYS,
         "products_bought_together": s.PRODUCTS_BOUGHT_TOGETHER,
+        "product_master_job": s.PRODUCT_MASTER,
+        "price_history_job": s.PRICE_HISTORY,
+        "refund_audit_job": s.REFUND_AUDIT,
+        "ranking_correction_job": a.RANKING_CORRECTION,
+        "grade_statistics_release_job": a.GRADE_STATISTICS_OF_FIVE,
     }

@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 from tally import schemas
 from tally.plans import academic, baskets, day_close, jobs, sales
 from tally.plans import course_difficulty as difficulty
+from tally.plans import demand_forecast, grade_release, price_history, product_master
+from tally.plans import refund_audit as refunds
 from tally.sources import current_files, read_csv_report, write_csv, write_single_csv
 from tally.streaming import lines_so_far, run_register_sales_stream, run_top_students_stream, top_students_so_far
 from tally.workspace import fresh_folder, output_folder
@@ -370,6 +372,36 @@ def sales_day_close_job(spark, folder):
     return day_close.sales_day_close_job(table(spark, folder, "register_files"), f"{out}/closed", f"{out}/corrections", f"{out}/quarantine")
 
 
+def product_master_job(spark, folder):
+    """Units and revenue per real product, whatever the spelling; the mapping of spellings is written."""
+    return product_master.product_master_job(_lines(spark, folder), output_folder(spark, "product-spellings", folder))
+
+
+def price_history_job(spark, folder):
+    """Each product's price over time; the price list is written in place of the earlier one."""
+    return price_history.price_history_job(_lines(spark, folder), output_folder(spark, "price-list", folder))
+
+
+def product_demand_forecast_job(spark, folder):
+    """Forecast of each product's units for the latest week from the weeks before it."""
+    return demand_forecast.demand_forecast(_lines(spark, folder))
+
+
+def refund_audit_job(spark, folder):
+    """Refunds with the part that no earlier sale at the same price covers."""
+    return refunds.refund_audit(_lines(spark, folder))
+
+
+def grade_statistics_release_job(spark, folder):
+    """Grade statistics per program and course, small groups of students withheld."""
+    return grade_release.grade_statistics_release(*_academic(spark, folder))
+
+
+def ranking_correction_job(spark, folder):
+    """Published places in the academic ranking beside those without double counting."""
+    return academic.ranking_correction(*_academic(spark, folder))
+
+
 # ---------------------------------------------------------------- incremental
 
 def _register_stream(spark, folder):
