@@ -160,3 +160,21 @@ released AS (
 SELECT program, course_id, CASE WHEN shown THEN students END AS students, CASE WHEN shown THEN grades END AS grades,
        CASE WHEN shown THEN mean_grade END AS mean_grade
 FROM released"""
+
+COURSE_RECOMMENDATIONS = """
+WITH taken AS (
+  SELECT DISTINCT student_id, course_id FROM grades
+  WHERE student_id IS NOT NULL AND course_id IN (SELECT course_id FROM courses WHERE course_id IS NOT NULL)),
+popular AS (SELECT course_id, count(*) AS n FROM taken GROUP BY course_id),
+close AS (
+  SELECT a.course_id AS known, b.course_id AS other, count(*) / sqrt(any_value(p.n)::DOUBLE * any_value(q.n)) AS closeness
+  FROM taken a JOIN taken b ON a.student_id = b.student_id AND a.course_id <> b.course_id
+  JOIN popular p ON p.course_id = a.course_id JOIN popular q ON q.course_id = b.course_id
+  GROUP BY a.course_id, b.course_id),
+scores AS (
+  SELECT student_id, other AS course_id, round(sum(closeness), 6) AS score
+  FROM taken JOIN close ON taken.course_id = known GROUP BY student_id, other)
+SELECT student_id, (row_number() OVER (PARTITION BY student_id ORDER BY score DESC, course_id))::INT AS pos, course_id, score
+FROM scores ANTI JOIN taken USING (student_id, course_id)
+WHERE score > 0
+QUALIFY pos <= 5"""

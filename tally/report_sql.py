@@ -81,5 +81,6 @@ def report_statements() -> dict[str, str]:
         "price_history_job": s.PRICE_HISTORY,
         "refund_audit_job": s.REFUND_AUDIT,
         "ranking_correction_job": a.RANKING_CORRECTION,
+        "course_recommendation_job": a.COURSE_RECOMMENDATIONS,
         "grade_statistics_release_job": a.GRADE_STATISTICS_OF_FIVE,
     }

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from tally import schemas
 from tally.plans import academic, baskets, day_close, jobs, sales
 from tally.plans import course_difficulty as difficulty
-from tally.plans import demand_forecast, grade_release, price_history, product_master
+from tally.plans import demand_forecast, grade_release, price_history, product_master, recommendations
 from tally.plans import refund_audit as refunds
 from tally.sources import current_files, read_csv_report, write_csv, write_single_csv
 from tally.streaming import lines_so_far, run_register_sales_stream, run_top_students_stream, top_students_so_far
@@ -397,6 +397,11 @@ def grade_statistics_release_job(spark, folder):
     return grade_release.grade_statistics_release(*_academic(spark, folder))
 
 
+def course_recommendation_job(spark, folder):
+    """Five courses for each student, by what students with similar courses took."""
+    return recommendations.course_recommendations(table(spark, folder, "grades"), table(spark, folder, "courses"))
+
+
 def ranking_correction_job(spark, folder):
     """Published places in the academic ranking beside those without double counting."""
     return academic.ranking_correction(*_academic(spark, folder))

@@ -1,6 +1,6 @@
-"""Corrected ranking and released grade statistics on small made-up records."""
+"""Corrected ranking, released grade statistics and recommended courses on small made-up records."""
 
-from tally.plans import academic, grade_release
+from tally.plans import academic, grade_release, recommendations
 from tests.helpers import frame
 
 
@@ -32,3 +32,15 @@ def test_small_groups_are_withheld_together(spark):
     # A program of four has no figures; one without small courses has all.
     assert released(spark, {1: range(12)}, {"art": range(4), "law": range(4, 12)}) == {
         ("art", None): None, ("art", 1): None, ("law", None): 8, ("law", 1): 8}
+
+
+def test_recommended_courses_are_those_taken_together(spark):
+    grades = [(1, 10, 50), (1, 10, 60), (1, 11, None), (2, 10, 1), (2, 11, 1), (2, 12, 1), (3, 10, 1), (3, 99, 1), (None, 12, 1), (4, 13, 1)]
+    courses = [(10, 1, "x"), (10, 1, "y"), (11, 1, "x"), (12, 1, "x"), (13, 1, "x"), (None, 1, "x")]
+    tables = frame(spark, "grades", grades), frame(spark, "courses", courses)
+    # 10 was taken by three students, 11 by two of them and 12 by one.
+    expected = {(1, 1, 12, round(1 / 3**0.5 + 1 / 2**0.5, 6)), (3, 1, 11, round(2 / 6**0.5, 6)), (3, 2, 12, round(1 / 3**0.5, 6))}
+    # One block of all courses, then one block for each.
+    for block_bytes in (2**20, 1):
+        assert {tuple(r) for r in recommendations.course_recommendations(*tables, block_bytes=block_bytes).collect()} == expected
+    assert recommendations.course_recommendations(tables[0].limit(0), tables[1]).collect() == []

@@ -46,7 +46,7 @@ def test_report_matches_sql(spark, sf001, name):
                                   "register_percentiles", "malformed_register_files", "scan_register_json",
                                   "product_name_variants", "program_name_variants", "export_single_csv",
                                   "product_master_job", "price_history_job", "refund_audit_job",
-                                  "ranking_correction_job", "grade_statistics_release_job"])
+                                  "ranking_correction_job", "grade_statistics_release_job", "course_recommendation_job"])
 def test_report_matches_sql_on_messy_tables(spark, odd, name):
     check(getattr(reports, name)(spark, odd), duck(odd), name)
 
