@@ -6,12 +6,13 @@ from pyspark.sql import types as T
 
 from tally import schemas
 from tally.functions import exact_sum, line_value
+from tally.operators.joins import join_checked
 from tally.plans import academic, sales
 from tally.sources import (
     publish_single_csv, read_courses_csv, read_csv_report, read_grades_csv, read_students_csv,
     stage_single_csv,
 )
-from tally.workspace import checkpoint_dir
+from tally.workspace import fresh_folder
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
@@ -85,13 +86,23 @@ def register_sales_job(files: DataFrame, output_dir: str, quarantine_path: str |
     return read_csv_report(spark, f"{base}/{metrics_file}", METRICS_SCHEMA)
 
 
+def _parsed_files(files: DataFrame) -> DataFrame:
+    """Current files, parsed once and read back from an intermediate table.
+
+    Jobs with several outputs read only the columns that each of them needs.
+    """
+    folder = fresh_folder(files.sparkSession, "parsed-files")
+    sales.documents(files).write.parquet(folder)
+    return files.sparkSession.read.parquet(folder)
+
+
 def register_files_ingest(files: DataFrame, items_path: str, quarantine_path: str) -> DataFrame:
     """Load the current register files into a flat item table and quarantine malformed ones.
 
     Both outputs are replaced as a whole, so a rerun, or a rerun after a stop midway, ends
     with the same tables and no duplicated rows. Returns the item table read back.
     """
-    docs = sales.documents(files)
+    docs = _parsed_files(files)
     write_table(sales.malformed_files(docs).select("file_id", "file_name"), quarantine_path)
     return write_table(sales.items(docs), items_path)
 
@@ -105,15 +116,14 @@ def strict_register_load_job(files: DataFrame, items_path: str, refused_path: st
     (smallest file id), status (``loaded`` or ``refused``) and sales (NULL when refused or without a
     valued line).
     """
-    checkpoint_dir(files.sparkSession)
     hour = F.timestamp_micros(F.unix_micros("arrived_at") - F.pmod(F.unix_micros("arrived_at"), F.lit(3_600_000_000)))
-    docs = sales.documents(files).withColumn("batch_start", hour)
-    seen = docs.select("file_id", "file_name", "arrived_at", "batch_start", "malformed").checkpoint()
+    docs = _parsed_files(files).withColumn("batch_start", hour)
+    seen = docs.select("file_id", "file_name", "arrived_at", "batch_start", "malformed")
     batches = seen.groupBy("batch_start").agg(
         F.count(F.lit(1)).alias("files"), F.count_if("malformed").alias("malformed"),
         F.min(F.when(F.col("malformed"), F.col("file_id"))).alias("first_malformed")).checkpoint()
     write_table(seen.where("malformed").select("file_id", "file_name", "arrived_at", "batch_start"), refused_path)
-    loaded = docs.join(batches.where("malformed = 0").select("batch_start"), "batch_start", "left_semi")
+    loaded = join_checked(docs, batches.where("malformed = 0").select("batch_start"), "batch_start", "left_semi", materialize=False)
     items = write_table(sales.items(loaded), items_path)
     per_file = (items.withColumn("line_total", line_value("quantity", "unit_price"))
                      .groupBy("file_id").agg(exact_sum("line_total").alias("sales")))

@@ -107,11 +107,12 @@ def publish_single_csv(spark: SparkSession, staging: str, target_file: str) -> N
     fc = jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), conf)
     overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
     overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-    fc.rename(parts[0], target, overwrite)
-    fs.delete(staged, True)
-    checksum = Path(target.getParent(), f".{target.getName()}.crc")
+    # Local file systems keep a checksum file beside the part; it isn't part of the report.
+    checksum = Path(staged, f".{parts[0].getName()}.crc")
     if fs.exists(checksum):
         fs.delete(checksum, False)
+    fc.rename(parts[0], target, overwrite)
+    fs.delete(staged, True)
 
 
 def write_single_csv(df: DataFrame, target_file: str, header, order) -> None:
