@@ -9,6 +9,7 @@ from tally.workspace import checkpoint_dir
 
 TOLERANCE = 1e-5
 MAX_ROUNDS = 500
+BROADCAST_COURSES = 5_000_000
 
 
 def course_difficulty(grades: DataFrame) -> DataFrame:
@@ -21,37 +22,38 @@ def course_difficulty(grades: DataFrame) -> DataFrame:
 
     The students' numbers follow from the courses', which leaves one linear equation per course.
     They are solved by conjugate gradients: each round multiplies by the equations' matrix in one
-    pass over the (student, course) counts, which stay partitioned by student, and shuffles only sums
-    per course. It ends when the remaining error is far below a thousandth of a grade.
+    pass over the (student, course) counts. These are dealt by student once and stay where they are;
+    a round sends them the courses' numbers and shuffles only sums per course. It ends when the
+    remaining error is far below a thousandth of a grade.
     """
     spark = grades.sparkSession
     checkpoint_dir(spark)
     rows = grades.where("student_id IS NOT NULL AND course_id IS NOT NULL AND grade IS NOT NULL")
-    attempts = (rows.groupBy("student_id", "course_id")
-                    .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("grade").cast("long")).alias("points"))).checkpoint()
-    totals = attempts.agg(F.sum("n").alias("n"), F.sum("points").alias("points")).first()
-    mean = totals["points"] / totals["n"] if totals["n"] else 0.0
     student = Window.partitionBy("student_id")
-    taken = (attempts.repartition("student_id").withColumn("weight", F.col("n") / (F.sum("n").over(student) + 1))
-                     .withColumn("rest", F.col("points") - mean * F.col("n")).persist())
+    taken = (rows.select("student_id", "course_id", "grade").repartition("student_id").groupBy("student_id", "course_id")
+                 .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("grade").cast("long")).alias("points"))
+                 .withColumn("of_student", F.sum("n").over(student)).persist())
 
-    def per_course(value, rows: DataFrame) -> DataFrame:
+    def per_course(value, rows: DataFrame, *more) -> DataFrame:
         """Sum over each course's attempts of its students' totals of ``value``, spread over their attempts."""
-        return (rows.withColumn("_sum", F.sum(value).over(student))
-                    .groupBy("course_id").agg(F.sum(F.col("weight") * F.col("_sum")).alias("spread")))
+        share = F.col("n") / (F.col("of_student") + 1)
+        return rows.withColumn("_sum", F.sum(value).over(student)).groupBy("course_id").agg(F.sum(share * F.col("_sum")).alias("spread"), *more)
 
-    courses = (attempts.groupBy("course_id").agg(F.sum("n").alias("attempts"), F.sum("points").alias("points"))
-                       .join(per_course(F.col("rest"), taken), "course_id")
-                       .withColumn("left", F.col("points") - mean * F.col("attempts") - F.col("spread")))
-    state = courses.select("course_id", "attempts", "points", F.lit(0.0).alias("d"), "left",
-                           (F.col("left") / (F.col("attempts") + 1)).alias("step")).checkpoint()
-    scale = F.col("attempts") + 1
-    size = state.agg(F.sum(F.col("left") ** 2 / scale)).first()[0] or 0.0
     try:
+        totals = taken.agg(F.sum("n").alias("n"), F.sum("points").alias("points")).first()
+        mean = totals["points"] / totals["n"] if totals["n"] else 0.0
+        courses = (per_course(F.col("points") - mean * F.col("n"), taken, F.sum("n").alias("attempts"), F.sum("points").alias("points"))
+                   .withColumn("left", F.col("points") - mean * F.col("attempts") - F.col("spread")))
+        scale = F.col("attempts") + 1
+        state = courses.select("course_id", "attempts", "points", F.lit(0.0).alias("d"), "left", (F.col("left") / scale).alias("step")).checkpoint()
+        size, found = state.agg(F.sum(F.col("left") ** 2 / scale), F.count(F.lit(1))).first()
+        size = size or 0.0
+        # Left to its own estimate of their size, Spark would shuffle all counts in every round.
+        sent = F.broadcast if found <= BROADCAST_COURSES else lambda step: step
         for _ in range(MAX_ROUNDS):
             if math.sqrt(size) <= TOLERANCE:
                 break
-            moved = taken.join(state.select("course_id", "step"), "course_id")
+            moved = taken.join(sent(state.select("course_id", "step")), "course_id")
             turned = (state.join(per_course(F.col("n") * F.col("step"), moved), "course_id")
                            .withColumn("turn", scale * F.col("step") - F.col("spread")).drop("spread").checkpoint())
             sums = turned.agg(F.sum(F.col("step") * F.col("turn")), F.sum(F.col("left") * F.col("turn") / scale),

@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 import pytest
@@ -34,3 +35,18 @@ def test_adjusted_grades_match_a_direct_solution(spark, shift):
 
 def test_no_grades_give_no_courses(spark):
     assert course_difficulty(frame(spark, "grades", [(None, 1, 2)])).collect() == []
+
+
+def test_rounds_leave_the_counts_where_they_are(spark, monkeypatch):
+    grades = frame(spark, "grades", [(s, c, 50 + s * c % 40) for s in range(30) for c in range(s % 7, 12)])
+    plans, checkpoint = [], type(grades).checkpoint
+
+    def kept(self, *args, **options):
+        if "turn" in self.columns:
+            plans.append(self._jdf.queryExecution().executedPlan().toString())
+        return checkpoint(self, *args, **options)
+
+    monkeypatch.setattr(type(grades), "checkpoint", kept)
+    assert course_difficulty(grades).count() == 12
+    assert plans
+    assert not [p for p in plans if re.search(r"hashpartitioning\(student_id\S+ \d+\), ENSURE_REQUIREMENTS", p)]
