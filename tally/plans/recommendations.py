@@ -1,5 +1,7 @@
 """Courses to recommend to students, judged by what students with similar courses took."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -7,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tally.workspace import checkpoint_dir, ship_package
 
-BLOCK_BYTES = 32 * 2**20
+BLOCK_BYTES = 64 * 2**20
+GROUP_STUDENTS = 200_000
 
 
 def course_recommendations(grades: DataFrame, courses: DataFrame, n: int = 5, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -19,9 +22,9 @@ def course_recommendations(grades: DataFrame, courses: DataFrame, n: int = 5, bl
     course of the catalogue, not how often or with what grade.
 
     Students are many, courses few: the catalogue doesn't grow with the grades. So closeness is a table of
-    courses by courses. Every task gets it in blocks of columns of ``block_bytes`` at most and scores its
-    own students against a block; only each student's best of a block are shuffled. A larger catalogue
-    means more blocks, not larger ones.
+    courses by courses, cut into blocks of columns of ``block_bytes`` at most. A task gets one block and a
+    group of students by a shuffle and scores these students against it; only each student's best of a block
+    are shuffled again. A larger catalogue means more blocks, more students mean more groups, not larger ones.
     """
     spark = grades.sparkSession
     checkpoint_dir(spark)
@@ -38,38 +41,43 @@ def course_recommendations(grades: DataFrame, courses: DataFrame, n: int = 5, bl
     side = lambda name: popular.select(F.col("number").alias(name), F.col("students").alias(f"students_{name}"))
     closeness = F.col("both") / F.sqrt(F.col("students_a").cast("double") * F.col("students_b"))
     half = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", closeness.alias("closeness"))
-    close = half.unionByName(half.select(F.col("b").alias("a"), F.col("a").alias("b"), "closeness")).checkpoint()
+    close = half.unionByName(half.select(F.col("b").alias("a"), F.col("a").alias("b"), "closeness"))
 
     size = popular.count()
     width = max(block_bytes // (8 * max(size, 1)), 1)
-    best = students.select("student_id", F.lit(0).alias("number"), F.lit(0.0).alias("score")).where(F.lit(False))
-    for start in range(0, size, width):
-        best = best.unionByName(_best_of_block(students, close, start, min(width, size - start), size, n))
+    blocks = max(math.ceil(size / width), 1)
+    groups = max(math.ceil(students.count() / GROUP_STUDENTS), math.ceil(2 * spark.sparkContext.defaultParallelism / blocks))
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    scored = students.select("student_id", "numbers", F.pmod(F.xxhash64("student_id"), F.lit(groups)).cast("int").alias("part"),
+                             every(blocks).alias("block"))
+    cells = (close.groupBy("a", F.floor(F.col("b") / width).cast("int").alias("block")).agg(F.collect_list(F.struct("b", "closeness")).alias("cells"))
+                  .select("a", "block", F.col("cells.b").alias("b"), F.col("cells.closeness").alias("closeness"), every(groups).alias("part")))
+    best = (scored.groupBy("block", "part").cogroup(cells.groupBy("block", "part"))
+                  .applyInArrow(_best_of_block(size, width, n), "student_id long, number int, score double"))
     order = Window.partitionBy("student_id").orderBy(F.desc("score"), "number")
     return (best.withColumn("pos", F.row_number().over(order)).where(F.col("pos") <= n)
                 .join(popular.select("number", "course_id"), "number").select("student_id", "pos", "course_id", "score"))
 
 
-def _best_of_block(students: DataFrame, close: DataFrame, start: int, width: int, size: int, n: int) -> DataFrame:
-    """Each student's ``n`` best courses among the ``width`` ones numbered from ``start``."""
-    cells = close.where(F.col("b").between(start, start + width - 1)).toArrow()
-    block = np.zeros((size, width))
-    block[cells["a"].to_numpy(), cells["b"].to_numpy() - start] = cells["closeness"].to_numpy()
-    shared = students.sparkSession.sparkContext.broadcast(block)
-
-    def score(batches):
-        for batch in batches:
-            ids, numbers, scores = [], [], []
-            for student, taken in zip(batch["student_id"].to_pylist(), batch["numbers"]):
-                taken = np.asarray(taken.values)
-                # Halves are rounded up.
-                total = np.floor(shared.value[taken].sum(axis=0) * 1e6 + 0.5) / 1e6
-                total[taken[(taken >= start) & (taken < start + width)] - start] = 0
-                first = np.argsort(-total, kind="stable")[:n]
-                first = first[total[first] > 0]
-                ids += [student] * len(first)
-                numbers += (first + start).tolist()
-                scores += total[first].tolist()
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(numbers, pa.int32()), pa.array(scores, pa.float64())],
-                                             names=["student_id", "number", "score"])
-    return students.mapInArrow(score, "student_id long, number int, score double")
+def _best_of_block(size: int, width: int, n: int):
+    """A function that finds each student's ``n`` best courses among the ``width`` ones of a block."""
+    def score(key, students: pa.Table, cells: pa.Table) -> pa.Table:
+        start = key[0].as_py() * width
+        block = np.zeros((size, min(width, size - start)))
+        for batch in cells.select(["a", "b", "closeness"]).to_batches():
+            rows = np.repeat(batch["a"].to_numpy(), np.diff(batch["b"].offsets.to_numpy()))
+            block[rows, batch["b"].flatten().to_numpy() - start] = batch["closeness"].flatten().to_numpy()
+        ids, numbers, scores = [], [], []
+        for student, taken in zip(students["student_id"].to_pylist(), students["numbers"]):
+            taken = taken.values.to_numpy()
+            # Halves are rounded up.
+            total = np.floor(block[taken].sum(axis=0) * 1e6 + 0.5) / 1e6
+            total[taken[(taken >= start) & (taken < start + width)] - start] = 0
+            least = np.partition(total, -n)[-n] if len(total) > n else 0
+            first = np.flatnonzero((total >= least) & (total > 0))
+            first = first[np.argsort(-total[first], kind="stable")[:n]]
+            ids += [student] * len(first)
+            numbers += (first + start).tolist()
+            scores += total[first].tolist()
+        return pa.table({"student_id": pa.array(ids, pa.int64()), "number": pa.array(numbers, pa.int32()), "score": pa.array(scores, pa.float64())})
+    return score

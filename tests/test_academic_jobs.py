@@ -1,5 +1,7 @@
 """Corrected ranking, released grade statistics and recommended courses on small made-up records."""
 
+import pytest
+
 from tally.plans import academic, grade_release, recommendations
 from tests.helpers import frame
 
@@ -44,3 +46,23 @@ def test_recommended_courses_are_those_taken_together(spark):
     for block_bytes in (2**20, 1):
         assert {tuple(r) for r in recommendations.course_recommendations(*tables, block_bytes=block_bytes).collect()} == expected
     assert recommendations.course_recommendations(tables[0].limit(0), tables[1]).collect() == []
+
+
+def test_closeness_of_courses_is_never_collected(spark, monkeypatch):
+    tables = frame(spark, "grades", [(1, 10, 50), (1, 11, 50), (2, 10, 50)]), frame(spark, "courses", [(10, 1, "x"), (11, 1, "x")])
+    with monkeypatch.context() as patch:
+        for way in ("collect", "toArrow", "toPandas", "toLocalIterator"):
+            patch.setattr(type(tables[0]), way, lambda *args, **options: pytest.fail("rows were brought to the driver"))
+        found = recommendations.course_recommendations(*tables)
+    assert [tuple(r) for r in found.collect()] == [(2, 1, 11, round(1 / 2**0.5, 6))]
+
+
+def test_students_in_several_groups_and_equal_scores(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "GROUP_STUDENTS", 2)
+    # Everyone took course 0, and each of the others was taken by two students.
+    grades = [(s, c, 50) for s in range(14) for c in (0, 1 + s // 2)]
+    tables = frame(spark, "grades", grades), frame(spark, "courses", [(c, 1, "x") for c in range(8)])
+    score = round(2 / 28**0.5, 6)
+    expected = {(s, pos, c, score) for s in range(14) for pos, c in enumerate([c for c in range(1, 8) if c != 1 + s // 2][:5], 1)}
+    for block_bytes in (2**20, 3 * 8 * 8):
+        assert {tuple(r) for r in recommendations.course_recommendations(*tables, block_bytes=block_bytes).collect()} == expected
