course_recommendation_job: shuffle counts of shared students once for each two courses

Symptom: Recommending courses shuffled 860 MB and read back 987 MB for 20 MB of grades and courses.
Evidence: 375 MB were the closeness of courses sent to the groups of students, 203 MB the same figures being gathered into lists, both in either direction and as doubles; the counts behind them were read twice, and the grades were shuffled three times to get each student's courses.
Fix: Each two courses are kept once, as a whole count, and a list of counts goes to the blocks of either course, where closeness is worked out. The catalogue is numbered first, so that one shuffle brings a student's courses together.
Effect: at 1 GB of input CPU 1837 -> 1585 s, shuffle 5.69 -> 3.53 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.30 GB, longest task 53 -> 52 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 8729 -> 7997 s, shuffle 29.29 -> 16.90 GB, spill 2.89 -> 2.61 GB, read 0.90 -> 1.80 GB, longest task 99 -> 112 s, peak JVM execution memory of a task 1141 -> 772 MB; with hot keys, at 1 GB of input CPU 1543 -> 1311 s, shuffle 5.15 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.28 GB, longest task 48 -> 43 s, peak JVM execution memory of a task 2080 -> 2080 MB.

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tally.operators import join_checked
 from tally.workspace import checkpoint_dir, ship_package
 
 BLOCK_BYTES = 64 * 2**20
@@ -22,51 +23,61 @@ def course_recommendations(grades: DataFrame, courses: DataFrame, n: int = 5, bl
     course of the catalogue, not how often or with what grade.
 
     Students are many, courses few: the catalogue doesn't grow with the grades. So closeness is a table of
-    courses by courses, cut into blocks of columns of ``block_bytes`` at most. A task gets one block and a
-    group of students by a shuffle and scores these students against it; only each student's best of a block
-    are shuffled again. A larger catalogue means more blocks, more students mean more groups, not larger ones.
+    courses by courses, cut into blocks of columns of ``block_bytes`` at most. A task gets one block, as counts of
+    the students who took both courses, and a group of students by a shuffle and scores these students against it;
+    only each student's best of a block are shuffled again. A larger catalogue means more blocks, more students mean
+    more groups, not larger ones.
     """
     spark = grades.sparkSession
     checkpoint_dir(spark)
     ship_package(spark)
-    taken = (grades.where("student_id IS NOT NULL").select("student_id", "course_id").distinct()
-                   .join(courses.select("course_id").distinct(), "course_id").checkpoint())
-    popular = (taken.groupBy("course_id").agg(F.count(F.lit(1)).alias("students"))
-                    .withColumn("number", (F.row_number().over(Window.orderBy("course_id")) - 1))).checkpoint()
-    students = (taken.join(popular, "course_id").groupBy("student_id")
-                     .agg(F.sort_array(F.collect_list("number")).alias("numbers"))).checkpoint()
-    pairs = (students.select("numbers", F.posexplode("numbers").alias("at", "a"))
-                     .select("a", F.explode(F.slice("numbers", F.col("at") + 2, F.size("numbers"))).alias("b"))
-                     .groupBy("a", "b").agg(F.count(F.lit(1)).alias("both")))
-    side = lambda name: popular.select(F.col("number").alias(name), F.col("students").alias(f"students_{name}"))
-    closeness = F.col("both") / F.sqrt(F.col("students_a").cast("double") * F.col("students_b"))
-    half = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", closeness.alias("closeness"))
-    close = half.unionByName(half.select(F.col("b").alias("a"), F.col("a").alias("b"), "closeness"))
+    taken = grades.where("student_id IS NOT NULL").select("student_id", "course_id")
+    numbered = (taken.select("course_id").distinct().join(courses.select("course_id").distinct(), "course_id")
+                     .withColumn("number", F.row_number().over(Window.orderBy("course_id")) - 1)).checkpoint()
+    students = (join_checked(taken, numbered, "course_id", materialize=False).groupBy("student_id")
+                .agg(F.sort_array(F.collect_set("number")).alias("numbers"))).checkpoint()
 
-    size = popular.count()
+    size = numbered.count()
     width = max(block_bytes // (8 * max(size, 1)), 1)
     blocks = max(math.ceil(size / width), 1)
     groups = max(math.ceil(students.count() / GROUP_STUDENTS), math.ceil(2 * spark.sparkContext.defaultParallelism / blocks))
     every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    block_of = lambda number: F.floor(F.col(number) / width).cast("int")
     scored = students.select("student_id", "numbers", F.pmod(F.xxhash64("student_id"), F.lit(groups)).cast("int").alias("part"),
                              every(blocks).alias("block"))
-    cells = (close.groupBy("a", F.floor(F.col("b") / width).cast("int").alias("block")).agg(F.collect_list(F.struct("b", "closeness")).alias("cells"))
-                  .select("a", "block", F.col("cells.b").alias("b"), F.col("cells.closeness").alias("closeness"), every(groups).alias("part")))
+    # Students who took both courses, once for each two courses; a list of them goes to the blocks of either course.
+    pairs = (students.select("numbers", F.posexplode("numbers").alias("at", "a"))
+                     .select("a", F.explode(F.slice("numbers", F.col("at") + 2, F.size("numbers"))).alias("b"))
+                     .groupBy("a", "b").agg(F.count(F.lit(1)).cast("int").alias("both")))
+    lists = (pairs.groupBy("a", block_of("b").alias("block_b")).agg(F.collect_list(F.struct("b", "both")).alias("cells"))
+                  .select("a", F.col("cells.b").alias("b"), F.col("cells.both").alias("both"),
+                          F.explode(F.array_distinct(F.array(block_of("a"), "block_b"))).alias("block")))
+    # Every block also needs how many took each course, as the pair of the course with itself.
+    alone = (students.select(F.explode("numbers").alias("a")).groupBy("a").agg(F.count(F.lit(1)).cast("int").alias("students"))
+                     .select("a", F.array("a").alias("b"), F.array("students").alias("both"), every(blocks).alias("block")))
+    cells = lists.unionByName(alone).withColumn("part", every(groups))
     best = (scored.groupBy("block", "part").cogroup(cells.groupBy("block", "part"))
                   .applyInArrow(_best_of_block(size, width, n), "student_id long, number int, score double"))
     order = Window.partitionBy("student_id").orderBy(F.desc("score"), "number")
     return (best.withColumn("pos", F.row_number().over(order)).where(F.col("pos") <= n)
-                .join(popular.select("number", "course_id"), "number").select("student_id", "pos", "course_id", "score"))
+                .join(numbered, "number").select("student_id", "pos", "course_id", "score"))
 
 
 def _best_of_block(size: int, width: int, n: int):
     """A function that finds each student's ``n`` best courses among the ``width`` ones of a block."""
     def score(key, students: pa.Table, cells: pa.Table) -> pa.Table:
         start = key[0].as_py() * width
-        block = np.zeros((size, min(width, size - start)))
-        for batch in cells.select(["a", "b", "closeness"]).to_batches():
-            rows = np.repeat(batch["a"].to_numpy(), np.diff(batch["b"].offsets.to_numpy()))
-            block[rows, batch["b"].flatten().to_numpy() - start] = batch["closeness"].flatten().to_numpy()
+        end = min(start + width, size)
+        block, took = np.zeros((size, end - start)), np.ones(size)
+        for batch in cells.select(["a", "b", "both"]).to_batches():
+            a = np.repeat(batch["a"].to_numpy(), np.diff(batch["b"].offsets.to_numpy()))
+            b, both = batch["b"].flatten().to_numpy(), batch["both"].flatten().to_numpy()
+            took[a[a == b]] = both[a == b]
+            for row, column in ((a, b), (b, a)):
+                own = (column >= start) & (column < end)
+                block[row[own], column[own] - start] = both[own]
+        for row, students_a in zip(block, took):
+            row /= np.sqrt(students_a * took[start:end])
         ids, numbers, scores = [], [], []
         for student, taken in zip(students["student_id"].to_pylist(), students["numbers"]):
             taken = taken.values.to_numpy()

@@ -66,3 +66,18 @@ def test_students_in_several_groups_and_equal_scores(spark, monkeypatch):
     expected = {(s, pos, c, score) for s in range(14) for pos, c in enumerate([c for c in range(1, 8) if c != 1 + s // 2][:5], 1)}
     for block_bytes in (2**20, 3 * 8 * 8):
         assert {tuple(r) for r in recommendations.course_recommendations(*tables, block_bytes=block_bytes).collect()} == expected
+
+
+def test_courses_taken_together_are_counted_once_for_each_two_courses(spark):
+    tables = frame(spark, "grades", [(1, 10, 50), (1, 11, 50), (2, 10, 50)]), frame(spark, "courses", [(10, 1, "x"), (11, 1, "x")])
+    plan = recommendations.course_recommendations(*tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("posexplode") == 1
+
+
+def test_repeated_and_missing_courses_with_every_course_in_a_block_of_its_own(spark):
+    # Courses 12 and None are in the catalogue but nobody took them, student 3 took only unknown ones.
+    grades = [(1, 10, 50), (1, 10, 50), (1, 13, 50), (2, 10, 50), (2, 10, None), (2, None, 50), (3, 99, 50), (3, None, 50), (None, 14, 50)]
+    tables = frame(spark, "grades", grades), frame(spark, "courses", [(c, 1, "x") for c in (10, 10, 12, 13, 14, None, None)])
+    for block_bytes in (2**20, 1):
+        found = recommendations.course_recommendations(*tables, block_bytes=block_bytes)
+        assert [tuple(r) for r in found.collect()] == [(2, 1, 13, round(1 / 2**0.5, 6))]
