refund_audit_job: sum each slice of lines once, for refunds and later slices alike

Symptom: Auditing refunds shuffled 411 MB for 40 MB of register files.
Evidence: Of these, 148 MB were the item lines dealt by slice to work out each refund's balance and 117 MB the same lines dealt again to get the total and lowest sum of each slice. Both came after the 137 MB that cut the lines into slices.
Fix: One pass over the slices keeps the refunds and the last line of each slice, which holds its total and lowest sum. Sales no longer carry their register, which only refunds report.
Effect: at 1 GB of input CPU 1320 -> 1170 s, shuffle 3.37 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 52 -> 56 s, peak JVM execution memory of a task 438 -> 403 MB; at 6 GB of input CPU 5437 -> 4543 s, shuffle 18.91 -> 11.56 GB, spill 0.00 -> 0.00 GB, read 2.65 -> 2.65 GB, longest task 91 -> 95 s, peak JVM execution memory of a task 872 -> 839 MB; with hot keys, at 1 GB of input CPU 1342 -> 1095 s, shuffle 3.37 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 58 -> 47 s, peak JVM execution memory of a task 438 -> 403 MB.

@@ -24,16 +24,21 @@ def refund_audit(lines: DataFrame) -> DataFrame:
     so a product with a third of all lines is cut into slices of the order: each is summed up by
     its total and its lowest s, and takes over from the slices before it.
     """
-    moves = (lines.select(*ORDER, "register_id", "product", amount("unit_price").alias("price"), "sold")
+    # Only refunds are reported with their register.
+    register = F.when(F.col("sold") < 0, F.col("register_id")).alias("register_id")
+    moves = (lines.select(*ORDER, register, "product", amount("unit_price").alias("price"), "sold")
                   .where("price IS NOT NULL AND sold <> 0"))
     slice_keys = ["_slice", *GOODS]
-    so_far = Window.partitionBy(*slice_keys).orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, 0)
-    earlier = Window.partitionBy(*slice_keys).orderBy(*ORDER).rowsBetween(Window.unboundedPreceding, -1)
-    summed = range_slices(moves, GOODS, [F.col(c) for c in ORDER]).withColumn("_sum", F.sum("sold").over(so_far))
-    refunds = summed.withColumn("_low", F.min("_sum").over(earlier)).where("sold < 0")
+    order = Window.partitionBy(*slice_keys).orderBy(*ORDER)
+    summed = (range_slices(moves, GOODS, [F.col(c) for c in ORDER])
+              .withColumn("_sum", F.sum("sold").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+              .withColumns({"_low": F.min("_sum").over(order.rowsBetween(Window.unboundedPreceding, -1)),
+                            "_last": F.lead("sold").over(order).isNull()}))
+    # Refunds, and the last line of each slice for its total and lowest sum: all that is needed from here on.
+    summed = summed.where("sold < 0 OR _last").checkpoint()
 
     before, nothing = F.col("_before"), F.lit(0).cast("decimal(38,4)")
-    carried = join_null_safe(refunds, _carried_over(summed, slice_keys), slice_keys, "left").withColumns(
+    carried = join_null_safe(summed.where("sold < 0"), _carried_over(summed, slice_keys), slice_keys, "left").withColumns(
         {"_before": F.coalesce("_before", nothing), "_lowest_before": F.coalesce("_lowest_before", nothing)})
     low = F.least(nothing, "_lowest_before", before + F.col("_low"))
     uncovered = F.greatest(nothing, low - (before + F.col("_sum")))
@@ -47,7 +52,7 @@ def _carried_over(summed: DataFrame, slice_keys) -> DataFrame:
     Only groups that span slices have any, so there are fewer rows than slices.
     """
     group = Window.partitionBy(*GOODS).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    slices = summed.groupBy(*slice_keys).agg(F.sum("sold").alias("_total"), F.min("_sum").alias("_lowest"))
+    slices = summed.where("_last").select(*slice_keys, F.col("_sum").alias("_total"), F.least("_low", "_sum").alias("_lowest"))
     started = slices.withColumn("_before", F.sum("_total").over(group).cast("decimal(38,4)"))
     lowest = F.coalesce("_before", F.lit(0)) + F.col("_lowest")
     return (started.withColumn("_lowest_before", F.min(lowest).over(group).cast("decimal(38,4)"))

@@ -55,6 +55,19 @@ def test_refunds_take_what_earlier_sales_left(spark):
     assert refund_audit.refund_audit(lines.limit(0)).collect() == []
 
 
+def test_slices_are_summed_once_for_refunds_and_for_later_slices(spark):
+    plan = refund_audit.refund_audit(random_lines(spark, 3))._jdf.queryExecution().optimizedPlan().toString()
+    # Summing needs the lines dealt by slice; what is left to do only adds up the slices.
+    assert "windowspecdefinition(_slice" not in plan and "windowspecdefinition(product" in plan
+
+
+def test_refunds_keep_their_missing_register_and_product(spark):
+    sold = lambda register, *items: {"numero_caja": register, "compras": [[item(*i) for i in items]]}
+    files = register_files(spark, [("a.json", sold(None, (None, "2", "5"), ("tea", "-1", "5"))), ("b.json", sold("7", (None, "-3", "5.00"), ("tea", "1", "5")))])
+    found = refund_audit.refund_audit(sales.valued_lines(sales.documents(files))).select("file_id", "register_id", "product", "refunded", "uncovered")
+    assert rows(found) == [(1, None, "tea", 1.0, 1.0), (2, "7", None, 3.0, 1.0)]
+
+
 def test_prices_hold_until_another_one_is_the_most_frequent(spark):
     sold = [(0, ["5", "5.00", "7"]), (1, ["x", None]), (3, ["5"]), (4, ["5", "6"]), (9, ["6"]), (10, ["5"])]
     files = register_files(spark, [(f"d{day}.json", {"numero_caja": "1", "compras": [[item("tea", "x", price) for price in prices]]}, T0 + day * DAY)
