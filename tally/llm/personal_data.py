@@ -29,7 +29,9 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone")
 # Tokens that may be identifiers: digit groups with single blanks between them, or else a token with a digit or @.
 GROUP = r"[+(]*+[0-9][0-9().-]*+(?![^\s,;!?\"'\]}])"
-CANDIDATE = rf"(?<![^\s:=#])(?:{GROUP}(?:\x20{GROUP})*+|[^\s:=#0-9@]*+[0-9@]\S*+)"
+# The characters of \s and 0-9 are listed where every letter is tested: such a class is looked up in a table.
+SPACES = " \t\n\v\f\r"
+CANDIDATE = rf"(?<![^{SPACES}:=#])(?:{GROUP}(?:\x20{GROUP})*+|[^{SPACES}:=#0123456789@]*+[0-9@]\S*+)"
 # Keys and tokens: long runs of letters and digits that have both. They are known identifiers too.
 KEY = r"^(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9_-]{20,}$"
 QUOTES = "\"'([{"
@@ -99,8 +101,10 @@ def _located(text: Column, pattern: str) -> Column:
 
 def _words(text: Column) -> Column:
     """Lower-cased words; a label sign belongs to the word before it, with or without blanks around it."""
-    joined = F.regexp_replace(F.lower(text), r"\s++(?=[:=#])", "")
-    return F.split(F.trim(F.regexp_replace(joined, r"(?<=[:=#])(?![\s:=#])|\s++", " ")), " ")
+    lower = F.lower(text)
+    labelled = F.regexp_replace(F.regexp_replace(lower, r"\s++(?=[:=#])", ""), "([:=#]++)", "$1 ")
+    has_label = F.contains(lower, F.lit(":")) | F.contains(lower, F.lit("=")) | F.contains(lower, F.lit("#"))
+    return F.split(F.trim(F.when(has_label, labelled).otherwise(lower), F.lit(SPACES)), r"\s++")
 
 
 def _written(kind: str, spans: Column) -> Column:
@@ -135,15 +139,15 @@ def _instances(spans: DataFrame) -> DataFrame:
 def _plain_words(texts: DataFrame, patterns: DataFrame) -> DataFrame:
     """About how many different words without digit or @ follow each pattern, as (pattern, words)."""
     last = patterns.select(F.substring_index("pattern", " ", -1).alias("w1")).distinct()
-    # Each word next to the ones before it, so that no row carries its whole text.
-    shifted = [F.concat(F.array_repeat(F.lit(""), k), F.col("all")).alias(f"w{k}") for k in range(MAX_WORDS + 1)]
-    following = (texts.select(_words(F.coalesce("text", F.lit(""))).alias("all")).select(*shifted)
-                 .select(F.explode(F.arrays_zip(*(f"w{k}" for k in range(MAX_WORDS + 1)))).alias("at")).select("at.*")
-                 .where("w0 IS NOT NULL AND w1 != ''"))
-    following = join_checked(following, last, "w1").where(~F.col("w0").rlike("[0-9@]"))
+    # Each word from the second on next to the ones before it, so that no row carries its whole text.
+    following = (texts.select(_words(F.coalesce("text", F.lit(""))).alias("all"))
+                 .select("all", F.posexplode(F.slice("all", 2, F.size("all"))).alias("at", "word"))
+                 .select("word", *(F.get("all", F.col("at") + 1 - k).alias(f"w{k}") for k in range(1, MAX_WORDS + 1))))
     before = F.array(*(F.when(F.col(f"w{k}") != "", F.concat_ws(" ", *(f"w{i}" for i in range(k, 0, -1)))) for k in range(1, MAX_WORDS + 1)))
-    return (join_checked(following.select(F.col("w0").alias("word"), F.explode(before).alias("pattern")), patterns, "pattern", materialize=False)
-            .groupBy("pattern").agg(F.approx_count_distinct("word").alias("words")))
+    # Words are tested where they are counted, which is after the joins have left few of them.
+    plain = F.when(~F.col("word").rlike("[0-9@]"), F.col("word"))
+    return (join_checked(join_checked(following, last, "w1").select("word", F.explode(before).alias("pattern")), patterns, "pattern", materialize=False)
+            .groupBy("pattern").agg(F.approx_count_distinct(plain).alias("words")))
 
 
 def _confident_patterns(instances: DataFrame, words: DataFrame) -> DataFrame:
